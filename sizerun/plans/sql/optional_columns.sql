@@ -1,0 +1,2 @@
+-- The supplied category and subcategory.
+SELECT listing_id, category, subcategory FROM listings
