@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sizerun.catalog import attributes
 from sizerun.functions import sizes
 from sizerun.functions.availability import offered_list, stocked_sizes
+from sizerun.operators.arrays import explode_column
 from sizerun.operators.ordering import Ordering, Total
 from sizerun.operators.profiling import collapse_repeats
 from sizerun.rules import BRAS, DEFAULT_RULES, EXTRA_LARGE, OK, SIZE_GROUPS, CatalogRules
@@ -61,8 +62,7 @@ def size_tokens(listings: DataFrame) -> DataFrame:
         .select("*", F.posexplode(sizes.raw_tokens("total_sizes")).alias("size_pos", "raw_token"))
         .withColumn("size", F.get("_sizes", "size_pos"))
     )
-    group = sizes.size_group(F.col("size"))
-    return tokens.withColumns(_size_columns(group)).drop("_sizes", "_stock")
+    return _describe_sizes(tokens, DEFAULT_RULES).drop("_sizes")
 
 
 def with_eligible_sizes(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
@@ -70,12 +70,14 @@ def with_eligible_sizes(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES
 
     The second has the dress sizes blanked where the category is sized by band, or is unknown.
     """
-    offered, dress_sizes = F.col("offered_list"), sizes.exact_sizes_pattern(rules.dress_sizes)
-    unchanged = ~offered.rlike(dress_sizes) | ~F.col("category").isin(*rules.band_sized_categories)
-    eligible = F.when(unchanged, offered).otherwise(F.regexp_replace(offered, dress_sizes, ""))
+    offered, banded = F.col("offered_list"), F.col("eligible_list")
+    # Comparing the lists first spares most listings the category rules, unless a report needs them.
+    keeps_all = (offered == banded) | ~F.col("category").isin(*rules.band_sized_categories)
     return (
-        attributes.with_category(listings.withColumn("offered_list", offered_list(rules)), rules)
-        .withColumn("eligible_list", eligible)
+        listings.withColumn("offered_list", offered_list(rules))
+        .withColumn("eligible_list", sizes.without_sizes(offered, rules.dress_sizes))
+        .transform(attributes.with_category, rules)
+        .withColumn("eligible_list", F.when(keeps_all, offered).otherwise(banded))
     )
 
 
@@ -96,13 +98,16 @@ def size_rows(
         groups: The size groups wanted. Other sizes never become rows.
         repeats: Whether a size that a listing names twice gives two rows.
     """
-    wanted = sizes.sizes_in_groups(F.col("eligible_list"), groups, rules.size_patterns)
+    wanted = sizes.sizes_in_groups(F.col("eligible_list"), groups, rules)
     rows = (
         attributes.with_availability(with_eligible_sizes(listings, rules), rules)
         .withColumn("_stock", stocked_sizes(rules))
         .withColumn("size", F.explode(wanted if repeats else F.array_distinct(wanted)))
+        .transform(_describe_sizes, rules)
     )
-    return _label_sizes(rows, groups, rules).drop("offered_list", "eligible_list")
+    if len(groups) == 1:
+        rows = rows.withColumn("size_group", F.lit(groups[0]))
+    return _with_warning_sanction(rows).drop("offered_list", "eligible_list")
 
 
 def extra_large_bra_rows(
@@ -117,18 +122,6 @@ def is_extra_large_bra() -> Column:
     return (F.col("category") == BRAS) & (F.col("size_group") == EXTRA_LARGE)
 
 
-def describe(
-    listings: DataFrame, aliases: DataFrame | None = None, rules: CatalogRules = DEFAULT_RULES
-) -> DataFrame:
-    """Add all that size rows inherit beyond category and availability."""
-    return (
-        attributes.with_brand(listings, aliases)
-        .transform(attributes.with_subcategory, rules)
-        .transform(attributes.with_color_group, rules)
-        .transform(attributes.with_measures, rules)
-    )
-
-
 def number_listings(
     listings: DataFrame,
     ordering: Ordering,
@@ -139,26 +132,23 @@ def number_listings(
     """Clean distinct listings and reserve a range of `sales_id` values for each one's sizes.
 
     Numbering listings rather than size rows shuffles about a tenth as many rows. The result has
-    `kept_sizes` and `first_sales_id`; `expand_numbered` turns it into size rows.
+    `kept_list`, `n_kept` and `first_sales_id`; `expand_numbered` turns it into size rows.
     """
-    positioned = F.transform(
-        F.split("eligible_list", ","),
-        lambda size, at: F.struct(at.alias("size_pos"), size.alias("size")),
-    )
-    kept = F.filter(
-        positioned, lambda item: sizes.is_in_groups(item["size"], SIZE_GROUPS, rules.size_patterns)
-    )
-    size_count = F.size(
-        sizes.sizes_in_groups(F.col("eligible_list"), SIZE_GROUPS, rules.size_patterns)
+    cleaned = (
+        with_eligible_sizes(listings.where(F.isnotnull("total_sizes")), rules)
+        .withColumn("kept_list", sizes.only_groups(F.col("eligible_list"), SIZE_GROUPS, rules))
+        .withColumn("n_kept", F.size(F.array_remove(F.split("kept_list", ","), "")))
+        .transform(attributes.with_subcategory, rules)
+        .drop("offered_list", "eligible_list", "description", "page_url", "copies")
     )
-    eligible = with_eligible_sizes(listings.where(F.isnotnull("total_sizes")), rules)
-    described = describe(eligible.withColumn("_count", size_count), aliases, rules)
-    counted = ordering.look_back(described, _before=Total(F.col("_count")))
     return (
-        attributes.with_availability(counted, rules)
-        .withColumns({"first_sales_id": F.col("_before") + first_id, "kept_sizes": kept})
-        .drop("_count", "_before", "offered_list", "eligible_list")
-        .drop("description", "mrp", "page_url", "brand_key", "is_mapped")
+        ordering.look_back(cleaned, first_sales_id=Total(F.col("n_kept")))
+        .withColumn("first_sales_id", F.col("first_sales_id") + first_id)
+        .transform(attributes.with_brand, aliases)
+        .transform(attributes.with_color_group, rules)
+        .transform(attributes.with_measures, rules)
+        .transform(attributes.with_availability, rules)
+        .drop("brand_key", "is_mapped", "mrp")
     )
 
 
@@ -166,16 +156,22 @@ def expand_numbered(
     numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The size rows of numbered listings: the columns in `keep`, then `SIZE_ROW_TYPES`."""
+    positions = F.array_compact(F.transform("_sizes", lambda size, at: F.when(size != "", at)))
     rows = (
         numbered.withColumns({
+            "_sizes": F.split("kept_list", ","),
             "_stock": stocked_sizes(rules),
             "total_sizes": sizes.rejoined("total_sizes"),
             "available_size": sizes.rejoined("available_size"),
         })
-        .select("*", F.posexplode("kept_sizes").alias("_nth", "_item"))
-        .select("*", "_item.*", (F.col("first_sales_id") + F.col("_nth")).alias("sales_id"))
+        .withColumn("_positions", positions)
+        .transform(explode_column, "_positions", "_nth", "size_pos")
+        .withColumns({
+            "size": F.get("_sizes", "size_pos"),
+            "sales_id": F.col("first_sales_id") + F.col("_nth"),
+        })
     )
-    return _label_sizes(rows, SIZE_GROUPS, rules).select(*keep, *SIZE_ROW_TYPES)
+    return _with_warning_sanction(_describe_sizes(rows, rules)).select(*keep, *SIZE_ROW_TYPES)
 
 
 def number_in_load_order(
@@ -186,23 +182,19 @@ def number_in_load_order(
     return number_listings(distinct_listings(listings), ordering, aliases, rules)
 
 
-def _size_columns(group: Column) -> dict[str, Column]:
-    return {
-        "size_number": sizes.size_number("size"),
-        "size_letter": sizes.size_letter("size"),
-        "size_group": group,
-        "is_available": F.when(F.array_contains("_stock", F.col("size")), 1).otherwise(0),
-    }
-
-
-def _label_sizes(rows: DataFrame, groups: Sequence[str], rules: CatalogRules) -> DataFrame:
-    """Describe sizes that are known to lie in `groups`."""
-    patterns = {group: forms for group, forms in rules.size_patterns.items() if group in groups}
-    group = F.lit(groups[0]) if len(groups) == 1 else sizes.size_group(F.col("size"), patterns)
-    status = F.col("status")
-    is_flagged = (F.col("size_group") == EXTRA_LARGE) & (status != OK)
+def _describe_sizes(rows: DataFrame, rules: CatalogRules) -> DataFrame:
+    size = F.col("size")
     return (
-        rows.withColumns(_size_columns(group))
-        .withColumn("warning_sanction", F.when(is_flagged, status).otherwise(""))
+        rows.withColumn("size_number", sizes.size_number(size))
+        .withColumns({
+            "size_letter": sizes.size_letter(size),
+            "size_group": sizes.size_group(size, F.col("size_number"), rules),
+            "is_available": F.when(F.array_contains("_stock", size), 1).otherwise(0),
+        })
         .drop("_stock")
     )
+
+
+def _with_warning_sanction(rows: DataFrame) -> DataFrame:
+    is_flagged = (F.col("size_group") == EXTRA_LARGE) & (F.col("status") != OK)
+    return rows.withColumn("warning_sanction", F.when(is_flagged, F.col("status")).otherwise(""))

@@ -65,7 +65,7 @@ def entity_star(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Sta
     Keys run from 1 in order of first appearance. `numbered` is a stored result of
     `number_listings`; products and retailers get their keys there, before the rows multiply.
     """
-    listings = numbered.where(F.size("kept_sizes") > 0)
+    listings = numbered.where(F.col("n_kept") > 0)
     star, keyed = {}, listings
     for table in ("dim_product", "dim_retailer"):
         star[table] = _dimension(listings, table, "first_sales_id")
@@ -79,7 +79,8 @@ def entity_star(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Sta
 def join_star(star: Star) -> DataFrame:
     """Each fact row with the attributes of its three dimensions."""
     joined = star[FACT]
-    for table, key in DIMENSION_KEYS.items():
+    # The widest dimension comes last, so that its text is shuffled only once.
+    for table, key in reversed(DIMENSION_KEYS.items()):
         joined = joined.join(star[table].select(key, *DIMENSION_ATTRIBUTES[table]), key)
     return wide_table(joined)
 

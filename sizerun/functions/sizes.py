@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sizerun.functions.keywords import first_label
 from sizerun.functions.text import find_all, literal_pattern
-from sizerun.rules import SIZE_PATTERNS, UNKNOWN_SIZE, RuleTable
+from sizerun.rules import DEFAULT_RULES, UNKNOWN_SIZE, CatalogRules
 
 _SEPARATOR = r",\s*"
 _END_OF_SIZE = "(?![^,])"
+_NO_SIZE = "(?!)"
 
 
 def raw_tokens(size_list: Column | str) -> Column:
@@ -55,34 +56,58 @@ def size_number(size: Column | str) -> Column:
 
 def size_letter(size: Column | str) -> Column:
     """The letters that end a cleaned size; '' if it ends otherwise."""
-    return F.regexp_extract(size, "[A-Za-z]+$", 0)
+    return F.regexp_extract(size, r"\p{Alpha}++$", 0)
 
 
-def size_group(size: Column, patterns: RuleTable = SIZE_PATTERNS) -> Column:
-    """The group of a cleaned size, or Unknown."""
-    fits = {group: size.rlike(f"^(?:{'|'.join(forms)})$") for group, forms in patterns.items()}
-    return first_label(fits, UNKNOWN_SIZE)
+def size_group(size: Column, number: Column, rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """The group of a cleaned size whose `size_number` is `number`, or Unknown."""
+    by_band = {group: number.between(*bounds) for group, bounds in rules.size_bands.items()}
+    by_pattern = {
+        group: size.rlike(f"^(?:{'|'.join(forms)})$")
+        for group, forms in rules.size_patterns.items()
+    }
+    return first_label(by_band, first_label(by_pattern, UNKNOWN_SIZE))
 
 
-def is_in_groups(size: Column, groups: Sequence[str], patterns: RuleTable) -> Column:
+def is_in_groups(size: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES) -> Column:
     """Whether a cleaned size belongs to one of the groups."""
-    return size.rlike(f"^(?:{_pattern_of(groups, patterns)})")
+    return size.rlike(f"^(?:{_pattern_of(groups, rules)})")
 
 
-def sizes_in_groups(cleaned: Column, groups: Sequence[str], patterns: RuleTable) -> Column:
+def sizes_in_groups(
+    cleaned: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES
+) -> Column:
     """The sizes of a cleaned list that belong to one of the groups, repeats included."""
-    return find_all(F.concat(F.lit(","), cleaned), f",({_pattern_of(groups, patterns)})", 1)
+    return find_all(F.concat(F.lit(","), cleaned), f",({_pattern_of(groups, rules)})", 1)
 
 
-def exact_sizes_pattern(sizes: Sequence[str]) -> str:
-    """Pattern that finds exactly these sizes in a cleaned list."""
-    return f"(?<![^,])(?:{'|'.join(map(literal_pattern, sizes))}){_END_OF_SIZE}"
+def only_groups(cleaned: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """A cleaned list with the sizes of all other groups blanked. Positions stay."""
+    return _blanked(cleaned, f"(?!{_pattern_of(groups, rules)})[^,]++")
 
 
-def _pattern_of(groups: Sequence[str], patterns: RuleTable) -> str:
-    """One pattern for the sizes of some groups, less those that an earlier group claims."""
-    later = "(?!)"
-    for group, forms in reversed(list(patterns.items())):
+def without_sizes(cleaned: Column, sizes: Sequence[str]) -> Column:
+    """A cleaned list with exactly these sizes blanked. Positions stay."""
+    return _blanked(cleaned, f"(?:{'|'.join(map(literal_pattern, sizes))}){_END_OF_SIZE}")
+
+
+def _blanked(cleaned: Column, size_pattern: str) -> Column:
+    # With a comma before the first size too, the search need only start at commas.
+    replaced = F.regexp_replace(F.concat(F.lit(","), cleaned), f",{size_pattern}", ",")
+    return F.substr(replaced, F.lit(2))
+
+
+def _pattern_of(groups: Sequence[str], rules: CatalogRules) -> str:
+    """One pattern for the sizes to which `size_group` gives one of the groups."""
+    by_pattern = _NO_SIZE
+    for group, forms in reversed(list(rules.size_patterns.items())):
         own = f"(?:{'|'.join(forms)}){_END_OF_SIZE}"
-        later = f"{own}|{later}" if group in groups else f"(?!{own})(?:{later})"
-    return later
+        by_pattern = f"{own}|{by_pattern}" if group in groups else f"(?!{own})(?:{by_pattern})"
+    own_bands = [bounds for group, bounds in rules.size_bands.items() if group in groups]
+    other_bands = [bounds for group, bounds in rules.size_bands.items() if group not in groups]
+    return f"{_band_pattern(own_bands)}|(?!{_band_pattern(other_bands)})(?:{by_pattern})"
+
+
+def _band_pattern(ranges: Sequence[Sequence[int]]) -> str:
+    numbers = [str(number) for low, high in ranges for number in range(low, high + 1)]
+    return rf"\p{{Alpha}}*+0*(?:{'|'.join(numbers)})(?!\d)\w*+" if numbers else _NO_SIZE

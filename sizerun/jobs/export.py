@@ -13,6 +13,7 @@ from sizerun.operators.profiling import collapse_repeats, repeat_audit
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.sources import json_feed
 from sizerun.sources.csv_folders import read_csv, write_csv
+from sizerun.sources.tables import spread
 from sizerun.sources.workspace import materialize
 
 # The console report lists this many raw columns; `ExportReport.raw_columns` has them all.
@@ -68,7 +69,7 @@ def export_catalog(
         rules: How to classify and score listings.
         entity_keys: Give the dimensions one row per entity instead of one per size row.
     """
-    lines = json_feed.read_lines(spark.read, input_path)
+    lines = spread(json_feed.read_lines(spark.read, input_path))
     parsed = json_feed.parse_open_records(lines)
     digest = record_digest(parsed.columns)
     records = materialize(collapse_repeats(parsed).withColumn("digest", digest))

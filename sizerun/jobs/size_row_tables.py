@@ -28,14 +28,14 @@ STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_LINEAGE_TYPES | S
 _ROW_IDS = {FROM_LISTINGS: "listing_id", FROM_UPDATES: "update_id"}
 
 
-def new_size_rows(
+def _new_listings(
     delivery: DataFrame,
     origin: str,
     stored: DataFrame | None,
-    aliases: DataFrame | None = None,
-    rules: CatalogRules = DEFAULT_RULES,
+    aliases: DataFrame | None,
+    rules: CatalogRules,
 ) -> DataFrame:
-    """The size rows of the delivered records that aren't stored yet, numbered on from those."""
+    """The delivered records that aren't stored yet, cleaned and numbered on from those that are."""
     delivered = delivery.select(F.col(_ROW_IDS[origin]).alias("source_id"), *RECORD_COLUMNS)
     records = collapse_repeats(delivered, "source_id").withColumns({
         "origin": F.lit(origin),
@@ -47,8 +47,7 @@ def new_size_rows(
         records = not_yet_in(materialize(records), stored, "digest")
         last_id = stored.agg(F.max("sales_id")).first()[0] or 0
     ordering = Ordering.fit(delivered, (), F.col("source_id"))
-    numbered = number_listings(records, ordering, aliases, rules, first_id=last_id + 1)
-    return expand_numbered(numbered, rules, keep=list(_LINEAGE_TYPES))
+    return number_listings(records, ordering, aliases, rules, first_id=last_id + 1)
 
 
 class AppendOnlySizeRows:
@@ -79,7 +78,8 @@ class AppendOnlySizeRows:
 
     def _append(self, delivery: DataFrame, origin: str) -> None:
         stored = self.read() if self.log.next_number() else None
-        self.log.append(new_size_rows(delivery, origin, stored, self.aliases, self.rules))
+        added = _new_listings(delivery, origin, stored, self.aliases, self.rules)
+        self.log.append(expand_numbered(added, self.rules, keep=list(_LINEAGE_TYPES)))
 
 
 class DailySizeRows:
@@ -99,26 +99,32 @@ class DailySizeRows:
 
     def load(self, listings: DataFrame) -> None:
         """Replace the table by the size rows of raw listings."""
-        self._write(new_size_rows(listings, FROM_LISTINGS, None, self.aliases, self.rules), "static")
+        numbered = _new_listings(listings, FROM_LISTINGS, None, self.aliases, self.rules)
+        self._write(self._rows_by_day(numbered), "static")
 
     def apply(self, updates: DataFrame) -> list[datetime.date | None]:
         """Add late updates to their days, rewrite those folders only, and return the days."""
         stored = self.read()
         delivery = updates.where(~is_removal())
-        added = materialize(new_size_rows(delivery, FROM_UPDATES, stored, self.aliases, self.rules))
+        added = materialize(_new_listings(delivery, FROM_UPDATES, stored, self.aliases, self.rules))
+        added = added.where(F.col("n_kept") > 0)
         days = [day for (day,) in added.select("crawl_day").distinct().collect()]
         is_touched = F.coalesce(F.col("crawl_day").isin([day for day in days if day]), F.lit(False))
         if None in days:
             is_touched |= F.isnull("crawl_day")
         if days:
-            self._write(stored.where(is_touched).unionByName(added), "dynamic")
+            self._write(stored.where(is_touched).unionByName(self._rows_by_day(added)), "dynamic")
         return days
 
     def read(self) -> DataFrame:
         """All stored size rows. A filter on `crawl_day` reads only its folders."""
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _rows_by_day(self, numbered: DataFrame) -> DataFrame:
         # Rebalancing gathers each day into few files, but splits a day that is too large for one.
-        writer = rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day")
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        by_day = numbered.hint("rebalance", "crawl_day")
+        return expand_numbered(by_day, self.rules, keep=list(_LINEAGE_TYPES))
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.partitionBy("crawl_day").option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(self.path)

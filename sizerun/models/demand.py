@@ -15,7 +15,7 @@ from sizerun.catalog import offers
 from sizerun.functions.availability import offered_list, stocked_sizes
 from sizerun.functions.dates import MICROS_PER_DAY, micros_between
 from sizerun.functions.numbers import share_of
-from sizerun.functions.sizes import size_group, sizes_in_groups
+from sizerun.functions.sizes import size_group, size_number, sizes_in_groups
 from sizerun.operators.ordering import Nearest
 from sizerun.operators.picking import first_per_key
 from sizerun.rules import DEFAULT_RULES, SIZE_GROUPS, CatalogRules
@@ -31,7 +31,8 @@ def size_demand_gap(
     """
     in_stock_days, sold_out_days = F.col("in_stock_days"), F.col("sold_out_days")
     moves = _size_movements(listings, updates, rules)
-    totals = moves.groupBy(size_group(F.col("size"), rules.size_patterns).alias("size_group")).agg(
+    group = size_group(F.col("size"), size_number("size"), rules).alias("size_group")
+    totals = moves.groupBy(group).agg(
         *(F.sum(name).alias(name) for name in moves.drop("size").columns)
     )
     sell_out_rate = F.try_divide("sell_outs", in_stock_days)
@@ -66,7 +67,7 @@ def _size_movements(listings: DataFrame, updates: DataFrame, rules: CatalogRules
     )
     cleaned = replace(rules, clean_lists=True)
     seen = first_per_key(crawls, offers.SIGHTING_KEY, "arrival").withColumns({
-        "offered": sizes_in_groups(offered_list(cleaned), SIZE_GROUPS, rules.size_patterns),
+        "offered": sizes_in_groups(offered_list(cleaned), SIZE_GROUPS, rules),
         "stocked": stocked_sizes(cleaned),
     })
     was, now = F.col("was"), F.col("now")

@@ -50,7 +50,7 @@ def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offered size of every listing: cleaned, taken apart, and looked up in the stock."""
-    return size_rows.size_tokens(inputs.listings(spark, data_dir)).select(
+    return size_rows.size_tokens(inputs.spread_listings(spark, data_dir)).select(
         "listing_id", "size_pos", "raw_token", "size", "size_number", "size_letter", "is_available"
     )
 
@@ -65,7 +65,7 @@ def listing_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's availability when both of its size lists are cleaned alike."""
-    listings = inputs.listings(spark, data_dir).where(F.isnotnull("total_sizes"))
+    listings = inputs.spread_listings(spark, data_dir).where(F.isnotnull("total_sizes"))
     return attributes.with_corrected_availability(listings).select(
         "listing_id", "offered_sizes", "in_stock_sizes", "stray_sizes", "sold_out",
         "corrected_ratio", "corrected_status",
@@ -94,8 +94,9 @@ def product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's material or style, as supplied or from its name and description."""
-    listings = inputs.listings(spark, data_dir).withColumn("is_supplied", F.isnotnull("subcategory"))
-    return attributes.with_subcategory(listings).select("listing_id", "subcategory", "is_supplied")
+    listings = inputs.spread_listings(spark, data_dir)
+    marked = listings.withColumn("is_supplied", F.isnotnull("subcategory"))
+    return attributes.with_subcategory(marked).select("listing_id", "subcategory", "is_supplied")
 
 
 def color_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sizerun.catalog import products
 from sizerun.catalog.attributes import with_brand
 from sizerun.catalog.offers import latest
 from sizerun.catalog.size_rows import SIZE_ROW_INPUTS, distinct_listings, number_in_load_order
-from sizerun.sources.tables import read_table
+from sizerun.sources.tables import read_table, spread
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,11 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
+def spread_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw listings, dealt out for costly row-by-row work if their files are few."""
+    return spread(listings(spark, data_dir))
+
+
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the live update feed."""
     return read_table(spark, data_dir, "listing_updates")
@@ -24,7 +29,7 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the raw JSON feed."""
-    return read_table(spark, data_dir, "feed_lines")
+    return spread(read_table(spark, data_dir, "feed_lines"))
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:

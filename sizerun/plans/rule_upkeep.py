@@ -36,7 +36,7 @@ def unclassified_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the analysts' draft rules would make of the listings that are still unclassified."""
     drafts = read_table(spark, data_dir, "draft_rules")
-    return rule_quality.draft_rule_matches(inputs.listings(spark, data_dir), drafts)
+    return rule_quality.draft_rule_matches(inputs.spread_listings(spark, data_dir), drafts)
 
 
 def brand_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from sizerun.catalog.size_rows import expand_numbered, size_rows, size_tokens
 from sizerun.functions import sizes, text
 from sizerun.operators.profiling import collapse_repeats
 from sizerun.plans import inputs
-from sizerun.rules import NOT_BRA, SIZE_GROUPS, SIZE_PATTERNS
+from sizerun.rules import NOT_BRA, SIZE_GROUPS
 from sizerun.sources import json_feed
 
 _TOKEN = ("listing_id", "size_pos", "size")
@@ -55,7 +55,7 @@ def size_available_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_bra_size_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes that are left once letter sizes and panty sizes are dropped."""
-    is_not_bra = sizes.is_in_groups(F.col("size"), [NOT_BRA], SIZE_PATTERNS)
+    is_not_bra = sizes.is_in_groups(F.col("size"), [NOT_BRA])
     return _tokens(spark, data_dir).where(~is_not_bra).select(*_TOKEN)
 
 
@@ -66,13 +66,14 @@ def size_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_size_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes that are Small, Medium, Large or Extra Large."""
-    is_known = sizes.is_in_groups(F.col("size"), SIZE_GROUPS, SIZE_PATTERNS)
+    is_known = sizes.is_in_groups(F.col("size"), SIZE_GROUPS)
     return size_group(spark, data_dir).where(is_known)
 
 
 def category_size_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known sizes that are left once bras lose their dress sizes."""
-    return size_rows(inputs.listings(spark, data_dir)).select("listing_id", "category", "size")
+    rows = size_rows(inputs.spread_listings(spark, data_dir))
+    return rows.select("listing_id", "category", "size")
 
 
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def availability_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_large_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each size row's listing status, and the label that only Extra Large rows get from it."""
-    return size_rows(inputs.listings(spark, data_dir)).select(
+    return size_rows(inputs.spread_listings(spark, data_dir)).select(
         "listing_id", "size", "size_group", "status", "warning_sanction"
     )
 
@@ -155,7 +156,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_tokens(inputs.listings(spark, data_dir))
+    return size_tokens(inputs.spread_listings(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import in_category, with_color_group, with_styles
 from sizerun.functions.numbers import hundredths, share_of
+from sizerun.operators.arrays import explode_column
 from sizerun.rules import (
     BRAS,
     DEFAULT_RULES,
@@ -134,7 +135,7 @@ def bra_style_pairs(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
     labels = F.sort_array(F.array_append("styles", "")).alias("labels")
     pairs = (
         bras.groupBy(labels).count()
-        .select("labels", "count", F.posexplode("labels").alias("at", "label_a"))
+        .transform(explode_column, "labels", "at", "label_a")
         .withColumn("label_b", F.explode(F.slice("labels", F.col("at") + 1, F.size("labels"))))
         .groupBy("label_a", "label_b")
         .agg(F.sum("count").alias("n_listings"))

@@ -10,7 +10,7 @@ from sizerun.catalog.size_rows import with_eligible_sizes
 from sizerun.functions.availability import offered_list
 from sizerun.functions.keywords import WORD_CHARACTER, all_labels
 from sizerun.functions.numbers import share_of
-from sizerun.functions.sizes import size_group, sizes_in_groups, token_count
+from sizerun.functions.sizes import size_group, size_number, sizes_in_groups, token_count
 from sizerun.functions.text import find_all, literal_pattern_column
 from sizerun.operators.picking import top_per_key
 from sizerun.rules import (
@@ -32,7 +32,7 @@ _SHADE_ANCHOR_LENGTH = 3
 def size_vocabulary(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Every cleaned size in use with its group, including the sizes that the rules throw out."""
     sizes = listings.select(F.explode(F.split(offered_list(rules), ",")).alias("size"))
-    group = size_group(F.col("size"), rules.size_patterns)
+    group = size_group(F.col("size"), size_number("size"), rules)
     return sizes.groupBy("size").agg(group.alias("size_group"), F.count("*").alias("n_tokens"))
 
 
@@ -40,7 +40,7 @@ def size_filter_funnel(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES)
     """Per retailer, how many sizes each filter removes and how many listings lose them all."""
 
     def count(size_list: str, groups: Sequence[str]) -> Column:
-        return F.array_size(sizes_in_groups(F.col(size_list), groups, rules.size_patterns))
+        return F.array_size(sizes_in_groups(F.col(size_list), groups, rules))
 
     counts = with_eligible_sizes(listings, rules).select(
         "retailer",

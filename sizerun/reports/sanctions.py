@@ -140,7 +140,7 @@ def correction_impact(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES)
         .transform(with_corrected_availability, rules)
         .transform(with_eligible_sizes, rules)
     )
-    extra_large = sizes_in_groups(F.col("eligible_list"), [EXTRA_LARGE], rules.size_patterns)
+    extra_large = sizes_in_groups(F.col("eligible_list"), [EXTRA_LARGE], rules)
     bra_rows = F.when(F.col("category") == BRAS, F.size(extra_large)).otherwise(0)
     moves = scored.groupBy("retailer", "status", "corrected_status").agg(
         F.count("*").alias("n_listings"), F.sum(bra_rows).alias("xl_bra_rows")

@@ -73,7 +73,7 @@ def stockout_spells(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
 
 def size_range_cuts(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """The sightings at which an offer stopped listing Extra Large sizes, and its gain in status."""
-    extra_large = sizes_in_groups(offered_list(rules), [EXTRA_LARGE], rules.size_patterns)
+    extra_large = sizes_in_groups(offered_list(rules), [EXTRA_LARGE], rules)
     seen = (
         sightings(listings, ["retailer", *SIZE_LISTS])
         .where(has_both_lists())

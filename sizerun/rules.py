@@ -6,6 +6,7 @@ Every rule table maps a label to what earns it. Tables are ordered: the first la
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -25,21 +26,15 @@ BRAS = "Bras"
 OTHER_CATEGORY = "Other"
 UNKNOWN_COLOR = "unknown"
 
+# The band numbers of each size group, bounds included. A size's band is its first number.
+SIZE_BANDS = {SMALL: (30, 32), MEDIUM: (34, 36), LARGE: (38, 40), EXTRA_LARGE: (42, 46)}
 
-def bands(lowest: int, highest: int) -> str:
-    """Pattern for the sizes whose first number lies in a range, bounds included."""
-    numbers = "|".join(str(number) for number in range(lowest, highest + 1))
-    return f"[A-Za-z]*0*(?:{numbers})(?:[A-Za-z][A-Za-z0-9]*)?"
-
-
-# Patterns that a whole cleaned size must match to belong to a size group.
+# For the sizes that no band decides: patterns that the whole cleaned size must match.
 SIZE_PATTERNS = {
     NOT_BRA: ("[A-Za-z]+", "[6-9]+"),
-    SMALL: (bands(30, 32), "[1-5]"),
-    MEDIUM: (bands(34, 36), "1[0-4]"),
-    LARGE: (bands(38, 40),),
+    SMALL: ("[1-5]",),
+    MEDIUM: ("1[0-4]",),
     EXTRA_LARGE: (
-        bands(42, 46),
         "(?i:[2-4][0-6]Plus)",
         "(?i:[1-3]X(?:Apparel|Plus)?)",
         "(?i:Womens?X(?:Large)?[0-9]*)",
@@ -154,6 +149,7 @@ class CatalogRules:
         whole_word_colors: Match shades as whole words, so that "Heathered Grey" isn't red.
     """
 
+    size_bands: Mapping[str, Sequence[int]] = field(default_factory=SIZE_BANDS.copy)
     size_patterns: RuleTable = field(default_factory=SIZE_PATTERNS.copy)
     category_keywords: RuleTable = field(default_factory=CATEGORY_KEYWORDS.copy)
     style_keywords: RuleTable = field(default_factory=STYLE_KEYWORDS.copy)
@@ -169,6 +165,9 @@ class CatalogRules:
     def __post_init__(self) -> None:
         if self.sanction_below > self.warning_below:
             raise ValueError("sanction_below must not exceed warning_below")
+        ranges = sorted(map(tuple, self.size_bands.values()))
+        if any(lower[1] >= higher[0] for lower, higher in pairwise(ranges)):
+            raise ValueError("size_bands must not overlap")
         for name in ("size_patterns", "category_keywords", "style_keywords", "color_shades"):
             for label, entries in getattr(self, name).items():
                 if isinstance(entries, str) or not entries or not all(entries):

@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that has too few splits to keep half the cores busy.
+
+    Worth its shuffle only before costly work on each row. A large input is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = len(scan.inputFiles()) < cores and 2 * scan.rdd.getNumPartitions() < cores
+    return scan.repartition(cores) if has_few_splits else scan
+
+
 def stream_updates(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
     """The Parquet files of updates that land in a folder, as a stream."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["listing_updates"])

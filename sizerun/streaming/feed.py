@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sizerun.catalog.size_rows import SIZE_ROW_TYPES, describe, size_rows
+from sizerun.catalog import attributes
+from sizerun.catalog.size_rows import SIZE_ROW_TYPES, size_rows
 from sizerun.functions.text import record_digest
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS
@@ -38,8 +39,15 @@ class FeedSizeRows(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         parsed, is_record = parse_records(source, RECORD_COLUMNS), F.isnull("corrupt_record")
         records = parsed.where(is_record).withColumn("digest", record_digest(RECORD_COLUMNS))
-        listings = describe(drop_repeats(records, ["digest"]), self.aliases, self.rules)
-        rows = size_rows(listings, self.rules).select("page_url", *_SIZE_COLUMNS)
+        rows = (
+            drop_repeats(records, ["digest"])
+            .transform(attributes.with_brand, self.aliases)
+            .transform(attributes.with_subcategory, self.rules)
+            .transform(attributes.with_color_group, self.rules)
+            .transform(attributes.with_measures, self.rules)
+            .transform(size_rows, self.rules)
+            .select("page_url", *_SIZE_COLUMNS)
+        )
         malformed = parsed.where(~is_record).select("file_name", "corrupt_record")
         return {
             "size_rows": self._append_to(rows, "size_rows"),

@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from sizerun.schemas import TABLE_SCHEMAS
 
@@ -21,9 +20,8 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order. Only doubles may differ, in the last digits."""
-    actual = result.toArrow()
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: field.type == pa.float64())
