@@ -35,9 +35,13 @@ class DeliveryLog:
         """The number after the last complete delivery; 0 for a new table."""
         return max(self._numbers("delivery"), default=-1) + 1
 
+    def has(self, number: int) -> bool:
+        """Whether this delivery is complete."""
+        return bool(complete_folders(self.spark, self._folder("delivery", number)))
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a delivery unless it is already complete. An unfinished attempt is replaced."""
-        if not complete_folders(self.spark, self._folder("delivery", number)):
+        if not self.has(number):
             numbered = rows.select(*self.columns, F.lit(number).cast("bigint").alias(DELIVERY))
             numbered.write.mode("overwrite").parquet(self._folder("delivery", number))
 

@@ -70,7 +70,13 @@ class DailySanctions(StreamJob):
         rows = extra_large_bra_rows(on_time_records(source.where(~is_removal())), self.rules)
         counts = sanction_counts(rows, F.window("scraped_at", "1 day"), "retailer")
         changed = counts.withColumn("crawl_day", utc_day("window.start")).writeStream
-        return {"daily_counts": changed.outputMode("update").foreachBatch(self.counts.write)}
+        return {"daily_counts": changed.outputMode("update").foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.counts.read()
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if self.counts.has(batch_id):
+            # A repeated batch must still run, or its state would not be saved.
+            changed.write.format("noop").mode("append").save()
+        self.counts.write(changed, batch_id)
