@@ -5,6 +5,7 @@ from 39.5. Spark's parser would reformat numbers, so they are put in quotes firs
 that tells them from real strings.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -19,13 +20,25 @@ CORRUPT_FIELD = "_corrupt_record"
 # A feed with more keys than this can't be read as one column per key.
 MAX_INFERRED_COLUMNS = 2_000
 
-# Two of the code points that Unicode sets aside for a program's internal use.
-_NUMBER_MARK = "\ufdd0\ufdd1"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Two of the code points that Unicode sets aside for a program's own use.
+_NUMBER_MARK = chr(0xFDD0) + chr(0xFDD1)
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*:)'
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)({_NUMBER})(?!\s*:)'
+_WITH_NUMBER_QUOTED = "$1" + json.dumps(f"{_NUMBER_MARK}$2").replace("\\", "\\\\")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The type of a JSON value, by the first letters of its variant schema. JSON null has none.
+_VALUE_TYPES = {
+    "BIG": "long",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "ARR": "array",
+    "OBJ": "struct",
+}
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The `file_name` and `raw_line` of every line, from `spark.read` or `spark.readStream`."""
@@ -40,17 +53,19 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     Arrays and objects stay JSON text. Malformed lines, if any, are in `_corrupt_record`.
     """
     lines = read_lines(spark.read, path)
-    fields = infer_schema(lines).select("field_name", "inferred_type").take(MAX_INFERRED_COLUMNS + 1)
+    schema = infer_schema(lines).select("field_name", "inferred_type")
+    fields = schema.take(MAX_INFERRED_COLUMNS + 1)
     if len(fields) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"The feed at {path} has too many keys; use parse_open_records instead")
 
     def column(name: str, kind: str) -> Column:
         if name == CORRUPT_FIELD:
             return F.col("corrupt_record").alias(name)
-        text = _as_written(F.col("record")[name].cast("string"))
+        text = _as_written(F.col("record")[name])
         return text.cast("string" if kind in ("array", "struct") else kind).alias(name)
 
-    return _keyed_records(lines).select(*(column(*field) for field in sorted(fields)))
+    records = _keyed_records(lines, _with_numbers_quoted(), "string")
+    return records.select(*(column(*field) for field in sorted(fields)))
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
@@ -60,10 +75,10 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> D
     lines and empty arrays give nothing. Columns other than `raw_line` are carried along.
     """
     record_type = ", ".join(f"`{name}` string" for name in fields)
-    return _records(lines, f"struct<{record_type}>").select(
+    return _records(lines, _with_numbers_quoted(), f"struct<{record_type}>").select(
         *lines.drop("raw_line").columns,
         "item_pos",
-        *(_as_written(F.col("record")[name]).alias(name) for name in fields),
+        *map(_field, fields),
         "corrupt_record",
     )
 
@@ -74,15 +89,13 @@ def parse_open_records(lines: DataFrame) -> DataFrame:
     Keys beyond the listing fields go to `other_fields`, sorted and without those that are null,
     so that two records with the same content give equal rows.
     """
-    record = F.col("record")
-    others = F.map_filter(
-        record, lambda key, value: ~key.isin(*LISTING_FIELDS) & value.isNotNull()
-    )
-    as_text = F.transform_values(record, lambda _, value: _as_written(value.cast("string")))
-    return _keyed_records(lines).withColumn("record", as_text).select(
-        *(record[name].alias(name) for name in LISTING_FIELDS),
-        F.to_json(F.map_from_entries(F.sort_array(F.map_entries(others)))).alias("other_fields"),
-        "corrupt_record",
+    others = F.map_filter("record", lambda key, text: text.isNotNull() & ~key.isin(*LISTING_FIELDS))
+    others = F.transform_values(others, lambda _, text: _with_keys_sorted(text))
+    in_order = F.map_from_entries(F.sort_array(F.map_entries(others)))
+    return (
+        _keyed_records(lines, _with_numbers_quoted(), "string")
+        .withColumn("other_fields", F.replace(F.to_json(in_order), F.lit(_NUMBER_MARK)))
+        .select(*map(_field, LISTING_FIELDS), "other_fields", "corrupt_record")
     )
 
 
@@ -103,18 +116,16 @@ def null_counts(lines: DataFrame) -> DataFrame:
 
 def _key_counts(lines: DataFrame) -> DataFrame:
     """The inferred schema, and one more row with a null `field_name` that counts all records."""
-
-    def entry(key: Column, kind: Column) -> Column:
-        return F.struct(key.cast("string").alias("field_name"), kind.alias("type"))
-
-    own = F.transform(F.map_entries("record"), lambda at: entry(at["key"], _type_of(at["value"])))
-    corrupt, every_record = (entry(F.lit(key), F.lit("string")) for key in (CORRUPT_FIELD, None))
-    entries = F.array_append(F.coalesce(own, F.array(corrupt)), every_record)
+    record = F.coalesce("record", F.create_map(F.lit(CORRUPT_FIELD), F.lit("").cast("variant")))
+    no_entry = F.lit(None).cast("struct<key string, value variant>")
+    entry = F.explode(F.array_append(F.map_entries(record), no_entry)).alias("entry")
+    type_names = F.create_map(*(F.lit(text) for pair in _VALUE_TYPES.items() for text in pair))
+    own_type = type_names[F.left(F.schema_of_variant("entry.value"), F.lit(3))]
     types = F.sort_array(F.collect_set("type"))
     return (
-        _keyed_records(lines)
-        .select("file_name", F.inline(entries))
-        .groupBy("field_name", "file_name", "type")
+        _keyed_records(lines, F.col("raw_line"), "variant")
+        .select("file_name", entry)
+        .groupBy(F.col("entry.key").alias("field_name"), "file_name", own_type.alias("type"))
         .count()
         .groupBy("field_name")
         .agg(
@@ -129,17 +140,14 @@ def _key_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, record_type: str) -> DataFrame:
+def _records(lines: DataFrame, json_text: Column, record_type: str) -> DataFrame:
     """Replace `raw_line` by `item_pos`, `record` and `corrupt_record`."""
     line = F.col("raw_line")
     is_array = line.rlike(r"\A\s*\[")
-    marked = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     # The parser ignores whatever follows the first value. Making the line the first of two
     # array elements forces it to read to the end.
-    enclosed = F.when(is_array, F.concat(F.lit("["), marked, F.lit(",[]]"))).otherwise(
-        F.concat(F.lit("[["), marked, F.lit("],[]]"))
-    )
-    parsed = F.from_json(enclosed, f"array<array<{record_type}>>", _STRICT_JSON)
+    opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, "").otherwise("]")
+    enclosed = F.concat(opening, json_text, closing, F.lit(",[]]"))
     records = F.get("parsed", 0)
     is_well_formed = (
         (F.array_size("parsed") == 2)
@@ -150,14 +158,14 @@ def _records(lines: DataFrame, record_type: str) -> DataFrame:
     items = F.when(is_well_formed, records).otherwise(F.array(F.lit(None).cast(record_type)))
     return (
         lines.where(line.rlike(r"\S"))
-        .withColumn("parsed", parsed)
+        .withColumn("parsed", F.from_json(enclosed, f"array<array<{record_type}>>", _STRICT_JSON))
         .select(*lines.columns, F.posexplode(items).alias("item_pos", "record"))
         .withColumn("corrupt_record", F.when(F.isnull("record"), line))
         .drop("raw_line")
     )
 
 
-def _keyed_records(lines: DataFrame) -> DataFrame:
+def _keyed_records(lines: DataFrame, json_text: Column, value_type: str) -> DataFrame:
     """Records as maps of any keys. Of a key that comes twice, the last value counts."""
     record = F.col("record")
     keys = F.map_keys(record)
@@ -166,26 +174,28 @@ def _keyed_records(lines: DataFrame) -> DataFrame:
         lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return _records(lines, "map<string, variant>").withColumn(
+    return _records(lines, json_text, f"map<string, {value_type}>").withColumn(
         "record", F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
     )
 
 
+def _with_numbers_quoted() -> Column:
+    return F.regexp_replace("raw_line", _UP_TO_NEXT_NUMBER, _WITH_NUMBER_QUOTED)
+
+
 def _as_written(text: Column) -> Column:
     """Undo the quoting of numbers, also of those inside a nested value."""
     unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
     return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
 
 
-def _type_of(value: Column) -> Column:
-    """The type of one variant value; null for JSON null."""
-    text, shape = value.cast("string"), F.schema_of_variant(value)
-    number = F.substr(text, F.lit(len(_NUMBER_MARK) + 1))
-    is_long = number.rlike("^-?[0-9]+$") & number.try_cast("bigint").isNotNull()
-    return (
-        F.when(text.startswith(_NUMBER_MARK), F.when(is_long, "long").otherwise("double"))
-        .when(shape == "STRING", "string")
-        .when(shape == "BOOLEAN", "boolean")
-        .when(shape.startswith("ARRAY"), "array")
-        .when(shape.startswith("OBJECT"), "struct")
-    )
+def _field(name: str) -> Column:
+    return _as_written(F.col("record")[name]).alias(name)
+
+
+def _with_keys_sorted(text: Column) -> Column:
+    """The text of a nested value with its keys in order; any other text as it is."""
+    rewritten = F.to_json(F.try_parse_json(text))
+    # Reordering keeps the length, which sets it apart from tidying a string that looks like JSON.
+    is_nested = text.contains('":') & (F.length(rewritten) == F.length(text))
+    return F.when(is_nested, rewritten).otherwise(text)
