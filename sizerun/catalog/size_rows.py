@@ -110,11 +110,15 @@ def size_rows(
     return _with_warning_sanction(rows).drop("offered_list", "eligible_list")
 
 
-def extra_large_bra_rows(
-    listings: DataFrame, rules: CatalogRules = DEFAULT_RULES, repeats: bool = True
-) -> DataFrame:
-    """The size rows that sanctions are about: the Extra Large sizes of bras."""
-    return size_rows(attributes.in_category(listings, BRAS, rules), rules, [EXTRA_LARGE], repeats)
+def extra_large_bra_rows(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """The size rows that sanctions are about: the Extra Large sizes of bras.
+
+    Few listings have any. Spark moves the filter for them below a removal of repeats, so the
+    others are never shuffled.
+    """
+    bras = attributes.in_category(listings, BRAS, rules)
+    has_extra_large = sizes.has_size_in(offered_list(rules), [EXTRA_LARGE], rules)
+    return size_rows(bras.where(has_extra_large), rules, [EXTRA_LARGE])
 
 
 def is_extra_large_bra() -> Column:

@@ -93,6 +93,26 @@ def wide_table(keyed_rows: DataFrame) -> DataFrame:
     return renamed.select(*facts, *attributes)
 
 
+def audit_star(star: Star) -> DataFrame:
+    """One row per dimension with the key faults that would make a join lose or multiply facts."""
+    keys = star[FACT].select(*(F.col(key).alias(table) for table, key in DIMENSION_KEYS.items()))
+    uses = keys.unpivot([], list(DIMENSION_KEYS), "table_name", "key")
+    uses = uses.withColumn("is_fact", F.lit(True))
+    for table, key in DIMENSION_KEYS.items():
+        uses = uses.union(star[table].select(F.lit(table), key, F.lit(False)))
+    rows, facts = F.col("rows"), F.col("facts")
+    per_key = uses.groupBy("table_name", "key").agg(
+        F.count_if(~F.col("is_fact")).alias("rows"), F.count_if("is_fact").alias("facts")
+    )
+    return per_key.groupBy("table_name").agg(
+        F.sum(rows).alias("n_rows"),
+        F.sum(facts).alias("n_facts"),
+        F.count_if(rows > 1).alias("repeated_keys"),
+        F.count_if(facts == 0).alias("unused_keys"),
+        F.sum(F.when((rows == 0) | F.isnull("key"), facts).otherwise(0)).alias("orphan_facts"),
+    )
+
+
 def preview(table: DataFrame, key: str, row_count: int = 20) -> DataFrame:
     """The first rows of a table whose key runs from 1 without gaps."""
     return table.where(F.col(key) <= row_count).orderBy(key).limit(row_count)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sizerun.catalog.star import join_star
+from sizerun.catalog.star import audit_star, join_star
 from sizerun.jobs.current_catalog import CurrentCatalog
 from sizerun.jobs.export import export_catalog, read_star
 from sizerun.jobs.ingest import Sorted, ingest_feed, validate_listings
@@ -58,6 +58,14 @@ def findings(spark: SparkSession, args: argparse.Namespace) -> None:
         report.show(args.rows, truncate=False)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that every fact of an exported star finds exactly one row in each dimension."""
+    faults = materialize(audit_star(read_star(spark, args.star, args.entity_keys)))
+    faults.show()
+    if not faults.where("repeated_keys > 0 OR orphan_facts > 0").isEmpty():
+        raise SystemExit("The keys of the four tables don't agree; export them again")
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store raw JSON listings as a Parquet table, and quarantine malformed lines."""
     _print_counts(ingest_feed(read_lines(spark.read, args.input), args.output))
@@ -167,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(export, "input", "output", "--aliases", "--rules", "--entity-keys")
     add(findings, "star", "--entity-keys", "--rows")
+    add(audit, "star", "--entity-keys")
     add(ingest, "input", "output")
     add(validate, "listings", "output", "--rules")
     add(store, "kind", "table", "--listings", "--updates", "--aliases", "--rules")

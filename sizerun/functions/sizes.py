@@ -5,6 +5,7 @@ listing instead of several per size.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,9 +70,11 @@ def size_group(size: Column, number: Column, rules: CatalogRules = DEFAULT_RULES
     return first_label(by_band, first_label(by_pattern, UNKNOWN_SIZE))
 
 
-def is_in_groups(size: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES) -> Column:
-    """Whether a cleaned size belongs to one of the groups."""
-    return size.rlike(f"^(?:{_pattern_of(groups, rules)})")
+def has_size_in(
+    cleaned: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES
+) -> Column:
+    """Whether a cleaned list, or a single cleaned size, has a size of one of the groups."""
+    return F.concat(F.lit(","), cleaned).rlike(f",(?:{_pattern_of(groups, rules)})")
 
 
 def sizes_in_groups(
@@ -81,7 +84,9 @@ def sizes_in_groups(
     return find_all(F.concat(F.lit(","), cleaned), f",({_pattern_of(groups, rules)})", 1)
 
 
-def only_groups(cleaned: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES) -> Column:
+def only_groups(
+    cleaned: Column, groups: Sequence[str], rules: CatalogRules = DEFAULT_RULES
+) -> Column:
     """A cleaned list with the sizes of all other groups blanked. Positions stay."""
     return _blanked(cleaned, f"(?!{_pattern_of(groups, rules)})[^,]++")
 
@@ -109,5 +114,10 @@ def _pattern_of(groups: Sequence[str], rules: CatalogRules) -> str:
 
 
 def _band_pattern(ranges: Sequence[Sequence[int]]) -> str:
-    numbers = [str(number) for low, high in ranges for number in range(low, high + 1)]
-    return rf"\p{{Alpha}}*+0*(?:{'|'.join(numbers)})(?!\d)\w*+" if numbers else _NO_SIZE
+    """Pattern for the sizes whose first number lies in one of the ranges."""
+    numbers = sorted(number for low, high in ranges for number in range(low, high + 1))
+    by_tens = "|".join(
+        f"{tens or ''}[{''.join(str(number % 10) for number in own)}]"
+        for tens, own in groupby(numbers, lambda number: number // 10)
+    )
+    return rf"\p{{Alpha}}*+0*(?:{by_tens})(?!\d)\w*+" if numbers else _NO_SIZE

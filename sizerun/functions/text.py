@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ASCII characters that may mean something in a regular expression.
@@ -35,10 +35,19 @@ def name_key(product_name: Column | str) -> Column:
     return F.array_join(find_all(F.lower(product_name), r"[\p{L}\p{Nd}]+"), " ")
 
 
-def record_digest(columns: Sequence[str]) -> Column:
-    """SHA-256 of a row's values. Null differs from '', and no value can run into the next."""
-    exact_instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_instants), 256))
+def text_digest(values: Sequence[Column | str]) -> Column:
+    """SHA-256 of several values as text. Null differs from '', and none can run into the next."""
+    with_lengths = (F.concat_ws(":", F.octet_length(value), value) for value in values)
+    return F.unhex(F.sha2(F.concat_ws(",", *with_lengths), 256))
+
+
+def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """`text_digest` of columns of any simple type, the same in every time zone."""
+    types = dict(rows.dtypes)
+    return text_digest([
+        (F.unix_micros(name) if types[name] == "timestamp" else F.col(name)).cast("string")
+        for name in columns
+    ])
 
 
 def names_of_true(conditions: Mapping[str, Column]) -> Column:

@@ -1,13 +1,15 @@
 """The catalog job: raw JSON listings in, a star schema of CSV folders out."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_listings
-from sizerun.functions.text import record_digest
+from sizerun.functions.text import text_digest
 from sizerun.operators.ordering import Ordering
 from sizerun.operators.profiling import collapse_repeats, repeat_audit
 from sizerun.rules import DEFAULT_RULES, CatalogRules
@@ -71,7 +73,7 @@ def export_catalog(
     """
     lines = spread(json_feed.read_lines(spark.read, input_path))
     parsed = json_feed.parse_open_records(lines)
-    digest = record_digest(parsed.columns)
+    digest = text_digest(parsed.columns)
     records = materialize(collapse_repeats(parsed).withColumn("digest", digest))
 
     ordering = Ordering.fit(records, (), F.xxhash64("digest"), ties=["digest"])
@@ -85,9 +87,15 @@ def export_catalog(
 
 
 def write_star(tables: star.Star, output: str) -> None:
-    """Replace one CSV folder per table under `output`."""
-    for table, rows in tables.items():
-        write_csv(rows, f"{output}/{table}")
+    """Replace one CSV folder per table under `output`. The writes share the cluster."""
+    spark = tables[star.FACT].sparkSession
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write_csv), rows, f"{output}/{table}")
+            for table, rows in tables.items()
+        ]
+    for write in writes:
+        write.result()
 
 
 def read_star(spark: SparkSession, folder: str, entity_keys: bool = False) -> star.Star:

@@ -5,15 +5,13 @@ whose digest is new, so applying it again adds nothing. A record without size ro
 remembered, because its repeats have none either.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog.offers import FROM_LISTINGS, FROM_UPDATES, is_removal
 from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, number_listings
 from sizerun.functions.dates import utc_day
-from sizerun.functions.text import record_digest
+from sizerun.functions.text import row_digest
 from sizerun.operators.joins import not_yet_in
 from sizerun.operators.ordering import Ordering
 from sizerun.operators.profiling import collapse_repeats
@@ -22,8 +20,13 @@ from sizerun.schemas import RECORD_COLUMNS
 from sizerun.sources.delivery_log import DeliveryLog
 from sizerun.sources.workspace import materialize
 
-_LINEAGE_TYPES = {"origin": "string", "source_id": "bigint", "digest": "binary", "crawl_day": "date"}
-STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_LINEAGE_TYPES | SIZE_ROW_TYPES).items())
+_LINEAGE_TYPES = {
+    "origin": "string",
+    "source_id": "bigint",
+    "digest": "binary",
+    "crawl_day": "date",
+}
+STORED_SCHEMA = ", ".join(map(" ".join, (_LINEAGE_TYPES | SIZE_ROW_TYPES).items()))
 
 _ROW_IDS = {FROM_LISTINGS: "listing_id", FROM_UPDATES: "update_id"}
 
@@ -39,7 +42,7 @@ def _new_listings(
     delivered = delivery.select(F.col(_ROW_IDS[origin]).alias("source_id"), *RECORD_COLUMNS)
     records = collapse_repeats(delivered, "source_id").withColumns({
         "origin": F.lit(origin),
-        "digest": record_digest(RECORD_COLUMNS),
+        "digest": row_digest(delivered, RECORD_COLUMNS),
         "crawl_day": utc_day("scraped_at"),
     })
     last_id = 0
@@ -102,18 +105,15 @@ class DailySizeRows:
         numbered = _new_listings(listings, FROM_LISTINGS, None, self.aliases, self.rules)
         self._write(self._rows_by_day(numbered), "static")
 
-    def apply(self, updates: DataFrame) -> list[datetime.date | None]:
+    def apply(self, updates: DataFrame) -> list[str | None]:
         """Add late updates to their days, rewrite those folders only, and return the days."""
-        stored = self.read()
-        delivery = updates.where(~is_removal())
+        stored, delivery = self.read(), updates.where(~is_removal())
         added = materialize(_new_listings(delivery, FROM_UPDATES, stored, self.aliases, self.rules))
-        added = added.where(F.col("n_kept") > 0)
-        days = [day for (day,) in added.select("crawl_day").distinct().collect()]
-        is_touched = F.coalesce(F.col("crawl_day").isin([day for day in days if day]), F.lit(False))
-        if None in days:
-            is_touched |= F.isnull("crawl_day")
+        day = F.col("crawl_day").cast("string")
+        days = [text for (text,) in added.where("n_kept > 0").select(day).distinct().collect()]
         if days:
-            self._write(stored.where(is_touched).unionByName(self._rows_by_day(added)), "dynamic")
+            touched = stored.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+            self._write(touched.unionByName(self._rows_by_day(added)), "dynamic")
         return days
 
     def read(self) -> DataFrame:
@@ -126,5 +126,5 @@ class DailySizeRows:
         return expand_numbered(by_day, self.rules, keep=list(_LINEAGE_TYPES))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy("crawl_day").option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(self.path)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").partitionBy("crawl_day").parquet(self.path)

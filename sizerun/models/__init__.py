@@ -1 +1 @@
-"""Statistical models of the catalog. Predictive ones hold out test rows that they never learn from."""
+"""Statistical models of the catalog. The predictive ones never learn from their test rows."""

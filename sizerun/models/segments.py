@@ -11,6 +11,7 @@ from sizerun.sources.workspace import cached, materialize
 COORDINATES = (*(f"{prefix}_share" for prefix in SIZE_GROUP_PREFIXES.values()), "in_stock_rate")
 
 _POINTS_PER_TASK = 500_000
+_MAX_STARTS = 20
 
 
 def assortment_points(size_rows: DataFrame) -> DataFrame:
@@ -26,6 +27,7 @@ def assortment_segments(size_rows: DataFrame, count: int = 5, seed: int = 0) ->
     placed = _with_segments(points, count, seed)
     centres = placed.groupBy("segment").agg(F.array(*map(F.avg, COORDINATES)).alias("centre"))
     squares = ((F.col(name) - F.col("centre")[at]) ** 2 for at, name in enumerate(COORDINATES))
+    # There is one centre per segment, however large the input.
     return placed.join(F.broadcast(centres), "segment").select(
         "retailer", "brand_name", *COORDINATES, "segment", F.sqrt(sum(squares)).alias("distance")
     )
@@ -42,7 +44,12 @@ def _with_segments(points: DataFrame, count: int, seed: int) -> DataFrame:
     # makes the same input give the same segments on any cluster.
     laid_out = weighted.repartition(n_distinct // _POINTS_PER_TASK + 1, "point")
     features = array_to_vector(F.col("point"))
+    k_means = KMeans(
+        k=count, weightCol="count", predictionCol="segment", initSteps=4, maxIter=100, tol=5e-4
+    )
     with cached(laid_out.sortWithinPartitions("point").withColumn("features", features)) as train:
-        k_means = KMeans(k=count, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-4)
-        model = k_means.setSeed(seed).fit(train)
-    return model.transform(points.withColumn("features", features))
+        for attempt in range(_MAX_STARTS):
+            model = k_means.setSeed(seed + attempt).fit(train)
+            if sum(size > 0 for size in model.summary.clusterSizes) == count:
+                return model.transform(points.withColumn("features", features))
+    raise RuntimeError(f"Each of {_MAX_STARTS} starts left one of the {count} segments empty")

@@ -108,7 +108,8 @@ def _solve_by_conjugate_gradients(cells: DataFrame, penalty: float) -> DataFrame
             .groupBy(F.col("to_side").alias("side"), F.col("to_level").alias("level"))
             .agg(F.sum(F.col("weight") * direction).alias("image"))
         )
-        state = materialize(state.join(pulls, key).withColumn("image", image + diagonal * direction))
+        pulled = state.join(pulls, key).withColumn("image", image + diagonal * direction)
+        state = materialize(pulled)
         step = energy / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}

@@ -67,6 +67,12 @@ def extra_large_stock_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanctions.extra_large_stock_gap(size_rows(in_category(read, BRAS)))
 
 
+def sanction_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retailers ranked by the rate of sanctions on their current offers, whatever their size."""
+    offers = inputs.current_stock(spark, data_dir, ["retailer"])
+    return sanctions.sanction_rate_ranking(extra_large_bra_rows(offers))
+
+
 def sanction_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's sanctions and rank at every threshold from 5% to 100%."""
     return sanctions.threshold_sweep(extra_large_bra_rows(inputs.distinct(spark, data_dir)))
@@ -99,9 +105,16 @@ def sold_out_band_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return restocking.sold_out_band_runs(size_rows(bras))
 
 
+def sister_size_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a sold-out bra size can be replaced by a sister size of the same offer."""
+    bras = in_category(inputs.current_stock(spark, data_dir, ["retailer"]), BRAS)
+    return restocking.sister_size_cover(size_rows(bras))
+
+
 def sold_out_size_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of Extra Large bra sizes that tend to be sold out together."""
-    return restocking.sold_out_size_sets(extra_large_bra_rows(inputs.current_stock(spark, data_dir)))
+    offers = inputs.current_stock(spark, data_dir)
+    return restocking.sold_out_size_sets(extra_large_bra_rows(offers))
 
 
 def extra_large_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +136,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.stockout_spells(inputs.listings(spark, data_dir))
 
 
+def restock_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraction of Extra Large stock-outs that outlasts each number of days."""
+    return stock_history.restock_curve(stockout_spells(spark, data_dir))
+
+
 def size_range_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that stopped listing Extra Large sizes, and whether their status gained by it."""
     return stock_history.size_range_cuts(inputs.listings(spark, data_dir))

@@ -46,7 +46,7 @@ def assortment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_brand_stock_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the Extra Large stock-outs is due to each retailer, and how much to each brand."""
+    """How much of the Extra Large stock-outs is due to each retailer and to each brand."""
     return effects.stock_effects(extra_large_bra_rows(inputs.branded(spark, data_dir)))
 
 

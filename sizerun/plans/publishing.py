@@ -41,6 +41,11 @@ def star_csv_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.join_star(_exported(spark, data_dir))
 
 
+def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star of the listings as CSV, and check that the keys in its files agree."""
+    return star.audit_star(_exported(spark, data_dir))
+
+
 def entity_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a star with one dimension row per product, retailer and size; return its facts."""
     tables = star.entity_star(materialize(inputs.numbered(spark, data_dir)))
@@ -91,5 +96,6 @@ def _row_star(spark: SparkSession, data_dir: str) -> star.Star:
 
 def _exported(spark: SparkSession, data_dir: str) -> star.Star:
     folder = new_folder(spark, "star")
-    write_star(star.row_star(expand_numbered(materialize(inputs.numbered(spark, data_dir)))), folder)
+    numbered = materialize(inputs.numbered(spark, data_dir))
+    write_star(star.row_star(expand_numbered(numbered)), folder)
     return read_star(spark, folder)

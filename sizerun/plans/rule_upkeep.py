@@ -41,7 +41,8 @@ def draft_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand spellings that the dictionary lacks, each with its closest alias."""
-    return brands.alias_suggestions(inputs.listings(spark, data_dir), inputs.aliases(spark, data_dir))
+    listings, aliases = inputs.listings(spark, data_dir), inputs.aliases(spark, data_dir)
+    return brands.alias_suggestions(listings, aliases)
 
 
 def brand_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:

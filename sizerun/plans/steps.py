@@ -55,7 +55,7 @@ def size_available_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_bra_size_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes that are left once letter sizes and panty sizes are dropped."""
-    is_not_bra = sizes.is_in_groups(F.col("size"), [NOT_BRA])
+    is_not_bra = sizes.has_size_in(F.col("size"), [NOT_BRA])
     return _tokens(spark, data_dir).where(~is_not_bra).select(*_TOKEN)
 
 
@@ -66,7 +66,7 @@ def size_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_size_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes that are Small, Medium, Large or Extra Large."""
-    is_known = sizes.is_in_groups(F.col("size"), SIZE_GROUPS)
+    is_known = sizes.has_size_in(F.col("size"), SIZE_GROUPS)
     return size_group(spark, data_dir).where(is_known)
 
 

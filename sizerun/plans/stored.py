@@ -1,4 +1,4 @@
-"""Queries that maintain stored tables and follow offers over time. Tables go to the shared folder."""
+"""Queries that keep tables in the shared folder up to date and follow offers over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from sizerun.sources.workspace import new_folder, write_table
 
 def size_rows_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the size rows of the listings, append those of the updates, and return the table."""
-    table = AppendOnlySizeRows(spark, new_folder(spark, "size-rows"), inputs.aliases(spark, data_dir))
+    aliases = inputs.aliases(spark, data_dir)
+    table = AppendOnlySizeRows(spark, new_folder(spark, "size-rows"), aliases)
     table.load(inputs.listings(spark, data_dir))
     table.apply(inputs.updates(spark, data_dir))
     return table.read().select(

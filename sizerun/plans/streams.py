@@ -23,7 +23,8 @@ def stream_feed_size_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored size rows of every distinct record in the JSON feed."""
     job = FeedSizeRows(spark, new_folder(spark, "feed-rows"), inputs.aliases(spark, data_dir))
     landing = new_folder(spark, "landing")
-    for lines in replay.deliveries(inputs.feed_lines(spark, data_dir), F.col("line_id"), _DELIVERIES):
+    archive = inputs.feed_lines(spark, data_dir)
+    for lines in replay.deliveries(archive, F.col("line_id"), _DELIVERIES):
         replay.land_feed_lines(lines, landing)
         job.catch_up(read_lines(spark.readStream, landing))
     return job.read()

@@ -103,7 +103,8 @@ def band_cup_grid(size_rows: DataFrame) -> DataFrame:
     # Bands have two digits, so this is at most a hundred values.
     band_totals = cells.groupBy("band").agg(F.sum("n_rows").alias("band_rows"))
     bands = band_totals.agg(F.collect_list(F.struct("band", "band_rows"))).scalar()
-    grid = cells.select("cup").distinct().withColumn("bands", bands).select("cup", F.inline("bands"))
+    cups = cells.select("cup").distinct()
+    grid = cups.withColumn("bands", bands).select("cup", F.inline("bands"))
     filled = grid.join(cells, ["band", "cup"], "left").fillna(0, ["n_rows", "n_brands"])
     return filled.withColumn("band_share", F.col("n_rows") / F.col("band_rows")).drop("band_rows")
 

@@ -16,6 +16,9 @@ from sizerun.operators.picking import top_per_key
 from sizerun.reports.inventory import band_cup_rows
 from sizerun.rules import EXTRA_LARGE
 
+# Cups from the smallest to the largest.
+CUP_ORDER = ("AA", "A", "B", "C", "D", "DD", "DDD", "G", "H", "I", "J", "K")
+
 
 def worst_offers(size_rows: DataFrame, per_retailer: int = 10) -> DataFrame:
     """Each retailer's bras with the most Extra Large sizes sold out; the most reviewed first."""
@@ -47,7 +50,8 @@ def sold_out_band_runs(size_rows: DataFrame) -> DataFrame:
             "stocked": F.sum("in_stock").over(cup),
         })
     )
-    runs = bands.where(F.col("in_stock") == 0).groupBy("offer_id", "cup", "stocked_below", "stocked")
+    sold_out = bands.where(F.col("in_stock") == 0)
+    runs = sold_out.groupBy("offer_id", "cup", "stocked_below", "stocked")
     return runs.agg(
         F.min("band").alias("first_band"),
         F.max("band").alias("last_band"),
@@ -56,6 +60,28 @@ def sold_out_band_runs(size_rows: DataFrame) -> DataFrame:
     ).drop("stocked_below", "stocked")
 
 
+def sister_size_cover(size_rows: DataFrame) -> DataFrame:
+    """Per retailer and size group, how many sold-out bra sizes have a sister size in stock.
+
+    A sister size holds the same volume: one band up and one cup down, or the reverse, so that 40DD
+    and 44C can stand in for 42D. A size without one is a customer who leaves empty-handed.
+    """
+    cup_place = F.array_position(F.lit(list(CUP_ORDER)), F.col("cup"))
+    same_volume = Window.partitionBy("offer_id", F.col("band") + 2 * cup_place).orderBy("band")
+    sizes = (
+        band_cup_rows(size_rows)
+        .where(cup_place > 0)
+        .groupBy("offer_id", "retailer", "size_group", "band", "cup")
+        .agg(F.max("is_available").alias("in_stock"))
+        .withColumn("covered", F.max("in_stock").over(same_volume.rangeBetween(-2, 2)))
+    )
+    return sizes.where(F.col("in_stock") == 0).groupBy("retailer", "size_group").agg(
+        F.count("*").alias("sold_out_sizes"),
+        F.sum("covered").alias("covered_sizes"),
+        F.avg("covered").alias("cover_rate"),
+    )
+
+
 def sold_out_size_sets(
     size_rows: DataFrame,
     max_sizes: int = 4,

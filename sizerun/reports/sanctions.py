@@ -30,7 +30,26 @@ def retailer_sanctions(size_rows: DataFrame) -> DataFrame:
     return sanction_counts(size_rows, "retailer").withColumn("sanction_rank", _sanction_rank())
 
 
-def threshold_sweep(size_rows: DataFrame, thresholds: Sequence[int] = range(5, 101, 5)) -> DataFrame:
+def sanction_rate_ranking(size_rows: DataFrame, z_score: float = 1.96) -> DataFrame:
+    """Retailers ranked by the part of their Extra Large bra listings that is under sanction.
+
+    A ranking by counts puts the largest retailer first, and one by plain rates the smallest. This
+    one uses `rate_floor`, the lower end of the rate's Wilson interval, which rewards neither.
+    """
+    listings = size_rows.where(is_extra_large_bra()).select("listing_id", "retailer", "status")
+    counts = listings.distinct().groupBy("retailer").agg(
+        F.count("*").alias("n_listings"), count_status(SANCTION).alias("sanctioned")
+    )
+    total, hits, z_squared = F.col("n_listings"), F.col("sanctioned"), z_score**2
+    margin = z_score * F.sqrt(hits * (1 - hits / total) + z_squared / 4)
+    floor = F.when(hits > 0, (hits + z_squared / 2 - margin) / (total + z_squared)).otherwise(0.0)
+    rated = counts.withColumns({"sanction_rate": hits / total, "rate_floor": floor})
+    return rated.withColumn("rate_rank", F.rank().over(Window.orderBy(F.desc("rate_floor"))))
+
+
+def threshold_sweep(
+    size_rows: DataFrame, thresholds: Sequence[int] = range(5, 101, 5)
+) -> DataFrame:
     """Each retailer's sanctions and rank if the sanction threshold were another percentage."""
     percent = F.round(F.col("availability_percentage") * 100.0).alias("percent")
     is_sanctioned = F.col("percent") < F.col("threshold_pct")
@@ -71,13 +90,14 @@ def brand_rollup(size_rows: DataFrame) -> DataFrame:
     )
     level = F.get(F.lit(["sub_brand", "brand", None, "total"]), F.grouping_id().cast("int"))
     sanctioned = F.sum(F.when(status == SANCTION, count).otherwise(0))
+    sanctioned_retailer = F.when(status == SANCTION, F.col("retailer"))
     totals = by_retailer.rollup("brand_name", "sub_brand_name").agg(
         level.alias("rollup_level"),
         F.sum(count).alias("n_listings"),
         F.sum(F.when(status == WARNING, count).otherwise(0)).alias("warned"),
         sanctioned.alias("sanctioned"),
         (sanctioned / F.sum(count)).alias("sanction_rate"),
-        F.count_distinct(F.when(status == SANCTION, F.col("retailer"))).alias("sanctioned_retailers"),
+        F.count_distinct(sanctioned_retailer).alias("sanctioned_retailers"),
     )
     return totals.select("rollup_level", *totals.drop("rollup_level").columns)
 

@@ -59,6 +59,7 @@ def measure_quantiles(
     """Estimated percentiles of price, review count and availability for each retailer."""
     measures = ["sales_amount", "review_count", "availability_percentage"]
     fractions = [percent / 100 for percent in percents]
+    one_row_each = F.inline(F.arrays_zip("quantile_pct", "estimate"))
     return (
         with_availability(with_measures(listings, rules), rules)
         .unpivot(["retailer"], measures, "measure", "value")
@@ -69,7 +70,7 @@ def measure_quantiles(
             F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("estimate"),
         )
         .withColumn("quantile_pct", F.lit(list(percents)))
-        .select("retailer", "measure", "n_values", F.inline(F.arrays_zip("quantile_pct", "estimate")))
+        .select("retailer", "measure", "n_values", one_row_each)
         .select("retailer", "measure", "quantile_pct", "n_values", "estimate")
     )
 

@@ -7,7 +7,7 @@ from sizerun.catalog.attributes import with_availability
 from sizerun.catalog.offers import SIZE_LISTS, has_both_lists, newest_first, sightings, timeline
 from sizerun.catalog.size_rows import SIZE_ROW_INPUTS, size_rows
 from sizerun.functions.availability import count_status, offered_list, status_level
-from sizerun.functions.dates import utc_day
+from sizerun.functions.dates import MICROS_PER_DAY, micros_between, utc_day
 from sizerun.functions.sizes import sizes_in_groups
 from sizerun.operators.ordering import Nearest
 from sizerun.operators.picking import first_per_key
@@ -71,6 +71,25 @@ def stockout_spells(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
     )
 
 
+def restock_curve(spells: DataFrame) -> DataFrame:
+    """For each number of whole days, the fraction of stock-outs that last longer.
+
+    Averaging only the spells that ended would leave out the longest. This is the Kaplan-Meier
+    estimate, in which a spell that is still open counts for as long as it was watched.
+    """
+    length = micros_between("started_at", F.coalesce("restocked_at", "last_seen_at"))
+    days = spells.groupBy(F.floor(length / MICROS_PER_DAY).alias("days_out")).agg(
+        F.count("restocked_at").alias("restocked"),
+        F.count_if(F.isnull("restocked_at")).alias("still_open"),
+    )
+    longest_first = Window.orderBy(F.desc("days_out"))
+    at_risk = F.sum(F.col("restocked") + F.col("still_open")).over(longest_first)
+    stays_out = 1 - F.col("restocked") / F.col("at_risk")
+    return days.withColumn("at_risk", at_risk).withColumn(
+        "sold_out_share", F.product(stays_out).over(Window.orderBy("days_out"))
+    )
+
+
 def size_range_cuts(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """The sightings at which an offer stopped listing Extra Large sizes, and its gain in status."""
     extra_large = sizes_in_groups(offered_list(rules), [EXTRA_LARGE], rules)

@@ -10,18 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.operators.picking import first_per_key
+from sizerun.sources.file_system import complete_folders
 
 # The column that holds the number of the delivery that brought a row.
 DELIVERY = "delivery"
 
 
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders matching a glob pattern that a Spark write has finished."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(marker.getPath().getParent().getName() for marker in found or ())
-
-
 class DeliveryLog:
     """A table whose rows are those of all its complete deliveries."""
 

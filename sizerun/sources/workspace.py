@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sizerun.sources.file_system import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,8 +47,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them, for a plan that reads them more than once."""
-    return write_table(rows, new_folder(rows.sparkSession, "stage"))
+    """Compute the rows now and keep them until Spark exits, for plans that read them again."""
+    spark = rows.sparkSession
+    return write_table(rows, temporary_folder(spark, shared_folder(spark)))
 
 
 @contextmanager

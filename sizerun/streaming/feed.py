@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sizerun.catalog import attributes
 from sizerun.catalog.size_rows import SIZE_ROW_TYPES, size_rows
-from sizerun.functions.text import record_digest
+from sizerun.functions.text import text_digest
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS
 from sizerun.sources.json_feed import parse_records
@@ -38,7 +38,7 @@ class FeedSizeRows(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         parsed, is_record = parse_records(source, RECORD_COLUMNS), F.isnull("corrupt_record")
-        records = parsed.where(is_record).withColumn("digest", record_digest(RECORD_COLUMNS))
+        records = parsed.where(is_record).withColumn("digest", text_digest(RECORD_COLUMNS))
         rows = (
             drop_repeats(records, ["digest"])
             .transform(attributes.with_brand, self.aliases)

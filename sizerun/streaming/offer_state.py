@@ -55,7 +55,9 @@ class StatusAlerts(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         seen = "update_id bigint, offer_id bigint, scraped_at timestamp"
-        self.statuses = KeyedLog(spark, f"{folder}/statuses", f"{seen}, status string", ["offer_id"])
+        self.statuses = KeyedLog(
+            spark, f"{folder}/statuses", f"{seen}, status string", ["offer_id"]
+        )
         self.alerts = DeliveryLog(
             spark, f"{folder}/alerts", f"{seen}, old_status string, new_status string"
         )
@@ -113,10 +115,11 @@ class RetailerScoreboard(BatchwiseJob):
         self.boards = DeliveryLog(spark, f"{folder}/scoreboard", f"retailer string, {counters}")
 
     def load(self, listings: DataFrame) -> None:
-        """Start from the newest listings. Needed before the first batch; later it does nothing."""
+        """Start from the newest listings. Needed before the first batch; ignored later."""
         scored = with_availability(listings, self.rules)
         self.versions.write(offers.listed_versions(scored, self._TRACKED), 0)
-        entries = self.versions.read_delivery(0).select(self._entry(F.struct("*"), 1).alias("entry"))
+        entry = self._entry(F.struct("*"), 1).alias("entry")
+        entries = self.versions.read_delivery(0).select(entry)
         self.boards.write(self._add_up(entries.select("entry.*")), 0)
 
     def process(self, updates: DataFrame, batch_id: int) -> None:
@@ -140,7 +143,8 @@ class RetailerScoreboard(BatchwiseJob):
             F.when(version["status"].eqNullSafe(status), weight).otherwise(0).alias(name)
             for name, status in self.COUNTERS.items()
         )
-        return F.struct(version["retailer"].alias("retailer"), weight.alias("live_offers"), *counters)
+        retailer = version["retailer"].alias("retailer")
+        return F.struct(retailer, weight.alias("live_offers"), *counters)
 
     def _add_up(self, entries: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("live_offers", *self.COUNTERS))
@@ -162,15 +166,16 @@ class PriceChanges(BatchwiseJob):
         self.prices = DeliveryLog(
             spark, f"{folder}/prices", "offer_id bigint, priced_at timestamp, old_price float"
         )
-        self.changes = DeliveryLog(
+        self.changes = KeyedLog(
             spark,
             f"{folder}/price_changes",
             "update_id bigint, offer_id bigint, retailer string, brand_name string, "
             "old_price float, new_price float, price_ratio double",
+            ["update_id"],
         )
 
     def load(self, listings: DataFrame) -> None:
-        """Store the prices to compare with. Needed before the first batch; later it does nothing."""
+        """Store the prices to compare with. Needed before the first batch; ignored later."""
         prices = with_measures(offers.latest(listings, ["mrp"])).withColumnsRenamed(
             {"scraped_at": "priced_at", "sales_amount": "old_price"}
         )
@@ -186,7 +191,7 @@ class PriceChanges(BatchwiseJob):
             .distinct()
         )
         flagged = (
-            not_yet_in(priced, self.changes.read(batch_id), "update_id")
+            not_yet_in(priced, self.changes.history(batch_id), "update_id")
             .join(self.prices.read_delivery(0), "offer_id")
             .where((F.col("scraped_at") > F.col("priced_at")) & (new != old))
             .withColumn("price_ratio", new / old)
@@ -247,4 +252,5 @@ class SanctionRecoveries(BatchwiseJob):
 
     def read(self) -> DataFrame:
         sanctions = self.sightings.read().where("sanctioned")
-        return sanctions.select("offer_id", F.col("scraped_at").alias("sanctioned_at"), "recovered_at")
+        sanctioned_at = F.col("scraped_at").alias("sanctioned_at")
+        return sanctions.select("offer_id", sanctioned_at, "recovered_at")

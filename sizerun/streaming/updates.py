@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sizerun.catalog.offers import is_removal
 from sizerun.catalog.size_rows import extra_large_bra_rows
 from sizerun.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
-from sizerun.functions.text import record_digest
+from sizerun.functions.text import row_digest
 from sizerun.reports.sanctions import sanction_counts
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS, RECORD_SCHEMA
@@ -32,14 +32,18 @@ def is_on_time() -> Column:
 def on_time_records(updates: DataFrame) -> DataFrame:
     """Each record that came in time, once, under whatever numbers it was sent.
 
-    The watermark trails an hour more than the longest delay, so it never drops such a record.
+    The watermark on `event_time` trails an hour more than the longest delay, so it never drops
+    such a record.
     """
+    # A watermark starts in 1970 and would drop anything from a machine whose clock was reset.
+    event_time = F.greatest("scraped_at", F.timestamp_seconds(F.lit(1)))
     records = (
         updates.where(is_on_time())
-        .select(*_CONTENT, record_digest(_CONTENT).alias("digest"))
-        .withWatermark("scraped_at", f"{MAX_DELAY_HOURS + 1} hours")
+        .select(*_CONTENT)
+        .withColumns({"digest": row_digest(updates, _CONTENT), "event_time": event_time})
+        .withWatermark("event_time", f"{MAX_DELAY_HOURS + 1} hours")
     )
-    return drop_repeats(records, ["digest", "scraped_at"]).drop("digest")
+    return drop_repeats(records, ["digest", "event_time"]).drop("digest")
 
 
 class UpdateDedup(StreamJob):
@@ -47,7 +51,7 @@ class UpdateDedup(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "records": self._append_to(on_time_records(source), "records"),
+            "records": self._append_to(on_time_records(source).drop("event_time"), "records"),
             "set_aside": self._append_to(source.where(~is_on_time()), "set_aside"),
         }
 
@@ -63,14 +67,17 @@ class DailySanctions(StreamJob):
         self, spark: SparkSession, folder: str, rules: CatalogRules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, folder, rules)
-        schema = "crawl_day date, retailer string, xl_rows bigint, warnings bigint, sanctions bigint"
+        schema = (
+            "crawl_day date, retailer string, xl_rows bigint, warnings bigint, sanctions bigint"
+        )
         self.counts = KeyedLog(spark, f"{folder}/daily_counts", schema, ["crawl_day", "retailer"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         rows = extra_large_bra_rows(on_time_records(source.where(~is_removal())), self.rules)
-        counts = sanction_counts(rows, F.window("scraped_at", "1 day"), "retailer")
-        changed = counts.withColumn("crawl_day", utc_day("window.start")).writeStream
-        return {"daily_counts": changed.outputMode("update").foreachBatch(self._store)}
+        day = utc_day("scraped_at").alias("crawl_day")
+        counts = sanction_counts(rows, F.window("event_time", "1 day"), day, "retailer")
+        changed = counts.writeStream.outputMode("update")
+        return {"daily_counts": changed.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.counts.read()

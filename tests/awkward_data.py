@@ -60,8 +60,8 @@ DRAFT_RULES = (
 BROKEN_LINES = (
     "", "  ", "[]", " [ ] ", "null", "12", '"text"', "[1]", "[null]", "[[{}]]", '[{"mrp":1},2]',
     '{"mrp":1} junk', '{"mrp":1}{"mrp":2}', '{"mrp":1},{"mrp":2}', '[{"mrp":1}],[]', '{"mrp":1}]',
-    '{"mrp":01}', '{"mrp":1.}', '{"mrp":-}', "{'mrp':1}", "{mrp:1}", "{1:2}", '{"product_name":"Bra',
-    '{"mrp":tru}', '{"x":"\\q"}', "crawler restarted",
+    '{"mrp":01}', '{"mrp":1.}', '{"mrp":-}', "{'mrp':1}", "{mrp:1}", "{1:2}",
+    '{"product_name":"Bra', '{"mrp":tru}', '{"x":"\\q"}', "crawler restarted",
 )
 
 
@@ -81,7 +81,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         folder,
         listings=listings,
         listing_updates=_with_repeats(rng, updates),
-        feed_lines=feed_lines([*(_line(rng, record) for record in listed[:150] * 2), *BROKEN_LINES]),
+        feed_lines=feed_lines([*(_line(rng, row) for row in listed[:150] * 2), *BROKEN_LINES]),
         brand_aliases=ALIASES,
         draft_rules=[(100 - at, *rule) for at, rule in enumerate(DRAFT_RULES)],
     )

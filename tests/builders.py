@@ -46,7 +46,7 @@ def listing(listing_id: int, **values) -> dict:
 
 
 def update(update_id: int, **values) -> dict:
-    """An update like `listing`, received as soon as it was crawled unless `values` say otherwise."""
+    """An update like `listing`, received at once, unless `values` say otherwise."""
     record = {"update_id": update_id, **_PLAIN_RECORD, **values}
     return {"received_at": record["scraped_at"] or START, **record}
 
@@ -66,7 +66,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     records = [
         row if isinstance(row, Mapping) else dict(itertools.zip_longest(names, row)) for row in rows
     ]
-    return pa.Table.from_pylist(records, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    types = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    return pa.Table.from_pylist(records, types)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:

@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal names, types and rows, in any row order. Only doubles may differ, in the last digits."""
+    """Equal names, types and rows, in any row order. Only doubles may differ, by rounding."""
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: field.type == pa.float64())

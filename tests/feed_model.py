@@ -63,5 +63,6 @@ def _compact(value: object) -> str:
     if isinstance(value, list):
         return f"[{','.join(map(_compact, value))}]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(own)}" for key, own in value.items()) + "}"
+        entries = (f"{_compact(key)}:{_compact(own)}" for key, own in value.items())
+        return "{" + ",".join(entries) + "}"
     return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)

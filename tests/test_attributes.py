@@ -68,7 +68,8 @@ def test_family_order_decides_the_colour(spark, whole_words, inside_words):
 def test_built_in_dictionary_standardises_brands(spark):
     spellings = ["AERIE", " Calvin-Klein ", "S", "b.tempt'd", "Lucky Brand", "\taerie", None]
     raw = frame(spark, "at int, brand_name string", enumerate(spellings))
-    assert values(attributes.with_brand(raw), "at", "brand_name", "sub_brand_name", "is_mapped") == [
+    columns = ("at", "brand_name", "sub_brand_name", "is_mapped")
+    assert values(attributes.with_brand(raw), *columns) == [
         (0, "American Eagle", "Aerie", True),
         (1, "Calvin Klein", "", True),
         (2, "Wacoal", "", True),

@@ -33,13 +33,18 @@ def test_list_describes_every_query(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
 
 
-def test_export_with_own_rules_then_findings(run, tmp_path):
+def test_export_with_own_rules_then_findings_and_audit(run, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"sanction_below": 45, "style_keywords": {"Strappy": ["straps"]}}))
     assert "fact_product_sales" in run("export", write_feed(tmp_path), tmp_path, "--rules", rules)
     printed = run("findings", tmp_path).replace(" ", "")
     assert "|ShopB|1|0|1|1|" in printed and "|Strappy|4|66.67|" in printed
 
+    assert "orphan_facts" in run("audit", tmp_path)
+    (tmp_path / "dim_retailer" / "stray.csv").write_text("retailer,retailer_id\nShop C,1\n")
+    with pytest.raises(SystemExit, match="don't agree"):
+        run("audit", tmp_path)
+
 
 def test_ingest_and_validate_count_what_they_quarantine(run, tmp_path, data_dir):
     assert run("ingest", write_feed(tmp_path), tmp_path / "a") == "5 accepted, 1 quarantined\n"
@@ -50,7 +55,8 @@ def test_ingest_and_validate_count_what_they_quarantine(run, tmp_path, data_dir)
 @pytest.mark.parametrize(("kind", "rows"), [("current-catalog", 3), ("daily-size-rows", 12)])
 def test_store_loads_and_applies(run, tmp_path, data_dir, kind, rows):
     run("store", kind, tmp_path / "table", "--listings", f"{data_dir}/listings.parquet")
-    printed = run("store", kind, tmp_path / "table", "--updates", f"{data_dir}/listing_updates.parquet")
+    updates = f"{data_dir}/listing_updates.parquet"
+    printed = run("store", kind, tmp_path / "table", "--updates", updates)
     assert printed.startswith(f"{rows} rows")
 
 

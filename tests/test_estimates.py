@@ -38,9 +38,11 @@ def scored(exact):
 
 def test_distinct_offers_are_close_at_every_scope(run, scored):
     seen = scored.dropna(subset=["offer_id", "scraped_at"])
-    seen = seen.assign(week=seen.scraped_at.dt.tz_localize(None).dt.to_period("W").dt.start_time.dt.date)
+    weeks = seen.scraped_at.dt.tz_localize(None).dt.to_period("W")
+    seen = seen.assign(week=weeks.dt.start_time.dt.date)
     estimates = run("approx_distinct_offers").fillna(NO_RETAILER)
-    assert len(estimates) == seen.groupby(["retailer", "week"]).ngroups + seen.retailer.nunique() + 1
+    retailer_weeks = seen.groupby(["retailer", "week"]).ngroups
+    assert len(estimates) == retailer_weeks + seen.retailer.nunique() + 1
     for row in estimates.itertuples():
         own = seen if row.scope == "all" else seen[seen.retailer == row.retailer]
         own = own[own.week == row.week_start] if row.scope == "week" else own
@@ -75,7 +77,8 @@ def test_no_frequent_sold_out_item_is_missed(run, exact):
 
 def test_the_audit_sample_is_complete_fair_and_repeatable(run, exact, scored, configure):
     strata = ["retailer", "status"]
-    population = scored[scored.source_id.isin(exact("listing_dedup").listing_id)].dropna(subset="status")
+    is_distinct = scored.source_id.isin(exact("listing_dedup").listing_id)
+    population = scored[is_distinct].dropna(subset="status")
     ids = population.set_index("source_id", drop=False).groupby(strata).source_id
     sample = run("sanction_audit_sample").fillna(NO_RETAILER)
     assert sample.groupby(strata).listing_id.nunique().equals(ids.size().clip(upper=20))
@@ -111,14 +114,16 @@ def test_held_out_labels_do_not_reach_the_category_model(spark):
 
     found = predictions("Hats")
     assert found == predictions("Bras")
-    assert [row[:2] for row in found] == [(1, "train"), (2, "train"), (5, "test"), (6, "unlabelled")]
+    splits = [(1, "train"), (2, "train"), (5, "test"), (6, "unlabelled")]
+    assert [row[:2] for row in found] == splits
     assert found[2][2] == "Sleep"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_prices_beat_the_median_on_held_out_offers(run, scale):
     offers = run("list_price_model", scale)
-    test, median = offers[offers.split == "test"], offers[offers.split == "train"].known_price.median()
+    test = offers[offers.split == "test"]
+    median = offers[offers.split == "train"].known_price.median()
     assert np.isfinite(np.log(offers.predicted_price)).all()
     error = np.log(test.predicted_price / test.known_price).abs().median()
     assert error <= 0.6 * np.log(median / test.known_price).abs().median()
@@ -148,7 +153,9 @@ def test_sanction_risk_ranks_and_is_calibrated_on_held_out_offers(run, scale):
 def test_the_risk_of_a_sighting_does_not_depend_on_its_future(spark):
     def first_risk(later_stock):
         stocks = ["34B", "34B", "34B, 36B", "34B, 36B, 38B", "34B"]
-        train = [listing(at, scraped_at=hours(at), available_size=own) for at, own in enumerate(stocks)]
+        train = [
+            listing(at, scraped_at=hours(at), available_size=own) for at, own in enumerate(stocks)
+        ]
         held_out = [
             listing(10, offer_id=5),
             listing(11, offer_id=5, scraped_at=hours(1), available_size=None),
@@ -199,7 +206,8 @@ def test_stock_effects_satisfy_their_normal_equations(run, exact):
     residual = rows.is_available - rows.is_available.mean() - fitted
     for factor, levels in columns.items():
         own = result.loc[factor]
-        np.testing.assert_allclose(residual.groupby(levels).sum(), 50 * (own.stock_index - 1), atol=1e-7)
+        penalties = 50 * (own.stock_index - 1)
+        np.testing.assert_allclose(residual.groupby(levels).sum(), penalties, atol=1e-7)
         np.testing.assert_allclose(rows.is_available.groupby(levels).mean(), own.raw_rate)
         assert levels.value_counts().to_dict() == own.n_rows.to_dict()
 
@@ -207,7 +215,7 @@ def test_stock_effects_satisfy_their_normal_equations(run, exact):
 def test_words_used_like_known_styles_are_discovered(spark):
     fabrics = ["cotton", "nylon", "modal", "modal", "Modal", "cupro"]
     rows = [
-        listing(at, offer_id=at, product_name="Bra", description=f"Wash cold. 8{at}% {fabric}, soft.")
+        listing(at, offer_id=at, product_name="Bra", description=f"Wash cold. {at}% {fabric}, soft")
         for at, fabric in enumerate(fabrics)
     ]
     rows += [listing(8, offer_id=8), listing(9, offer_id=9, description="")]
@@ -222,7 +230,8 @@ def test_the_fibres_that_the_rules_lack_are_found_in_the_supplied_tables(run):
 
 def test_sizes_that_sell_out_faster_are_undersupplied(spark):
     def crawl(build, day, stock, **more):
-        return build(day, scraped_at=hours(24 * day), total_sizes="34B, 42 D", available_size=stock, **more)
+        lists = {"total_sizes": "34B, 42 D", "available_size": stock}
+        return build(day, scraped_at=hours(24 * day), **lists, **more)
 
     listings = [crawl(listing, 0, "34B, 42d"), crawl(listing, 1, None), crawl(listing, 2, "34B")]
     updates = [
@@ -231,8 +240,12 @@ def test_sizes_that_sell_out_faster_are_undersupplied(spark):
         crawl(update, 7, None, is_removed=True),
         crawl(update, 30, "34B"),
     ]
-    gaps = size_demand_gap(frame(spark, "listings", listings), frame(spark, "listing_updates", updates))
-    columns = ("size_group", "sell_outs", "restocks", "in_stock_days", "sold_out_days", "unmet_demand")
+    gaps = size_demand_gap(
+        frame(spark, "listings", listings), frame(spark, "listing_updates", updates)
+    )
+    columns = (
+        "size_group", "sell_outs", "restocks", "in_stock_days", "sold_out_days", "unmet_demand",
+    )
     assert values(gaps, *columns) == [("Extra Large", 1, 1, 2, 4, 2), ("Medium", 1, 0, 5, 1, 0.2)]
     indexes = {row["size_group"]: row["undersupply_index"] for row in records(gaps)}
     assert indexes == pytest.approx({"Extra Large": 2.5, "Medium": 0.4})

@@ -114,6 +114,18 @@ def test_a_rerun_after_a_stop_midway_gives_the_same_tables(spark, tmp_path, rejo
     assert values(read_back(spark, tmp_path)) == values(rejoined)
 
 
+def test_the_audit_finds_repeated_unused_and_missing_keys(report):
+    tables = dict(report.tables)
+    tables["dim_size"] = tables["dim_size"].where("size_id > 2")
+    tables["dim_retailer"] = tables["dim_retailer"].union(tables["dim_retailer"])
+    tables[star.FACT] = tables[star.FACT].where("sales_id < 8")
+    assert values(star.audit_star(tables)) == [
+        ("dim_product", 8, 7, 0, 1, 0),
+        ("dim_retailer", 16, 7, 8, 1, 0),
+        ("dim_size", 6, 7, 0, 1, 2),
+    ]
+
+
 def test_entity_keys_shrink_the_dimensions_and_lose_nothing(spark, tmp_path, rejoined):
     export.export_catalog(spark, write_feed(tmp_path), str(tmp_path), entity_keys=True)
     tables = export.read_star(spark, str(tmp_path), entity_keys=True)

@@ -67,7 +67,8 @@ def test_running_values_are_the_same_however_groups_are_cut(
     assert (order.block is None, len(result)) == (max_rows > len(rows), len(rows))
     for row in result:
         own = (row["position"], row["tie"])
-        known = sorted(((at, tie), v) for key, at, tie, v in rows if key == row["key"] and v is not None)
+        group = sorted(((at, tie), v) for key, at, tie, v in rows if key == row["key"])
+        known = [(at, v) for at, v in group if v is not None]
         before, after = [v for at, v in known if at < own], [v for at, v in known if at > own]
         assert (row["total"], row["rest"]) == (sum(before), sum(after))
         assert row["top"] == max(before, default=None)
@@ -76,7 +77,8 @@ def test_running_values_are_the_same_however_groups_are_cut(
 
 def test_quantiles_and_rank_correlation_are_exact(spark, configure, rng):
     configure({ordering.MAX_GROUP_ROWS_SETTING: 20})
-    rows = [(rng.choice(["a", None]), rng.randint(-40, 40) / 4, rng.randint(0, 5)) for _ in range(500)]
+    keys = rng.choices(["a", None], k=500)
+    rows = [(key, rng.randint(-40, 40) / 4, rng.randint(0, 5)) for key in keys]
     rows += [("single", 1.0, 1), ("flat", 1.0, 2), ("flat", 3.0, 2)]
     table = frame(spark, "key string, x double, y double", [*rows, ("a", None, 1)])
     quantiles = values(exact_quantiles(table, ["key"], "x", {"a": 0, "b": 0.25, "c": 0.5, "d": 1}))
@@ -105,7 +107,9 @@ def test_no_similar_pair_is_missed_or_repeated(spark, rng, threshold):
         if group == other and len(a & b) >= threshold * len(a | b)
     ]
     table = frame(
-        spark, "id int, group string, words array<string>", [(*key, list(own)) for *key, own in sets]
+        spark,
+        "id int, group string, words array<string>",
+        [(*key, list(own)) for *key, own in sets],
     )
     assert values(similar_pairs(table, threshold)) == expected
 
@@ -113,8 +117,10 @@ def test_no_similar_pair_is_missed_or_repeated(spark, rng, threshold):
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_the_nearest_target_is_found(spark, rng, max_distance):
     texts, targets = random_words(rng, 400, range(1, 12)), random_words(rng, 40, range(1, 12))
-    best = {text: min((edit_distance(text, target), target) for target in targets) for text in texts}
-    found = nearest_targets(column(spark, "text", texts), column(spark, "target", targets), max_distance)
+    best = {text: min((edit_distance(text, own), own) for own in targets) for text in texts}
+    found = nearest_targets(
+        column(spark, "text", texts), column(spark, "target", targets), max_distance
+    )
     assert values(found, "text", "distance", "target") == [
         (text, *nearest) for text, nearest in best.items() if nearest[0] <= max_distance
     ]
@@ -150,9 +156,13 @@ def test_components_of_a_long_chain_a_hub_and_a_clique(spark, rng):
 
 
 def test_every_frequent_itemset_is_counted(spark, rng):
-    baskets = [rng.sample("abcdefghi", rng.randint(0, 7)) + [f"rare {at}"] for at in range(200)] + [[]]
+    baskets = [rng.sample("abcdefghi", rng.randint(0, 7)) + [f"rare {at}"] for at in range(200)]
+    baskets.append([])
     counts = Counter(
-        subset for items in baskets for size in (1, 2, 3) for subset in combinations(sorted(items), size)
+        subset
+        for items in baskets
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(items), size)
     )
     table = frame(spark, "items array<string>", [(items,) for items in baskets])
     assert values(frequent_itemsets(table, 3, Fraction(1, 10))) == sorted(
@@ -162,14 +172,19 @@ def test_every_frequent_itemset_is_counted(spark, rng):
 
 @pytest.mark.parametrize("max_direct_levels", [100, 0])
 def test_both_ridge_solvers_find_the_exact_effects(spark, rng, max_direct_levels):
-    pairs = [(left, right) for left in "abc" for right in "awxy" if rng.random() < 0.7] + [("", "z")]
+    pairs = [(left, right) for left in "abc" for right in "awxy" if rng.random() < 0.7]
+    pairs.append(("", "z"))
     cells = [(*pair, weight := rng.randint(1, 5000), rng.uniform(-1, 1) * weight) for pair in pairs]
     levels = sorted({level for pair in pairs for level in zip(("left", "right"), pair)})
-    design = np.array([[level in zip(("left", "right"), pair) for level in levels] for pair in pairs])
+    design = np.array([
+        [level in zip(("left", "right"), pair) for level in levels] for pair in pairs
+    ])
     weights, totals = np.array([cell[2:] for cell in cells]).T
-    exact = np.linalg.solve((design.T * weights) @ design + 50 * np.eye(len(levels)), design.T @ totals)
+    normal_matrix = (design.T * weights) @ design + 50 * np.eye(len(levels))
+    exact = np.linalg.solve(normal_matrix, design.T @ totals)
 
     table = frame(spark, "left string, right string, weight bigint, total double", cells)
     assert values(two_way_effects(table, 50, max_direct_levels)) == [
-        (*level, pytest.approx(effect, abs=1e-7)) for level, effect in zip(levels, exact, strict=True)
+        (*level, pytest.approx(effect, abs=1e-7))
+        for level, effect in zip(levels, exact, strict=True)
     ]

@@ -49,7 +49,8 @@ def outcome(request, spark, data_root, data_dir):
         return Outcome(result.toArrow(), result._jdf.queryExecution().sparkPlan().toString())
 
     selected = (getattr(item, "callspec", None) for item in request.session.items)
-    names = dict.fromkeys(spec.params["query"] for spec in selected if spec and "query" in spec.params)
+    wanted = (spec.params["query"] for spec in selected if spec and "query" in spec.params)
+    names = dict.fromkeys(wanted)
     pool = ThreadPoolExecutor(max_workers=5)
     started = {name: pool.submit(run, name) for name in names}
     yield lambda name: started[name].result() if name in started else run(name)

@@ -64,7 +64,8 @@ def test_searching_whole_lists_agrees_with_classifying_single_sizes(spark):
         sizes.only_groups(size, SIZE_GROUPS).alias("kept"),
     )
     for row in records(result):
-        assert [row[group] for group in groups] == [[row["size"]] * (g == row["group"]) for g in groups]
+        for group in groups:
+            assert row[group] == ([row["size"]] if group == row["group"] else [])
         assert row["kept"] == (row["size"] if row["group"] in SIZE_GROUPS else "")
 
 
@@ -95,7 +96,8 @@ def test_availability_is_rounded_before_it_is_judged(spark):
     ])
     columns = ("listing_id", "available_items", "availability_percentage", "status")
     assert values(with_availability(raw), *columns) == [
-        (at, count, pytest.approx(ratio), status) for at, (*_, count, ratio, status) in enumerate(cases)
+        (at, count, pytest.approx(ratio), status)
+        for at, (*_, count, ratio, status) in enumerate(cases)
     ]
 
 
@@ -116,13 +118,15 @@ def test_dress_sizes_are_dropped_for_bras_and_unknown_categories(spark):
 
 
 def test_keys_have_no_gaps_whatever_the_partitioning(spark):
-    rows = [listing(at * 7, total_sizes="XL, 34B, 7, 42D"[: at % 16], mrp=str(at)) for at in range(300)]
+    offered = "XL, 34B, 7, 42D"
+    rows = [listing(at * 7, total_sizes=offered[: at % 16], mrp=str(at)) for at in range(300)]
+    shuffled = frame(spark, "listings", rows[::-1]).repartition(5)
     results = [
         values(
             expand_numbered(number_in_load_order(raw), keep=["listing_id"]),
             "listing_id", "size_pos", "sales_id",
         )
-        for raw in (frame(spark, "listings", rows), frame(spark, "listings", rows[::-1]).repartition(5))
+        for raw in (frame(spark, "listings", rows), shuffled)
     ]
     assert results[0] == results[1]
     assert [sales_id for *_, sales_id in results[0]] == list(range(1, len(results[0]) + 1))
@@ -140,7 +144,8 @@ def test_corrected_availability_cleans_both_lists_alike(spark):
 
 
 def test_clean_lists_option_applies_the_correction_to_size_rows(spark):
-    raw = frame(spark, "listings", [listing(1, total_sizes="42d, 36 C, 36C, XL,", available_size="36 c")])
+    lists = {"total_sizes": "42d, 36 C, 36C, XL,", "available_size": "36 c"}
+    raw = frame(spark, "listings", [listing(1, **lists)])
     rows = size_rows(raw, replace(DEFAULT_RULES, clean_lists=True))
     assert values(rows, "size", "is_available", "total_offered_items", "status") == [
         ("36C", 1, 3, "Warning"), ("42D", 0, 3, "Warning"),
@@ -149,7 +154,8 @@ def test_clean_lists_option_applies_the_correction_to_size_rows(spark):
 
 def test_bands_and_thresholds_can_be_replaced(spark):
     rules = CatalogRules(size_bands={"Extra Large": (38, 52)}, sanction_below=70, warning_below=90)
-    raw = frame(spark, "listings", [listing(1, total_sizes="34B, 39B, 50J", available_size="34B, 39B")])
+    lists = {"total_sizes": "34B, 39B, 50J", "available_size": "34B, 39B"}
+    raw = frame(spark, "listings", [listing(1, **lists)])
     assert values(size_rows(raw, rules), "size", "warning_sanction") == [
         ("39B", "Sanction"), ("50J", "Sanction"),
     ]

@@ -40,7 +40,7 @@ def test_spellings_of_one_record_give_equal_open_rows(spark):
         '[{"id":"7", "gone":null, "box":{"b":2, "a":1}, "mrp":"1.50"}]',
         '{"id":8,"mrp":1.50,"box":{"a":1,"b":2},"id":7}',
     ]
-    different = ['{"mrp":1.5,"box":{"a":1,"b":2},"id":7}', '{"mrp":1.50,"box":{"a":1,"b":2},"ID":7}']
+    different = [same[0].replace("1.50", "1.5"), same[0].replace("id", "ID")]
     assert json_feed.parse_open_records(lines(spark, *same)).distinct().count() == 1
     assert json_feed.parse_open_records(lines(spark, *same, *different)).distinct().count() == 3
 
@@ -65,7 +65,7 @@ def test_feed_files_are_read_under_their_inferred_schema(spark, tmp_path):
 def test_csv_gives_back_any_text(spark, tmp_path):
     texts = [
         None, "", " ", " x ", "\\N", "null", '"', '""', '",', "a,b", "a\\", '\\"', "#x", "a\r\nb",
-        "\r", "\n", "\t", "\x00", "﻿x", "🌸", "long " * 10_000,
+        "\r", "\n", "\t", "\x00", "\N{BYTE ORDER MARK}x", "🌸", "long " * 10_000,
     ]
     schema = "first string, at int, last string"
     rows = [(text, at, text) for at, text in enumerate(texts)]
@@ -77,7 +77,7 @@ def test_a_failed_delivery_is_invisible_and_its_retry_counts_once(spark, tmp_pat
     log = DeliveryLog(spark, str(tmp_path), "id bigint")
     log.append(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        log.append(spark.range(1).select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id")))
+        log.append(spark.range(1).withColumn("id", F.raise_error("stopped").cast("bigint")))
     assert (log.next_number(), values(log.read())) == (1, [(0,), (1,)])
     log.write(spark.range(5, 6), 1)
     log.write(spark.range(5, 6), 1)

@@ -12,7 +12,8 @@ from tests.builders import feed_lines, frame, hours, listing, update, values
 
 def test_ingest_replaces_both_outputs(spark, tmp_path):
     # The lines that aren't JSON are made up for the test.
-    ingest_feed(frame(spark, "feed_lines", feed_lines(['{"mrp":1}', "oops", "oops"])), str(tmp_path))
+    earlier = feed_lines(['{"mrp":1}', "oops", "oops"])
+    ingest_feed(frame(spark, "feed_lines", earlier), str(tmp_path))
     ingest_feed(frame(spark, "feed_lines", feed_lines(['{"mrp":2}', "{"])), str(tmp_path))
     assert values(spark.read.parquet(f"{tmp_path}/records"), "mrp") == [("2",)]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
@@ -21,7 +22,8 @@ def test_ingest_replaces_both_outputs(spark, tmp_path):
 
 def test_every_listing_is_accepted_unchanged_or_quarantined(spark, tmp_path):
     sound = listing(1, brand_name=" Acme ", rating="4.50")
-    written = validate_listings(frame(spark, "listings", [sound, listing(2, mrp="")]), str(tmp_path))
+    raw = frame(spark, "listings", [sound, listing(2, mrp="")])
+    written = validate_listings(raw, str(tmp_path))
     assert values(written.accepted) == values(frame(spark, "listings", [sound]))
     assert values(written.quarantined, "listing_id", "reasons") == [(2, "bad_price")]
 
@@ -50,11 +52,12 @@ def test_appending_numbers_on_and_adds_nothing_twice(spark, tmp_path):
 
 def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, tmp_path):
     def files_of(day):
-        return {(path, path.stat().st_mtime_ns) for path in (tmp_path / f"crawl_day={day}").iterdir()}
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob(f"crawl_day={day}/*")}
 
     table = DailySizeRows(spark, str(tmp_path))
     crawls = [hours(0), hours(24), None]
-    table.load(frame(spark, "listings", [listing(at, scraped_at=on) for at, on in enumerate(crawls)]))
+    listings = [listing(at, scraped_at=crawled) for at, crawled in enumerate(crawls)]
+    table.load(frame(spark, "listings", listings))
     untouched, replaced = files_of("2025-03-03"), files_of("2025-03-04")
     late = frame(spark, "listing_updates", [
         update(1, scraped_at=hours(47.9)),
@@ -63,7 +66,7 @@ def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, tmp_path):
         update(4, scraped_at=hours(0)),
         update(5, scraped_at=hours(1), total_sizes="XL"),
     ])
-    assert set(table.apply(late)) == {None, date(2025, 3, 4), date(2025, 3, 5)}
+    assert set(table.apply(late)) == {None, "2025-03-04", "2025-03-05"}
     assert table.apply(late) == []
     assert files_of("2025-03-03") == untouched and files_of("2025-03-04").isdisjoint(replaced)
     assert values(table.read().groupBy("crawl_day").count()) == [

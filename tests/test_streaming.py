@@ -85,9 +85,17 @@ def test_updates_pass_once_and_late_ones_are_set_aside(spark, folder):
     assert values(spark.read.parquet(f"{folder}/set_aside"), "update_id") == [(5,), (6,), (7,)]
 
 
+def test_updates_dated_before_1970_pass_too(spark, folder):
+    long_ago = hours(-24 * 365 * 60)
+    passed = deliver(UpdateDedup(spark, folder), [update(1, scraped_at=long_ago)], [update(2)])
+    assert values(passed, "scraped_at") == [(long_ago,), (hours(0),)]
+
+
 def test_daily_counts_grow_with_each_batch(spark, folder):
     first = [update(1, **SOLD_OUT)]
-    second = [update(2, **SOLD_OUT), update(3, scraped_at=hours(23)), update(4, scraped_at=hours(24))]
+    second = [
+        update(2, **SOLD_OUT), update(3, scraped_at=hours(23)), update(4, scraped_at=hours(24)),
+    ]
     assert values(deliver(DailySanctions(spark, folder), first, second)) == [
         (hours(0).date(), "Shop A", 2, 0, 1), (hours(24).date(), "Shop A", 1, 0, 0),
     ]
