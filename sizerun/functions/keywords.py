@@ -19,9 +19,10 @@ def mentions(text: Column, keywords: Sequence[str], lowered: Column | None = Non
     For long texts pass `lowered`, a column holding the text in lower case. A plain search for
     the keywords' common stem then spares most rows the regular expression.
     """
-    # The left boundary is checked after a keyword has matched, not at every position.
-    patterns = (f"{word}(?<!{WORD_CHARACTER}{word})" for word in map(literal_pattern, keywords))
-    found = text.rlike(f"(?i)(?:{'|'.join(patterns)})(?!{WORD_CHARACTER})")
+    # Testing the first letter before the boundary rules out most positions at half the cost.
+    initials = literal_pattern("".join(sorted({keyword[0] for keyword in keywords})))
+    words = "|".join(map(literal_pattern, keywords))
+    found = text.rlike(f"(?i)(?=[{initials}])(?<!{WORD_CHARACTER})(?:{words})(?!{WORD_CHARACTER})")
     stem = commonprefix(list(keywords))
     if lowered is None or not stem or not stem.isascii():
         return found

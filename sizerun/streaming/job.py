@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sizerun.rules import DEFAULT_RULES, CatalogRules
+from sizerun.session import temporary_settings
 
 # The copies of one record are first thinned out in up to this many tasks.
 DEDUP_LANES = 64
 
+# On a cluster, state lives in RocksDB instead of on the heap, unless the session says otherwise.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its output, state and checkpoints in one shared folder."""
@@ -33,12 +42,15 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
         """Start or resume the job. `trigger` is passed on to `DataStreamWriter.trigger`."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(source).items()
-        ]
+        writers = self.writers(source)
+        # A query keeps a copy of the settings that it was started under.
+        with temporary_settings(source.sparkSession, _stream_settings(source.sparkSession)):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                .trigger(**(trigger or {"processingTime": "0 seconds"}))
+                .start()
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -66,3 +78,16 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("_lane")
         .dropDuplicates(list(keys))
     )
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # No output here waits for the watermark, so a batch without data would only rewrite state.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and one machine gains nothing from more than its cores.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        settings["spark.sql.shuffle.partitions"] = str(min(partitions, context.defaultParallelism))
+    else:
+        settings |= {key: spark.conf.get(key, own) for key, own in LARGE_STATE_SETTINGS.items()}
+    return settings

@@ -9,6 +9,7 @@ from sizerun.sources.replay import land_updates
 from sizerun.sources.tables import stream_updates
 from sizerun.streaming import offer_state
 from sizerun.streaming.feed import FeedSizeRows
+from sizerun.streaming.job import LARGE_STATE_SETTINGS
 from sizerun.streaming.updates import DailySanctions, UpdateDedup
 from tests.builders import frame, hours, listing, update, values
 
@@ -26,22 +27,14 @@ def folder(tmp_path):
 
 
 def run_with_a_stop(job, source):
-    """Catch up, wind back to just before the first new batch was committed, and catch up again."""
-    folder = Path(job.folder)
-    earlier = set(folder.glob("checkpoints/*/commits/*"))
+    """Catch up, forget that the new batch was committed, and catch up again."""
+    commits = "checkpoints/*/commits/*"
+    earlier = set(Path(job.folder).glob(commits))
     job.catch_up(source)
-    for checkpoint in (folder / "checkpoints").iterdir():
-        first, *later = sorted(set(checkpoint.glob("commits/[0-9]*")) - earlier)
-        sink, unwritten = folder / checkpoint.name, [first, *later]
-        for batch in (commit.name for commit in later):
-            unwritten += [
-                checkpoint / "offsets" / batch,
-                sink / "_spark_metadata" / batch,
-                sink / f"delivery-{batch:0>10}" / "_SUCCESS",
-            ]
-        for entry in unwritten:
-            entry.unlink(missing_ok=True)
-            entry.with_name(f".{entry.name}.crc").unlink(missing_ok=True)
+    new_commits = set(Path(job.folder).glob(commits)) - earlier
+    assert new_commits
+    for commit in new_commits:
+        commit.unlink()
     job.catch_up(source)
 
 
@@ -78,7 +71,8 @@ def test_updates_pass_once_and_late_ones_are_set_aside(spark, folder):
         update(6, scraped_at=hours(900), received_at=hours(100)),
         update(7, scraped_at=None, received_at=hours(100)),
     ]
-    passed = deliver(UpdateDedup(spark, folder), first, second)
+    # The watermark starts to drop rows only in the second batch after the one that moved it.
+    passed = deliver(UpdateDedup(spark, folder), first, first[1:], second)
     assert values(passed, "scraped_at", "is_removed") == [
         (hours(52), None), (hours(52), False), (hours(100), None),
     ]
@@ -86,12 +80,15 @@ def test_updates_pass_once_and_late_ones_are_set_aside(spark, folder):
 
 
 def test_updates_dated_before_1970_pass_too(spark, folder):
-    long_ago = hours(-24 * 365 * 60)
-    passed = deliver(UpdateDedup(spark, folder), [update(1, scraped_at=long_ago)], [update(2)])
-    assert values(passed, "scraped_at") == [(long_ago,), (hours(0),)]
+    crawls = [hours(-600_000), hours(-500_000), hours(0)]
+    batches = [[update(at, scraped_at=crawled)] for at, crawled in enumerate(crawls)]
+    passed = deliver(UpdateDedup(spark, folder), *batches)
+    assert values(passed, "scraped_at") == [(crawled,) for crawled in crawls]
 
 
-def test_daily_counts_grow_with_each_batch(spark, folder):
+@pytest.mark.parametrize("state_settings", [{}, LARGE_STATE_SETTINGS], ids=["heap", "rocksdb"])
+def test_daily_counts_grow_with_each_batch(spark, folder, configure, state_settings):
+    configure(state_settings)
     first = [update(1, **SOLD_OUT)]
     second = [
         update(2, **SOLD_OUT), update(3, scraped_at=hours(23)), update(4, scraped_at=hours(24)),
