@@ -106,6 +106,7 @@ def size_rows(
         .transform(_describe_sizes, rules)
     )
     if len(groups) == 1:
+        # As a constant, the group costs nothing, and a later filter on it disappears.
         rows = rows.withColumn("size_group", F.lit(groups[0]))
     return _with_warning_sanction(rows).drop("offered_list", "eligible_list")
 
@@ -186,17 +187,18 @@ def number_in_load_order(
     return number_listings(distinct_listings(listings), ordering, aliases, rules)
 
 
-def _describe_sizes(rows: DataFrame, rules: CatalogRules) -> DataFrame:
+def with_size_parts(rows: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """Add what follows from a cleaned `size` alone: its number, its letters and its group."""
     size = F.col("size")
-    return (
-        rows.withColumn("size_number", sizes.size_number(size))
-        .withColumns({
-            "size_letter": sizes.size_letter(size),
-            "size_group": sizes.size_group(size, F.col("size_number"), rules),
-            "is_available": F.when(F.array_contains("_stock", size), 1).otherwise(0),
-        })
-        .drop("_stock")
-    )
+    return rows.withColumn("size_number", sizes.size_number(size)).withColumns({
+        "size_letter": sizes.size_letter(size),
+        "size_group": sizes.size_group(size, F.col("size_number"), rules),
+    })
+
+
+def _describe_sizes(rows: DataFrame, rules: CatalogRules) -> DataFrame:
+    is_available = F.when(F.array_contains("_stock", F.col("size")), 1).otherwise(0)
+    return with_size_parts(rows, rules).withColumn("is_available", is_available).drop("_stock")
 
 
 def _with_warning_sanction(rows: DataFrame) -> DataFrame:

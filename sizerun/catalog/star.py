@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered
+from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, with_size_parts
 from sizerun.operators.joins import lookup
 from sizerun.operators.ordering import number_rows
 from sizerun.rules import DEFAULT_RULES, CatalogRules
@@ -17,6 +17,8 @@ FACT = "fact_product_sales"
 DIMENSION_KEYS = {"dim_product": "product_id", "dim_retailer": "retailer_id", "dim_size": "size_id"}
 TABLE_KEYS = {**DIMENSION_KEYS, FACT: "sales_id"}
 
+PREVIEW_ROWS = 20
+
 # What tells one product, retailer or size from another.
 DIMENSION_ATTRIBUTES = {
     "dim_product": (
@@ -68,9 +70,11 @@ def entity_star(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Sta
     listings = numbered.where(F.col("n_kept") > 0)
     star, keyed = {}, listings
     for table in ("dim_product", "dim_retailer"):
-        star[table] = _dimension(listings, table, "first_sales_id")
+        entities = listings.groupBy(*DIMENSION_ATTRIBUTES[table])
+        star[table] = _dimension(entities.agg(F.min("first_sales_id").alias("first")), table)
         keyed = lookup(keyed, star[table], DIMENSION_ATTRIBUTES[table])
-    star["dim_size"] = _dimension(expand_numbered(listings, rules), "dim_size", "sales_id")
+    sizes = expand_numbered(listings, rules).groupBy("size").agg(F.min("sales_id").alias("first"))
+    star["dim_size"] = _dimension(with_size_parts(sizes, rules), "dim_size")
     rows = expand_numbered(keyed, rules, keep=["product_id", "retailer_id"])
     star[FACT] = _published(rows.join(star["dim_size"].select("size", "size_id"), "size"), FACT)
     return star
@@ -113,9 +117,14 @@ def audit_star(star: Star) -> DataFrame:
     )
 
 
-def preview(table: DataFrame, key: str, row_count: int = 20) -> DataFrame:
-    """The first rows of a table whose key runs from 1 without gaps."""
-    return table.where(F.col(key) <= row_count).orderBy(key).limit(row_count)
+def first_size_rows(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """The size rows that a preview needs. Later listings are not expanded."""
+    return expand_numbered(numbered.where(F.col("first_sales_id") <= PREVIEW_ROWS), rules)
+
+
+def preview(table: DataFrame, key: str) -> DataFrame:
+    """The rows of a table that have the lowest keys."""
+    return table.orderBy(key).limit(PREVIEW_ROWS)
 
 
 def _published(keyed_rows: DataFrame, table: str) -> DataFrame:
@@ -123,7 +132,7 @@ def _published(keyed_rows: DataFrame, table: str) -> DataFrame:
     return keyed_rows.select(*(name.lower() for name in names)).toDF(*names)
 
 
-def _dimension(rows: DataFrame, table: str, position: str) -> DataFrame:
-    entities = rows.groupBy(*DIMENSION_ATTRIBUTES[table]).agg(F.min(position).alias("_first"))
-    numbered = number_rows(materialize(entities), "_first", DIMENSION_KEYS[table])
-    return materialize(numbered.drop("_first"))
+def _dimension(entities: DataFrame, table: str) -> DataFrame:
+    """Replace each entity's `first` size row by its key."""
+    numbered = number_rows(materialize(entities), "first", DIMENSION_KEYS[table])
+    return materialize(numbered.drop("first"))

@@ -41,7 +41,10 @@ _STREAMS = {
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw JSON listings into a star schema of four CSV folders."""
     aliases = _aliases(spark, args)
-    export_catalog(spark, args.input, args.output, aliases, args.rules, args.entity_keys).show()
+    report = export_catalog(
+        spark, args.input, args.output, aliases, args.rules, args.entity_keys, args.compression
+    )
+    report.show()
 
 
 def findings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "JSON file of rules that replace the defaults",
         },
         "--entity-keys": {"action": "store_true", "help": "one dimension row per entity"},
+        "--compression": {"default": "none", "help": "codec of the CSV files, such as gzip"},
         "--listings": {"help": "Parquet table of listings to start from"},
         "--updates": {"help": "Parquet delivery of updates"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -173,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in names:
             command.add_argument(name, **arguments[name])
 
-    add(export, "input", "output", "--aliases", "--rules", "--entity-keys")
+    add(export, "input", "output", "--aliases", "--rules", "--entity-keys", "--compression")
     add(findings, "star", "--entity-keys", "--rows")
     add(audit, "star", "--entity-keys")
     add(ingest, "input", "output")

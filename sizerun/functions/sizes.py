@@ -32,7 +32,7 @@ def token_count(size_list: Column | str) -> Column:
 
 def rejoined(size_list: Column | str) -> Column:
     """The raw tokens joined by bare commas; '' for a null list."""
-    return F.concat_ws(",", raw_tokens(size_list))
+    return F.coalesce(F.regexp_replace(size_list, _SEPARATOR, ","), F.lit(""))
 
 
 def cleaned_list(size_list: Column | str) -> Column:

@@ -31,12 +31,14 @@ class ExportReport:
         row_counts: The numbers of rows before and after removing repeats.
         size_rows: The numbered size rows.
         tables: The four tables, as they were handed to the writer.
+        previews: The first rows of each table.
     """
 
     raw_columns: DataFrame
     row_counts: DataFrame
     size_rows: DataFrame
     tables: star.Star
+    previews: star.Star
 
     def show(self) -> None:
         """Print the profile of the input, and the schema and first rows of each table."""
@@ -44,10 +46,10 @@ class ExportReport:
         self.raw_columns.orderBy("field_name").show(_SHOWN_RAW_COLUMNS, truncate=False)
         print("Rows before and after removing repeats")
         self.row_counts.show()
-        for table, rows in self.tables.items():
+        for table, rows in self.previews.items():
             print(table)
             rows.printSchema()
-            star.preview(rows, star.TABLE_KEYS[table]).show(truncate=False)
+            rows.show(truncate=False)
 
 
 def export_catalog(
@@ -57,6 +59,7 @@ def export_catalog(
     aliases: DataFrame | None = None,
     rules: CatalogRules = DEFAULT_RULES,
     entity_keys: bool = False,
+    compression: str = "none",
 ) -> ExportReport:
     """Clean the JSON listings at `input_path` and replace the four CSV folders under `output`.
 
@@ -70,6 +73,7 @@ def export_catalog(
         aliases: The brand dictionary; by default the built-in one.
         rules: How to classify and score listings.
         entity_keys: Give the dimensions one row per entity instead of one per size row.
+        compression: The codec of the CSV files, such as "gzip".
     """
     lines = spread(json_feed.read_lines(spark.read, input_path))
     parsed = json_feed.parse_open_records(lines)
@@ -81,21 +85,32 @@ def export_catalog(
         number_listings(records.drop("other_fields", "corrupt_record"), ordering, aliases, rules)
     )
     size_rows = expand_numbered(numbered, rules)
-    tables = star.entity_star(numbered, rules) if entity_keys else star.row_star(size_rows)
-    write_star(tables, output)
-    return ExportReport(json_feed.null_counts(lines), repeat_audit(records), size_rows, tables)
+    if entity_keys:
+        tables = heads = star.entity_star(numbered, rules)
+    else:
+        tables = star.row_star(size_rows)
+        heads = star.row_star(star.first_size_rows(numbered, rules))
+    write_star(tables, output, compression)
+    return ExportReport(
+        raw_columns=json_feed.null_counts(lines),
+        row_counts=repeat_audit(records),
+        size_rows=size_rows,
+        tables=tables,
+        previews={table: star.preview(heads[table], key) for table, key in star.TABLE_KEYS.items()},
+    )
 
 
-def write_star(tables: star.Star, output: str) -> None:
+def write_star(tables: star.Star, output: str, compression: str = "none") -> None:
     """Replace one CSV folder per table under `output`. The writes share the cluster."""
     spark = tables[star.FACT].sparkSession
+
+    def write(table: str) -> None:
+        write_csv(tables[table], f"{output}/{table}", compression)
+
     with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_csv), rows, f"{output}/{table}")
-            for table, rows in tables.items()
-        ]
-    for write in writes:
-        write.result()
+        writes = [pool.submit(inheritable_thread_target(spark)(write), table) for table in tables]
+    for finished in writes:
+        finished.result()
 
 
 def read_star(spark: SparkSession, folder: str, entity_keys: bool = False) -> star.Star:

@@ -70,7 +70,8 @@ def _pairs_by_intersection(
     # The set with more own words names each number of own words that its partner may have.
     larger = splits.withColumn("count", F.explode(F.sequence(F.lit(0), F.least(own_count, room))))
     smaller = splits.withColumn("count", own_count).where(own_count <= room)
-    pairs = larger.join(
+    # Size estimates ignore what an explode adds, so a broadcast is ruled out here.
+    pairs = larger.hint("merge").join(
         smaller.withColumnsRenamed({"id": "other_id", "own": "other_own"}),
         ["group", "shared", "count"],
     ).where(
@@ -101,7 +102,8 @@ def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction)
         {"id": "other_id", "size": "other_size"}
     )
     candidates = (
-        larger.join(smaller, ["group", "word"])
+        larger.hint("merge")
+        .join(smaller, ["group", "word"])
         .where((other_size < size) | ((other_size == size) & (F.col("id") < F.col("other_id"))))
         .where(other_size * threshold.denominator >= size * threshold.numerator)
         .select("id", "other_id")

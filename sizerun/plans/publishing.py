@@ -75,7 +75,7 @@ def fact_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of all four tables, side by side."""
-    rows = star.with_row_keys(expand_numbered(inputs.numbered(spark, data_dir)))
+    rows = star.with_row_keys(star.first_size_rows(inputs.numbered(spark, data_dir)))
     return star.preview(star.wide_table(rows), "sales_id")
 
 

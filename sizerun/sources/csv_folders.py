@@ -14,13 +14,14 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the CSV folder at `path`. Every file starts with a header."""
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
+        compression=compression,
     ).csv(path)
 
 

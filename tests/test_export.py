@@ -127,7 +127,9 @@ def test_the_audit_finds_repeated_unused_and_missing_keys(report):
 
 
 def test_entity_keys_shrink_the_dimensions_and_lose_nothing(spark, tmp_path, rejoined):
-    export.export_catalog(spark, write_feed(tmp_path), str(tmp_path), entity_keys=True)
+    feed = write_feed(tmp_path)
+    export.export_catalog(spark, feed, str(tmp_path), entity_keys=True, compression="gzip")
+    assert list(tmp_path.glob("dim_size/*.csv.gz"))
     tables = export.read_star(spark, str(tmp_path), entity_keys=True)
     for table, size in {"dim_product": 3, "dim_retailer": 2, "dim_size": 8}.items():
         assert values(tables[table], star.TABLE_KEYS[table]) == [(key + 1,) for key in range(size)]
