@@ -98,6 +98,9 @@ def size_rows(
         groups: The size groups wanted. Other sizes never become rows.
         repeats: Whether a size that a listing names twice gives two rows.
     """
+    if set(groups) < set(SIZE_GROUPS):
+        # Spark moves this below a removal of repeats, so the other listings aren't shuffled.
+        listings = listings.where(sizes.has_size_in(offered_list(rules), groups, rules))
     wanted = sizes.sizes_in_groups(F.col("eligible_list"), groups, rules)
     rows = (
         attributes.with_availability(with_eligible_sizes(listings, rules), rules)
@@ -112,14 +115,8 @@ def size_rows(
 
 
 def extra_large_bra_rows(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
-    """The size rows that sanctions are about: the Extra Large sizes of bras.
-
-    Few listings have any. Spark moves the filter for them below a removal of repeats, so the
-    others are never shuffled.
-    """
-    bras = attributes.in_category(listings, BRAS, rules)
-    has_extra_large = sizes.has_size_in(offered_list(rules), [EXTRA_LARGE], rules)
-    return size_rows(bras.where(has_extra_large), rules, [EXTRA_LARGE])
+    """The size rows that sanctions are about: the Extra Large sizes of bras."""
+    return size_rows(attributes.in_category(listings, BRAS, rules), rules, [EXTRA_LARGE])
 
 
 def is_extra_large_bra() -> Column:

@@ -19,6 +19,8 @@ from sizerun.operators.joins import lookup
 _MAX_SMALL_WORDS = 32
 _MAX_SUBSETS = 128
 
+_BUCKET = ["group", "shared", "count"]
+
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of sets in one group whose Jaccard similarity is at least `threshold`.
@@ -30,21 +32,37 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Returns:
         `left_id` (the lower), `right_id`, `group`, `shared_words` and `all_words`.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    omissions = _omissions_by_size(threshold)
-    largest_small = len(omissions) - 1
-    sets = sets.select(
-        "id", "group", F.sort_array("words").alias("words"), F.size("words").alias("size")
+    members, own_count = _intersection_buckets(sets, threshold), F.size("own")
+    hubs = members.where(_is_hub()).withColumnsRenamed({"id": "other_id", "own": "other_own"})
+    # Size estimates ignore what an explode adds, so a broadcast is ruled out here.
+    met = members.hint("merge").join(hubs, _BUCKET)
+    once_each = met.where(
+        ((own_count > F.col("count")) | (F.col("id") < F.col("other_id")))
+        & ~F.arrays_overlap("own", "other_own")
+    )
+    pairs = _as_pairs(once_each, F.size("shared"), F.size("shared") + own_count + F.col("count"))
+    return _with_pairs_of_large_sets(pairs, sets, threshold)
+
+
+def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links, `left_id` and `right_id`, that connect the same sets as `similar_pairs` would.
+
+    Small sets are linked to the first of their bucket instead of to each other, so a thousand that
+    are all alike give a thousand links and not half a million.
+    """
+    members = _intersection_buckets(sets, threshold)
+    is_connected = F.bool_or(_is_hub()) & (F.count("*") > 1)
+    firsts = members.groupBy(*_BUCKET).agg(F.when(is_connected, F.min("id")).alias("left_id"))
+    links = lookup(members.hint("merge"), firsts.where(F.isnotnull("left_id")), _BUCKET)
+    return _with_pairs_of_large_sets(
+        links.select("left_id", F.col("id").alias("right_id")), sets, threshold
     )
-    small = _pairs_by_intersection(sets.where(F.col("size") <= largest_small), omissions, threshold)
-    if sets.where(F.col("size") > largest_small).isEmpty():
-        return small
-    return small.unionByName(_pairs_by_prefix(sets, largest_small + 1, threshold))
 
 
 def _omissions_by_size(threshold: Fraction) -> list[list[tuple[int, ...]]]:
     """For each size of small set, every choice of positions that a similar set may lack."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     by_size = []
     for size in range(_MAX_SMALL_WORDS + 1):
         counts = range(size - math.ceil(threshold * size) + 1)
@@ -54,31 +72,37 @@ def _omissions_by_size(threshold: Fraction) -> list[list[tuple[int, ...]]]:
     return by_size
 
 
-def _pairs_by_intersection(
-    sets: DataFrame, omissions: list[list[tuple[int, ...]]], threshold: Fraction
-) -> DataFrame:
-    """Join each way of splitting a set into shared and own words with the splits that fit it."""
-    choices = F.from_json(F.lit(json.dumps(omissions)), "array<array<array<int>>>")
+def _intersection_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each way of splitting a small set into words `shared` with a partner and its `own`.
+
+    A split comes once for each `count` of own words that a partner of at most its size may have.
+    """
+    choices = F.from_json(
+        F.lit(json.dumps(_omissions_by_size(threshold))), "array<array<array<int>>>"
+    )
     splits = (
-        sets.withColumn("positions", F.explode(F.get(choices, "size")))
+        sets.withColumn("words", F.sort_array("words"))
+        .withColumn("positions", F.explode(F.get(choices, F.size("words"))))
         .withColumn("own", F.transform("positions", lambda at: F.get("words", at)))
         .select("id", "group", "own", F.array_except("words", "own").alias("shared"))
     )
     own_count = F.size("own")
     most_words = F.floor(F.size("shared") * threshold.denominator / threshold.numerator)
     room = (most_words - F.size("shared") - own_count).cast("int")
-    # The set with more own words names each number of own words that its partner may have.
-    larger = splits.withColumn("count", F.explode(F.sequence(F.lit(0), F.least(own_count, room))))
-    smaller = splits.withColumn("count", own_count).where(own_count <= room)
-    # Size estimates ignore what an explode adds, so a broadcast is ruled out here.
-    pairs = larger.hint("merge").join(
-        smaller.withColumnsRenamed({"id": "other_id", "own": "other_own"}),
-        ["group", "shared", "count"],
-    ).where(
-        ((own_count > F.col("count")) | (F.col("id") < F.col("other_id")))
-        & ~F.arrays_overlap("own", "other_own")
-    )
-    return _as_pairs(pairs, F.size("shared"), F.size("shared") + own_count + F.col("count"))
+    return splits.withColumn("count", F.explode(F.sequence(F.lit(0), F.least(own_count, room))))
+
+
+def _is_hub() -> Column:
+    """Whether a split is that partner, and so is similar to every other member of its bucket."""
+    return F.size("own") == F.col("count")
+
+
+def _with_pairs_of_large_sets(found: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    smallest_large = len(_omissions_by_size(threshold))
+    sets = sets.select("id", "group", "words", F.size("words").alias("size"))
+    if sets.where(F.col("size") >= smallest_large).isEmpty():
+        return found
+    return found.union(_pairs_by_prefix(sets, smallest_large, threshold).select(found.columns))
 
 
 def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction) -> DataFrame:

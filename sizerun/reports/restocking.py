@@ -15,6 +15,7 @@ from sizerun.operators.joins import lookup
 from sizerun.operators.picking import top_per_key
 from sizerun.reports.inventory import band_cup_rows
 from sizerun.rules import EXTRA_LARGE
+from sizerun.sources.workspace import materialize
 
 # Cups from the smallest to the largest.
 CUP_ORDER = ("AA", "A", "B", "C", "D", "DD", "DDD", "G", "H", "I", "J", "K")
@@ -107,7 +108,7 @@ def extra_large_alternatives(size_rows: DataFrame) -> DataFrame:
     the second best where the best is its own.
     """
     item = [*PRODUCT_KEY, "size"]
-    offered = (
+    offered = materialize(
         size_rows.where((F.col("size_group") == EXTRA_LARGE) & F.isnotnull("retailer"))
         .withColumns({
             "size": F.upper("size"),

@@ -64,8 +64,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         text = _as_written(F.col("record")[name])
         return text.cast("string" if kind in ("array", "struct") else kind).alias(name)
 
-    records = _keyed_records(lines, _with_numbers_quoted(), "string")
-    return records.select(*(column(*field) for field in sorted(fields)))
+    return _text_records(lines).select(*(column(*field) for field in sorted(fields)))
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
@@ -74,8 +73,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> D
     A malformed line gives one row that has the line in `corrupt_record` and no fields. Blank
     lines and empty arrays give nothing. Columns other than `raw_line` are carried along.
     """
-    record_type = ", ".join(f"`{name}` string" for name in fields)
-    return _records(lines, _with_numbers_quoted(), f"struct<{record_type}>").select(
+    return _text_records(lines).select(
         *lines.drop("raw_line").columns,
         "item_pos",
         *map(_field, fields),
@@ -93,7 +91,7 @@ def parse_open_records(lines: DataFrame) -> DataFrame:
     others = F.transform_values(others, lambda _, text: _with_keys_sorted(text))
     in_order = F.map_from_entries(F.sort_array(F.map_entries(others)))
     return (
-        _keyed_records(lines, _with_numbers_quoted(), "string")
+        _text_records(lines)
         .withColumn("other_fields", F.replace(F.to_json(in_order), F.lit(_NUMBER_MARK)))
         .select(*map(_field, LISTING_FIELDS), "other_fields", "corrupt_record")
     )
@@ -123,7 +121,7 @@ def _key_counts(lines: DataFrame) -> DataFrame:
     own_type = type_names[F.left(F.schema_of_variant("entry.value"), F.lit(3))]
     types = F.sort_array(F.collect_set("type"))
     return (
-        _keyed_records(lines, F.col("raw_line"), "variant")
+        _records(lines, F.col("raw_line"), "variant")
         .select("file_name", entry)
         .groupBy(F.col("entry.key").alias("field_name"), "file_name", own_type.alias("type"))
         .count()
@@ -140,8 +138,15 @@ def _key_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, json_text: Column, record_type: str) -> DataFrame:
-    """Replace `raw_line` by `item_pos`, `record` and `corrupt_record`."""
+def _text_records(lines: DataFrame) -> DataFrame:
+    quoted = F.regexp_replace("raw_line", _UP_TO_NEXT_NUMBER, _WITH_NUMBER_QUOTED)
+    return _records(lines, quoted, "string")
+
+
+def _records(lines: DataFrame, json_text: Column, value_type: str) -> DataFrame:
+    """Replace `raw_line` by `item_pos`, `record` (a map) and `corrupt_record`."""
+    # Parsing into a struct would pass over a damaged value and call the rest a record.
+    record_type = f"map<string, {value_type}>"
     line = F.col("raw_line")
     is_array = line.rlike(r"\A\s*\[")
     # The parser ignores whatever follows the first value. Making the line the first of two
@@ -161,26 +166,19 @@ def _records(lines: DataFrame, json_text: Column, record_type: str) -> DataFrame
         .withColumn("parsed", F.from_json(enclosed, f"array<array<{record_type}>>", _STRICT_JSON))
         .select(*lines.columns, F.posexplode(items).alias("item_pos", "record"))
         .withColumn("corrupt_record", F.when(F.isnull("record"), line))
+        .withColumn("record", _last_of_each_key(F.col("record")))
         .drop("raw_line")
     )
 
 
-def _keyed_records(lines: DataFrame, json_text: Column, value_type: str) -> DataFrame:
-    """Records as maps of any keys. Of a key that comes twice, the last value counts."""
-    record = F.col("record")
+def _last_of_each_key(record: Column) -> Column:
     keys = F.map_keys(record)
     last_entries = F.filter(
         F.map_entries(record),
         lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return _records(lines, json_text, f"map<string, {value_type}>").withColumn(
-        "record", F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
-    )
-
-
-def _with_numbers_quoted() -> Column:
-    return F.regexp_replace("raw_line", _UP_TO_NEXT_NUMBER, _WITH_NUMBER_QUOTED)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
 def _as_written(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """The meaning of the JSON feed, written the slow and obvious way with Python's own parser."""
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -65,4 +66,8 @@ def _compact(value: object) -> str:
     if isinstance(value, dict):
         entries = (f"{_compact(key)}:{_compact(own)}" for key, own in value.items())
         return "{" + ",".join(entries) + "}"
-    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, Number):
+        return value
+    # Spark writes the hexadecimal digits of an escape in upper case, Python in lower.
+    text = json.dumps(value, ensure_ascii=False)
+    return re.sub(r"(?<=\\u00[01])[a-f]", lambda digit: digit[0].upper(), text)

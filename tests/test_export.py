@@ -102,10 +102,10 @@ def test_any_csv_reader_finds_the_published_columns(folder, report):
 def test_a_rerun_after_a_stop_midway_gives_the_same_tables(spark, tmp_path, rejoined, monkeypatch):
     write_csv = export.write_csv
 
-    def stop_at_sizes(rows, path):
+    def stop_at_sizes(rows, path, compression):
         if path.endswith("dim_size"):
             raise InterruptedError
-        write_csv(rows, path)
+        write_csv(rows, path, compression)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(export, "write_csv", stop_at_sizes)

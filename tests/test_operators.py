@@ -17,7 +17,7 @@ from sizerun.operators.itemsets import frequent_itemsets
 from sizerun.operators.ordering import Greatest, Nearest, Ordering, Total
 from sizerun.operators.quantiles import exact_quantiles, rank_correlation
 from sizerun.operators.ridge import two_way_effects
-from sizerun.operators.set_similarity import similar_pairs
+from sizerun.operators.set_similarity import similar_pairs, spanning_links
 from tests.builders import frame, records, values
 
 
@@ -35,6 +35,14 @@ def edit_distance(first, second):
     return row[-1]
 
 
+def components(links):
+    parts = {}
+    for left, right, *_ in links:
+        joined = parts.get(left, frozenset([left])) | parts.get(right, frozenset([right]))
+        parts |= dict.fromkeys(joined, joined)
+    return set(parts.values())
+
+
 def random_words(rng, count, lengths):
     return sorted({"".join(rng.choices("ab:🌸", k=rng.choice(lengths))) for _ in range(count)})
 
@@ -112,6 +120,14 @@ def test_no_similar_pair_is_missed_or_repeated(spark, rng, threshold):
         [(*key, list(own)) for *key, own in sets],
     )
     assert values(similar_pairs(table, threshold)) == expected
+    assert components(values(spanning_links(table, threshold))) == components(expected)
+
+
+def test_a_crowd_of_similar_sets_is_linked_without_pairing_them(spark):
+    words = F.array_append(F.lit(list("abcdefghi")), F.col("id").cast("string"))
+    crowd = spark.range(5_000).withColumns({"group": F.lit("a"), "words": words})
+    links = values(spanning_links(crowd, Fraction(4, 5)))
+    assert links == [(0, member) for member in range(5_000)]
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])

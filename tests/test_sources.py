@@ -1,5 +1,6 @@
 """The JSON feed, CSV folders, delivery logs and the shared folder."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from sizerun.sources.csv_folders import read_csv, write_csv
 from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
 from sizerun.sources.replay import deliveries
 from tests.builders import feed_lines, frame, in_order, values
+from tests.feed_model import parse_line
 
 
 def lines(spark, *texts):
@@ -28,6 +30,32 @@ def test_values_keep_the_spelling_they_were_written_in(spark):
     ]
 
 
+def test_randomly_damaged_lines_are_judged_as_pythons_parser_judges_them(spark):
+    # Made-up lines, each damaged on purpose in up to three places.
+    rng, texts = random.Random(0), []
+    sound = [
+        '{"mrp":-10.50e+1,"color":"a\\"1\\\\","x":[1,{"y":null}],"rating":true}',
+        '[ {"mrp":0}, {"color":[2.0,"\\u0041"],"x":"\\n"} ]',
+    ]
+    for _ in range(20_000):
+        letters = list(rng.choice(sound))
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(letters) + 1)
+            noise = rng.choices('[]{},:"\\01.e-+ \t', k=rng.randint(0, 2))
+            letters[at : at + rng.randint(0, 2)] = noise
+        texts.append("".join(letters))
+    fields = ("mrp", "color", "rating")
+    expected = [
+        (line_id, at, *map(item.get, fields), text if items is None else None)
+        for line_id, (text, items) in enumerate(zip(texts, map(parse_line, texts), strict=True))
+        for at, item in enumerate([{}] if items is None else items)
+    ]
+    feed = lines(spark, *texts)
+    assert values(json_feed.parse_records(feed, fields).drop("file_name")) == expected
+    counts = dict(values(json_feed.infer_schema(feed), "field_name", "n_present"))
+    assert counts[json_feed.CORRUPT_FIELD] == sum(row[-1] is not None for row in expected)
+
+
 def test_a_very_long_line_is_read_whole(spark):
     line = '{"description":"' + '\\"1' * 200_000 + '","mrp":1.10}'
     parsed = json_feed.parse_records(lines(spark, line))
