@@ -10,7 +10,7 @@ from sizerun.sources.workspace import cached, materialize
 
 COORDINATES = (*(f"{prefix}_share" for prefix in SIZE_GROUP_PREFIXES.values()), "in_stock_rate")
 
-_POINTS_PER_TASK = 500_000
+_POINTS_PER_TASK = 50_000
 _MAX_STARTS = 20
 
 

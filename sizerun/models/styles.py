@@ -1,11 +1,11 @@
 """Discovery of the materials and styles that the keyword rules miss.
 
 Selling texts put materials and styles in the same few places: "82% ___,", ". ___ fit". Such a
-*slot*, a word's two neighbours, is learnt from the keywords that the rules already know. Other
-words that mostly stand in those slots are then the same kind of word.
+*slot*, the tokens on either side of a term, is learnt from the keywords that the rules already
+know. Other terms of one or two words that mostly stand in those slots are of the same kind.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import in_category, with_styles
@@ -18,6 +18,7 @@ from sizerun.sources.workspace import materialize
 
 # A word, hyphens included, or a single mark. Digits are skipped, so "82%" and "7%" look alike.
 _TOKEN = r"\p{L}++(?:-\p{L}++)*+|[^\p{L}\p{Nd}\p{Z}\s]"
+_TERM = r"^\p{L}\S{2,}(?: \p{L}\S{2,})?$"
 
 
 def discover_styles(
@@ -38,12 +39,12 @@ def discover_styles(
         listings: Raw listings. Slots are learnt from the descriptions of all categories.
         rules: The rules whose style keywords are the known examples.
         min_slot_labels: How many different known styles a slot must have held.
-        min_slot_purity: The least fraction of a slot's words that are known keywords.
+        min_slot_purity: The least fraction of a slot's terms that are known keywords.
         min_confidence: The least fraction of a term's uses that are in such slots.
         min_descriptions: The least number of such uses, counting equal descriptions once.
     """
     offers = materialize(latest(listings, ["product_name", "description", "category"]))
-    uses = materialize(_word_uses(offers, rules))
+    uses = materialize(_term_uses(offers, rules))
     count, is_known = F.col("count"), F.isnotnull("label")
     slots = (
         uses.groupBy("slot")
@@ -70,44 +71,52 @@ def discover_styles(
     )
 
 
-def _word_uses(offers: DataFrame, rules: CatalogRules) -> DataFrame:
-    """In how many distinct descriptions each word fills each slot, and its label if it has one."""
+def _with_fills(rows: DataFrame) -> DataFrame:
+    """Add `fills`: each `term` of the description with the `slot` that it stands in."""
+    tokens = F.col("tokens")
+
+    def of_length(words: int) -> Column:
+        return F.transform(
+            F.slice(tokens, 1, F.greatest(F.size(tokens) - words - 1, F.lit(0))),
+            lambda before, at: F.struct(
+                F.array_join(F.slice(tokens, at + 2, words), " ").alias("term"),
+                F.concat_ws(" ", before, tokens[at + words + 1]).alias("slot"),
+            ),
+        )
+
+    # A text starts and ends like a sentence.
+    padded = F.concat(F.lit(". "), F.lower("description"), F.lit(" ."))
+    fills = F.filter(F.concat(of_length(1), of_length(2)), lambda fill: fill["term"].rlike(_TERM))
+    return rows.withColumn("tokens", find_all(padded, _TOKEN)).withColumn("fills", fills)
+
+
+def _term_uses(offers: DataFrame, rules: CatalogRules) -> DataFrame:
+    """In how many distinct descriptions each term fills each slot, and its label if it has one."""
     keywords = literal_table(
         offers.sparkSession,
         ((word.lower(), label) for label, words in rules.style_keywords.items() for word in words),
         "term string, label string",
     )
-    tokens = F.col("tokens")
-    # A text starts and ends like a sentence.
-    padded = F.concat(F.lit(". "), F.lower("description"), F.lit(" ."))
-    filled = F.transform(
-        F.slice(tokens, 2, F.size(tokens) - 2),
-        lambda term, at: F.struct(
-            term.alias("term"), F.concat_ws(" ", tokens[at], tokens[at + 2]).alias("slot")
-        ),
-    )
     return (
-        offers.select("description").distinct()
-        .select(find_all(padded, _TOKEN).alias("tokens"))
-        .select(F.inline(F.array_distinct(filled)))
+        _with_fills(offers.select("description").distinct())
+        .select(F.inline(F.array_distinct("fills")))
         .groupBy("term", "slot")
         .count()
-        .where(F.length("term") >= 3)
         .join(keywords, "term", "left")
     )
 
 
 def _bra_counts(offers: DataFrame, rules: CatalogRules) -> DataFrame:
-    bras = in_category(offers, BRAS, rules)
-    n_bras = bras.count()
-    words = F.array_distinct(find_all(F.lower("description"), _TOKEN))
+    texts = materialize(
+        with_styles(in_category(offers, BRAS, rules), rules)
+        .groupBy("description")
+        .agg(F.count("*").alias("bras"), F.count_if(F.size("styles") == 0).alias("unlabelled"))
+    )
+    all_bras = texts.agg(F.sum("bras")).scalar()
     return (
-        with_styles(bras, rules)
-        .select(F.explode(words).alias("term"), "styles")
+        _with_fills(texts)
+        .withColumn("term", F.explode(F.array_distinct("fills.term")))
         .groupBy("term")
-        .agg(
-            F.count("*").alias("n_bras"),
-            F.try_divide(F.count("*"), F.lit(n_bras)).alias("share"),
-            F.count_if(F.size("styles") == 0).alias("unlabelled_bras"),
-        )
+        .agg(F.sum("bras").alias("n_bras"), F.sum("unlabelled").alias("unlabelled_bras"))
+        .withColumn("share", F.col("n_bras") / all_bras)
     )
