@@ -64,7 +64,7 @@ def export_catalog(
     """Clean the JSON listings at `input_path` and replace the four CSV folders under `output`.
 
     Keys follow a digest of each record's content. They don't depend on file order, partitioning
-    or retries, so the tables agree even if a run stopped after replacing only some of them.
+    or retries, so every run on the same input gives the same four tables.
 
     Args:
         spark: The session.

@@ -93,7 +93,7 @@ def _intersection_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _is_hub() -> Column:
-    """Whether a split is that partner, and so is similar to every other member of its bucket."""
+    """Whether a split has just `count` own words, and so is similar to all in its bucket."""
     return F.size("own") == F.col("count")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sizerun.operators.joins import lookup
 from sizerun.operators.picking import first_per_key
 from sizerun.sources.file_system import complete_folders
 
@@ -37,7 +38,7 @@ class DeliveryLog:
         """Store a delivery unless it is already complete. An unfinished attempt is replaced."""
         if not self.has(number):
             numbered = rows.select(*self.columns, F.lit(number).cast("bigint").alias(DELIVERY))
-            numbered.write.mode("overwrite").parquet(self._folder("delivery", number))
+            self._store(numbered, "delivery", number)
 
     def append(self, rows: DataFrame) -> None:
         """Store the rows as the next delivery."""
@@ -52,6 +53,11 @@ class DeliveryLog:
         """The rows of one complete delivery."""
         return self._reader.parquet(self._folder("delivery", number)).drop(DELIVERY)
 
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        # Some clusters turn the marker of a finished write off.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._folder(kind, number))
+
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:010d}"
 
@@ -84,8 +90,7 @@ class KeyedLog(DeliveryLog):
         """Store a delivery that has at most one row per key."""
         super().write(rows, number)
         if number - max(self._numbers("snapshot"), default=0) >= self.snapshot_every:
-            snapshot = self._newest(self.history(before=number + 1))
-            snapshot.write.mode("overwrite").parquet(self._folder("snapshot", number))
+            self._store(self._newest(self.history(before=number + 1)), "snapshot", number)
 
     def read(
         self,
@@ -101,7 +106,7 @@ class KeyedLog(DeliveryLog):
         wanted = self.columns if columns is None else [*self.keys, *columns]
         rows = self.history(before).select(*wanted, DELIVERY)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         return self._newest(rows).select(*wanted)
 
     def history(self, before: int | None = None) -> DataFrame:

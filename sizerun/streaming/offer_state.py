@@ -123,6 +123,7 @@ class RetailerScoreboard(BatchwiseJob):
         self.boards.write(self._add_up(entries.select("entry.*")), 0)
 
     def process(self, updates: DataFrame, batch_id: int) -> None:
+        _require_start(self.boards)
         number = batch_id + 1
         incoming = offers.updated_versions(with_availability(updates, self.rules), self._TRACKED)
         stored = self.versions.read(number, matching=updates.select("offer_id").distinct())
@@ -182,6 +183,7 @@ class PriceChanges(BatchwiseJob):
         self.prices.write(prices.where(F.col("old_price") > 0), 0)
 
     def process(self, updates: DataFrame, batch_id: int) -> None:
+        _require_start(self.prices)
         old, new = F.col("old_price"), F.col("new_price")
         priced = (
             with_measures(updates.where(~offers.is_removal()))
@@ -254,3 +256,8 @@ class SanctionRecoveries(BatchwiseJob):
         sanctions = self.sightings.read().where("sanctioned")
         sanctioned_at = F.col("scraped_at").alias("sanctioned_at")
         return sanctions.select("offer_id", sanctioned_at, "recovered_at")
+
+
+def _require_start(table: DeliveryLog) -> None:
+    if not table.next_number():
+        raise RuntimeError(f"{table.path} is empty; load the listings before the first batch")

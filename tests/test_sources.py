@@ -113,7 +113,8 @@ def test_a_failed_delivery_is_invisible_and_its_retry_counts_once(spark, tmp_pat
     assert values(log.read(before=1)) == [(0,), (1,)]
 
 
-def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
+def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     schema = "key string, value int"
     log = KeyedLog(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
     states = [{}]

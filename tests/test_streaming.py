@@ -162,3 +162,23 @@ def test_a_recovery_counts_whichever_arrives_first(spark, folder):
     assert values(deliver(offer_state.SanctionRecoveries(spark, folder), first, second)) == [
         (1, hours(0), hours(72)), (2, hours(0), None), (3, hours(10), hours(30)),
     ]
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path, folder):
+    landing, job = str(tmp_path / "landing"), offer_state.StatusAlerts(spark, folder)
+    land_updates(frame(spark, "listing_updates", [update(1)]), landing)
+    (query,) = job.start(stream_updates(spark, landing))
+    try:
+        query.processAllAvailable()
+        later = update(2, scraped_at=hours(1), **SOLD_OUT)
+        land_updates(frame(spark, "listing_updates", [later]), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.read(), "new_status") == [("OK",), ("Sanction",)]
+
+
+@pytest.mark.parametrize("job", [offer_state.RetailerScoreboard, offer_state.PriceChanges])
+def test_a_job_that_needs_listings_says_so(spark, folder, job):
+    with pytest.raises(RuntimeError, match="load the listings"):
+        job(spark, folder).process(frame(spark, "listing_updates", [update(1)]), 0)
