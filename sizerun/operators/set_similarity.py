@@ -119,17 +119,20 @@ def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction)
     def prefixes(least_overlap: Fraction) -> DataFrame:
         length = size - F.ceil(size * least_overlap.numerator / least_overlap.denominator) + 1
         prefix = F.slice("words", 1, length.cast("int"))
-        return rarest_first.select("id", "group", "size", F.explode(prefix).alias("word"))
+        word = F.posexplode(prefix).alias("at", "word")
+        return rarest_first.select("id", "group", "size", word)
 
     larger = prefixes(threshold).where(size >= min_larger_size)
     smaller = prefixes(2 * threshold / (1 + threshold)).withColumnsRenamed(
-        {"id": "other_id", "size": "other_size"}
+        {"id": "other_id", "size": "other_size", "at": "other_at"}
     )
+    # Two sets can share at most the words from their first common one onward.
+    most_shared = F.least(size - F.col("at"), other_size - F.col("other_at"))
     candidates = (
         larger.hint("merge")
         .join(smaller, ["group", "word"])
         .where((other_size < size) | ((other_size == size) & (F.col("id") < F.col("other_id"))))
-        .where(other_size * threshold.denominator >= size * threshold.numerator)
+        .where(_reaches(threshold, most_shared, size + other_size - most_shared))
         .select("id", "other_id")
         .distinct()
     )
@@ -139,9 +142,11 @@ def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction)
         F.size(F.array_intersect("words", "other_words")),
         F.size(F.array_union("words", "other_words")),
     )
-    return pairs.where(
-        F.col("shared_words") * threshold.denominator >= F.col("all_words") * threshold.numerator
-    )
+    return pairs.where(_reaches(threshold, F.col("shared_words"), F.col("all_words")))
+
+
+def _reaches(threshold: Fraction, shared_words: Column, all_words: Column) -> Column:
+    return shared_words * threshold.denominator >= all_words * threshold.numerator
 
 
 def _as_pairs(joined: DataFrame, shared_words: Column, all_words: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of the raw JSON feed."""
+    """The archive of the raw JSON feed, dealt out for parsing if its files are few."""
     return spread(read_table(spark, data_dir, "feed_lines"))
 
 

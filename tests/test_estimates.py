@@ -119,6 +119,13 @@ def test_held_out_labels_do_not_reach_the_category_model(spark):
     assert found[2][2] == "Sleep"
 
 
+@pytest.mark.parametrize(("label", "confidence"), [("Bras", 1), (None, None)])
+def test_one_category_or_none_to_learn_from(spark, label, confidence):
+    rows = [listing(1, category=label), listing(5, product_name="Robe", category="Sleep")]
+    result = predict_categories(frame(spark, "listings", rows))
+    assert values(result, "predicted_category", "confidence") == [(label, confidence)] * 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_prices_beat_the_median_on_held_out_offers(run, scale):
     offers = run("list_price_model", scale)
@@ -198,6 +205,13 @@ def test_with_few_distinct_points_each_is_a_segment(spark):
     ]
 
 
+def test_six_points_of_very_unequal_spacing_fill_all_five_segments(spark):
+    lists = ["30A", "42D", *("34B," * count + "38B" for count in (20, 199, 200, 201))]
+    rows = [listing(at, retailer=f"Shop {at}", total_sizes=own) for at, own in enumerate(lists)]
+    result = assortment_segments(size_rows(frame(spark, "listings", rows)))
+    assert set(values(result, "segment")) == {(segment,) for segment in range(5)}
+
+
 def test_stock_effects_satisfy_their_normal_equations(run, exact):
     rows = exact("extra_large_bra_rows").dropna(subset=["retailer", "brand_name"])
     result = run("retailer_brand_stock_effects").set_index(["factor", "factor_value"]).sort_index()
