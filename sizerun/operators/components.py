@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.operators.joins import lookup
-from sizerun.sources.workspace import materialize
+from sizerun.sources.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        shortened = materialize(_large_star(edges))
+        release(edges)
+        edges = materialize(_small_star(shortened))
+        release(shortened)
     return edges
 
 

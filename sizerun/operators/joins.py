@@ -1,4 +1,4 @@
-"""Joins between a large table and one that may or may not be small. Neither forces a broadcast."""
+"""Joins between a large table and one that may or may not be small."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(attributes, "_key", how).drop("_key")
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Count a table of narrow rows and mark it for broadcast if it is short. Else it shuffles."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def not_yet_in(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The delivered rows whose key the stored table lacks.
 

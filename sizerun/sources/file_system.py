@@ -1,6 +1,7 @@
 """The few file operations that Spark has no Python call for, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,13 +14,26 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent`. It alone is removed when Spark exits."""
-    path = f"{parent}/stage-{uuid.uuid4().hex}"
-    file_system, own_folder = _locate(spark, path)
-    file_system.mkdirs(own_folder)
-    file_system.deleteOnExit(own_folder)
-    return path
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, target = _locate(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(content)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It alone is removed, at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/stage-{uuid.uuid4().hex}"
+        self._file_system, self._folder = _locate(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

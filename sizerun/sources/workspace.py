@@ -9,13 +9,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sizerun.sources.file_system import temporary_folder
+from sizerun.session import is_single_machine, temporary_settings
+from sizerun.sources.file_system import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_stage_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -27,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     own_folder = tempfile.mkdtemp(prefix="sizerun-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -40,16 +47,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder inside the shared folder that lasts until Spark exits."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return a reader of what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them until Spark exits, for plans that read them again."""
-    spark = rows.sparkSession
-    return write_table(rows, temporary_folder(spark, shared_folder(spark)))
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows now, for plans that read them again. `options` go to the Parquet writer.
+
+    The table lasts until it is given to `release` or Spark exits.
+    """
+    folder = temporary_folder(rows.sparkSession)
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        table = write_table(rows, folder.path, **options)
+    _stage_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _stage_folders.pop(table, None):
+            folder.remove()
 
 
 @contextmanager

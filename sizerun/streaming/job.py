@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sizerun.rules import DEFAULT_RULES, CatalogRules
-from sizerun.session import temporary_settings
+from sizerun.session import is_single_machine, temporary_settings
 
 # The copies of one record are first thinned out in up to this many tasks.
 DEDUP_LANES = 64
@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Start or resume the job. `trigger` is passed on to `DataStreamWriter.trigger`."""
         writers = self.writers(source)
         # A query keeps a copy of the settings that it was started under.
-        with temporary_settings(source.sparkSession, _stream_settings(source.sparkSession)):
+        with temporary_settings(source.sparkSession, stream_settings(source.sparkSession)):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**(trigger or {"processingTime": "0 seconds"}))
@@ -80,11 +80,12 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stateful query under."""
     # No output here waits for the watermark, so a batch without data would only rewrite state.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_single_machine(spark):
         # State partitions are never merged, and one machine gains nothing from more than its cores.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         settings["spark.sql.shuffle.partitions"] = str(min(partitions, context.defaultParallelism))
