@@ -5,9 +5,8 @@ Rows are encoded where they are read, without a shuffle. Only the vocabulary is
 
 import base64
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 from typing import Self
 
@@ -25,9 +24,9 @@ from sizerun.llm.tokens.utf8 import Utf8Decoder
 # The pieces that are encoded separately: contractions, letters, digits, other marks and blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 700_000
 _LONGEST_REMEMBERED_PIECE = 32
-_IDS_PER_FEED = 256
+_IDS_PER_FEED = 2_048
 
 
 class ByteBpe:
@@ -48,11 +47,14 @@ class ByteBpe:
         pieces = self.pattern.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
-    def decode_stream(self, ids: Iterable[int], ids_per_feed: int = _IDS_PER_FEED) -> Iterator[str]:
-        """Text as the ids arrive, never splitting a character. An unknown id is a `KeyError`."""
-        decoder, tokens = Utf8Decoder(), map(self._tokens.__getitem__, ids)
-        while arrived := list(islice(tokens, ids_per_feed)):
-            yield decoder.feed(b"".join(arrived))
+    def decode_stream(self, arrivals: Iterable[Sequence[int] | pa.Array]) -> Iterator[str]:
+        """The text that each run of ids completes as it arrives, never half a character."""
+        decoder = Utf8Decoder()
+        for ids in filter(len, arrivals):
+            tokens = self._tokens.take(ids)
+            if tokens.null_count:
+                raise IndexError("An id is null or not in the vocabulary")
+            yield decoder.feed(tokens.buffers()[-1][: tokens.total_values_length].to_pybytes())
         yield decoder.finish()
 
     def __reduce__(self) -> tuple:
@@ -64,8 +66,9 @@ class ByteBpe:
         return _PieceEncodings(self.ranks)
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _tokens(self) -> pa.BinaryArray:
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
 
 class _PieceEncodings(dict[str, bytes]):
@@ -130,4 +133,7 @@ def _encode(bpe: ByteBpe, texts: pa.Array) -> Columns:
 
 
 def _decode(bpe: ByteBpe, id_lists: pa.Array) -> Columns:
-    return [["".join(bpe.decode_stream(ids.values.to_numpy().tolist())) for ids in id_lists]]
+    def arrivals(ids: pa.Array) -> Iterator[pa.Array]:
+        return (ids.slice(start, _IDS_PER_FEED) for start in range(0, len(ids), _IDS_PER_FEED))
+
+    return [["".join(bpe.decode_stream(arrivals(ids.values))) for ids in id_lists]]

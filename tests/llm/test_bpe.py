@@ -39,7 +39,7 @@ def library(bpe) -> tiktoken.Encoding:
 def test_ids_equal_tiktoken_and_decode_one_by_one(bpe, library, text):
     ids = bpe.encode(text).tolist()
     assert ids == library.encode_ordinary(text)
-    assert "".join(bpe.decode_stream(ids, ids_per_feed=1)) == text
+    assert "".join(bpe.decode_stream([one] for one in ids)) == text
 
 
 @pytest.mark.parametrize(
