@@ -63,6 +63,7 @@ def map_values(
     value: Column,
     function: Callable[[pa.Array], Columns],
     schema: str,
+    step_size: int = STEP_SIZE,
 ) -> DataFrame:
     """Give each row its `carried` columns and those that `function` derives from its `value`.
 
@@ -71,7 +72,7 @@ def map_values(
     narrow = rows.select(*carried, value.alias("_value"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for step in steps(batches, "_value"):
+        for step in steps(batches, "_value", step_size):
             yield [*step.columns[:-1], *function(step["_value"])]
 
     fields = [*narrow.schema.fields[:-1], *StructType.fromDDL(schema).fields]

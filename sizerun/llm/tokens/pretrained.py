@@ -1,11 +1,14 @@
 """Token ids from a tokenizer file of the `tokenizers` library."""
 
+import re
+import string
+import struct
 from functools import cached_property
-from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,9 +17,13 @@ from sizerun.llm.text import or_empty
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 1 << 25
-_WORDS_PER_CALL = 1_000
+_STEP_BYTES = 1 << 23
+_REMEMBERED_WORDS = 1_200_000
+_LONGEST_REMEMBERED_WORD = 40
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PROBE = f"The cat,  the DOG\nand {_LETTERS} too{string.punctuation} it's 42."
 
 
 def tokenize(
@@ -29,60 +36,80 @@ def tokenize(
         tokenizer_file: The tokenizer as JSON. It is read here and broadcast.
         end_id: Follows each document's ids. No other special tokens are added.
         by_word: Encode each distinct word once and reuse its ids, which is several times faster.
-            Right only for a tokenizer that splits at white space and drops it.
+            It needs a tokenizer that drops white space and splits letters from punctuation.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    probe = pa.array([_PROBE])
+    if by_word and encoder.by_word(probe) != encoder.whole(probe):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    end = _packed([end_id])
 
     def encode(texts: pa.Array) -> Columns:
-        method = shared.value.by_word if by_word else shared.value.whole
-        return [[ids + end for ids in method(texts.to_pylist())]]
+        ids = shared.value.by_word(texts) if by_word else shared.value.whole(texts)
+        return [pc.binary_join_element_wise(ids, _packed([end_id]), b"")]
 
-    return map_values(docs, ["doc_id"], or_empty().cast("binary"), encode, "ids binary")
+    return map_values(docs, ["doc_id"], or_empty(), encode, "ids binary", _STEP_BYTES)
 
 
 class _Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._words: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [_packed(encode(_decoded(text), add_special_tokens=False).ids) for text in texts]
-
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._words) > _REMEMBERED_WORDS or self._remembered_bytes > _REMEMBERED_BYTES:
-            self._words, self._remembered_bytes = {}, 0
-        documents = [text.split() for text in texts]
-        unknown = list(set(filterfalse(self._words.__contains__, chain.from_iterable(documents))))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._words.__getitem__, words)) for words in documents]
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = b" ".join(words)
-        encoding = self._tokenizer.encode(
-            _decoded(spelled).split(" "), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = _packed(encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        parts = (ids[start:end] for start, end in pairwise(bounds.tolist()))
-        self._words.update(zip(words, parts, strict=True))
-        self._remembered_bytes += len(spelled) + len(ids)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_encoded(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        documents = pc.ascii_split_whitespace(texts)
+        words = documents.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.binary())
+        in_order = pa.ListArray.from_arrays(documents.offsets, ids.take(words.indices))
+        return pc.binary_join(in_order, b"")
+
+    def __reduce__(self) -> tuple:
+        """Travel without the remembered words."""
+        return type(self), (self._definition,)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _word_ids(self) -> dict[str, bytes]:
+        return _WordIds(self._tokenizer)
+
+
+class _WordIds(dict[str, bytes]):
+    """The ids of each word, of which a bounded number are remembered.
+
+    The library spends most of its time preparing a word for its model. For Latin letters that
+    comes down to replacing each by a fixed spelling, so it is asked for those spellings just once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        prepare = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): prepare(normalize(letter))[0][0] for letter in _LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _encoded(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = _packed([token.id for token in tokens])
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
 
 
-def _decoded(data: bytes) -> str:
-    return data.decode("utf-8", "replace")
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -94,3 +94,8 @@ def test_ids_equal_those_of_whole_texts(spark, name, by_word):
     assert [row["ids"] for row in by_id(tokenize(docs, vocabulary_path(name), 1, by_word))] == [
         packed([*library.encode(text or "", add_special_tokens=False).ids, 1]) for text in texts
     ]
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize(documents(spark, []), vocabulary_path("byte_bpe_50k.json"), 1, by_word=True)
