@@ -39,7 +39,8 @@ def source_side(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]) ->
             while node != start:
                 path.append((came_from[node], node))
                 node = came_from[node]
-            flow = min(surplus[start], -surplus[end], *(residual[tail][head] for tail, head in path))
+            narrowest = min(residual[tail][head] for tail, head in path)
+            flow = min(surplus[start], -surplus[end], narrowest)
             surplus[start] -= flow
             surplus[end] += flow
             for tail, head in path:

@@ -39,8 +39,8 @@ def scan_licenses(
     )
     scanned = map_values(
         docs, ["doc_id"], or_empty().cast("binary"), scan,
-        "n_words long, "
-        "matches array<struct<start: long, end: long, n_fixed: int, label: string, is_name: boolean>>",
+        "n_words long, matches "
+        "array<struct<start: long, end: long, n_fixed: int, label: string, is_name: boolean>>",
     )
     evidence = F.coalesce(F.array_max("matches.n_fixed"), F.lit(0))
     return scanned.withColumns({

@@ -64,7 +64,8 @@ def _gpl(version: int) -> str:
 
 
 NOTICES = (
-    ("agpl", f"{{GNU Affero General Public {_LICENSE}|{{{_UNDER}|{_IDENTIFIER}}} {{AGPL|AGPLv3}}}}"),
+    ("agpl", f"GNU Affero General Public {_LICENSE}"),
+    ("agpl", f"{{{_UNDER}|{_IDENTIFIER}}} {{AGPL|AGPLv3}}"),
     ("all-rights-reserved", "[{Copyright|©} <holder:1-12>] All rights reserved"),
     (
         "apache-2.0",

@@ -63,7 +63,7 @@ _ALPHABETS = {
 # Ordinary prose, so that a corpus with little text still gives the tagger something to pass over.
 _PLAIN_PROSE = (
     "Please write to our office or call us at any time; we're happy to help. The quick brown fox "
-    "jumps over the lazy dog (and doesn't look back). Contact: the Customer Service team, by e-mail "
+    "jumps over the lazy dog (and doesn't look back). Contact: the Customer Service team, by mail "
     'or phone.\nHer card was declined, so she asked, "Why?" NOTE: THE SERVER IS DOWN! Meet me at '
     "the station at noon, on the dot. Well-known companies and organisations publish their "
     "addresses on the net - see chapter two for a complete, up-to-date list of responsibilities."
@@ -100,7 +100,8 @@ def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list
     def example() -> LabelledText:
         words = random.choice(passages)
         middle = random.randrange(len(words))
-        before = "".join(f"{word} " for word in words[max(middle - random.randrange(7), 0) : middle])
+        first = max(middle - random.randrange(7), 0)
+        before = "".join(f"{word} " for word in words[first:middle])
         after = "".join(f" {word}" for word in words[middle : middle + random.randrange(7)])
         opening, closing = map(fill, random.choice(_SURROUNDINGS))
         draw = random.random()

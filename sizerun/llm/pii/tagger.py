@@ -84,7 +84,8 @@ class SpanTagger:
         for origin, text in zip(origins, texts, strict=True):
             is_text[origin : origin + len(text)] = True
         packed = starts_of(n_windows) * self.stride
-        windows = np.arange(0, packed[-1], self.stride) + np.repeat(origins - packed[:-1], n_windows)
+        shifts = np.repeat(origins - packed[:-1], n_windows)
+        windows = np.arange(0, packed[-1], self.stride) + shifts
 
         found: list[list[Span]] = [[] for _ in texts]
         for kind, start, end in self._spans(*self._decode(symbols, is_text, windows)):
@@ -121,7 +122,7 @@ class SpanTagger:
     def _window_scores(
         self, symbols: np.ndarray, windows: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places in the middle of the windows and their scores, a batch of windows at a time."""
+        """The places in the middle of the windows and their scores, a batch at a time."""
         reach = np.arange(-self.context, self.stride + self.context)[:, None]
         for first in range(0, len(windows), _WINDOWS_PER_PASS):
             places = reach + windows[first : first + _WINDOWS_PER_PASS]

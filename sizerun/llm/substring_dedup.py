@@ -236,7 +236,8 @@ def _spell_paths(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         paths = []
         for walk in step.to_pylist():
             words, origin = walk["words"].split(), walk["start"]
-            for first, last in pairwise(sorted({0, *(walk["cuts"] or ()), len(words) - window + 1})):
+            cuts = sorted({0, *(walk["cuts"] or ()), len(words) - window + 1})
+            for first, last in pairwise(cuts):
                 end = last + window - 1
                 spelling = sha256(b" ".join(words[first:end])).digest()
                 paths.append((walk["chunk"], origin + first, origin + end, spelling))

@@ -1,4 +1,4 @@
-"""Texts to token ids and back (`bpe`, `pretrained`), and a compact file format for ids (`store`)."""
+"""Texts to token ids and back (`bpe`, `pretrained`), and a file format for ids (`store`)."""
 
 import os
 from pathlib import Path

@@ -59,7 +59,8 @@ class _Encoder:
         self._tokenizer.no_padding()
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([_encoded(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+        ids = [_encoded(self._tokenizer, text) for text in texts.to_pylist()]
+        return pa.array(ids, pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         documents = pc.ascii_split_whitespace(texts)

@@ -177,8 +177,8 @@ def _assemble(block_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for step in steps(batches, "payload"):
         for block in step.to_pylist():
-            numbers = {name: np.array(block[name], np.int64) for name in ("n_tokens", "checkpoints")}
-            yield block | numbers
+            lists = ("n_tokens", "checkpoints")
+            yield block | {name: np.array(block[name], np.int64) for name in lists}
 
 
 def _decode_documents(code: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -21,6 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_c
 
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
+EDGE_BYTES = b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
 FRAGMENTS = [*"aeht -=.0\n'é \x1c\x85", "the", "ing", "'ll", "  ", "----", "漢", "\U0001f600"]
 
 
@@ -31,7 +32,9 @@ def bpe(request) -> ByteBpe:
 
 @pytest.fixture(scope="module")
 def library(bpe) -> tiktoken.Encoding:
-    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={}
+    )
 
 
 @many_examples
@@ -56,7 +59,7 @@ def test_lookahead_is_bounded_and_a_full_table_does_no_harm(bpe, library, piece)
 
 
 @many_examples
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES))))
 def test_utf8_pieces_decode_like_the_whole(pieces):
     decoder, pieces = Utf8Decoder(), [bytes(piece) for piece in pieces]
     decoded = "".join(map(decoder.feed, pieces)) + decoder.finish()

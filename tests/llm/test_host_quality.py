@@ -74,7 +74,8 @@ def test_hosts_are_not_rejected_for_what_all_hosts_do(spark):
 def test_prior_recovers_the_spread_of_hosts(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 5_000)
-    hosts = pa.table({"n_docs": sizes, "n_failed": chance.binomial(sizes, chance.beta(2, 8, 5_000))})
+    rates = chance.beta(2, 8, 5_000)
+    hosts = pa.table({"n_docs": sizes, "n_failed": chance.binomial(sizes, rates)})
     prior = fit_prior(spark.createDataFrame(hosts))
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 10), rel=0.1)
 

@@ -1,6 +1,6 @@
 """The minimum cut against brute force, and extraction from hand-made pages."""
 
-from itertools import product
+from itertools import compress, product
 
 import pytest
 from hypothesis import given, settings
@@ -72,7 +72,7 @@ def classifier(request) -> BlockClassifier:
 def test_the_cut_is_the_best_labelling(gains, edges):
     def worth(labels) -> tuple[int, int]:
         cut = sum(capacity for left, right, capacity in edges if labels[left] != labels[right])
-        return sum(gain * label for gain, label in zip(gains, labels, strict=True)) - cut, -sum(labels)
+        return sum(compress(gains, labels)) - cut, -sum(labels)
 
     assert tuple(source_side(gains, edges)) == max(product([False, True], repeat=7), key=worth)
 
@@ -95,10 +95,12 @@ def test_text_that_only_looks_like_markup():
 
 @many_examples
 @given(st.lists(st.sampled_from(
-    "<p> </p> <li> <td> <tr> <div> </div> <b> </b> <svg> </svg> <h1> <nav> <a < > = ' <!-- & x".split()
+    "<p> </p> <li> <td> <tr> <div> </div> <b> </b> <svg> </svg> <h1> <nav>".split()
+    + "<a < > = ' <!-- & x".split()
 )).map("".join))
 def test_tag_soup_gives_clean_lines(soup):
-    assert all(line == line.strip() != "" for line in main_text(soup, BlockClassifier()).splitlines())
+    lines = main_text(soup, BlockClassifier()).splitlines()
+    assert all(line == line.strip() != "" for line in lines)
 
 
 def test_pages_of_any_size_and_shape(spark):

@@ -8,7 +8,15 @@ import pytest
 
 from sizerun.llm.near_dedup import NearDuplicateRule, near_duplicate_groups
 from sizerun.llm.odd_sketch import Sketcher, distances
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 
 def brute_force(texts: list) -> list[dict]:

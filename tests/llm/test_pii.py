@@ -1,4 +1,4 @@
-"""Patterns and decoding against brute force, gradients against differences, and held-out accuracy."""
+"""Patterns and decoding against brute force, checked gradients, and held-out accuracy."""
 
 import re
 from dataclasses import astuple, replace
@@ -79,7 +79,8 @@ def test_gradients_equal_finite_differences():
 
 def test_viterbi_finds_the_best_of_all_paths():
     chance = np.random.default_rng(1)
-    scores, moves, bounds = chance.normal(size=(14, 3)), chance.normal(size=(3, 3)), [0, 1, 7, 9, 14]
+    scores, moves = chance.normal(size=(14, 3)), chance.normal(size=(3, 3))
+    bounds = [0, 1, 7, 9, 14]
     tags = best_paths(scores, np.array(bounds), moves)
     for start, stop in zip(bounds, bounds[1:], strict=False):
         totals = {
@@ -95,7 +96,8 @@ def test_pruned_decoding_equals_a_full_search(tagger):
     scores = tagger.network.scores(symbols[:, None])[:, :, 0]
     tags = best_paths(scores, np.array([0, len(text)]), tagger.network.transition)
     (spans,) = replace(tagger, stride=len(text), context=0).tag([text])
-    assert [at for span in spans for at in range(span.start, span.end)] == list(np.flatnonzero(tags))
+    covered = [at for span in spans for at in range(span.start, span.end)]
+    assert covered == list(np.flatnonzero(tags))
 
 
 def test_held_out_accuracy(tagger):
@@ -132,9 +134,12 @@ def test_documents_are_scanned_and_masked_whole(spark, tagger):
 
 
 def test_a_new_kind_is_learned_from_labelled_rows(spark):
-    rows = [(f"{prose(n, 3)} PAT/{n:04d} {prose(-n, 3)}", [("patient", 21, 29)]) for n in range(300)]
+    rows = [
+        (f"{prose(n, 3)} PAT/{n:04d} {prose(-n, 3)}", [("patient", 21, 29)]) for n in range(300)
+    ]
     labelled = spark.createDataFrame(
-        [*rows, (None, None)], "text string, spans array<struct<kind: string, start: int, end: int>>"
+        [*rows, (None, None)],
+        "text string, spans array<struct<kind: string, start: int, end: int>>"
     )
     learned = train_tagger(labelled, steps=100)
     assert learned.tag(["seen PAT/0815 today"]) == [[("patient", 5, 13)]]

@@ -22,7 +22,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     clean += [(None, prose(80, 120), "large"), (81, prose(81, 20_000), "long")]
     junk = [(100 + n, text, "large") for n, text in enumerate([*ODD_TEXTS, "spam and eggs " * 40])]
     copies = [clean[1], clean[1], (200, clean[2][1].replace(" ", "\n"), None)]
-    near_copies = [(300, edited(clean[3][1], [50], 0), "large"), (4, clean[4][1] + " more", "large")]
+    near_copies = [(300, edited(clean[3][1], [50], 0), "large"), (4, clean[4][1] + " too", "large")]
     ids, texts, sources = zip(*clean, *junk, *copies, *near_copies, strict=True)
     docs = with_clashing_columns(documents(spark, texts, ids=ids, sources=sources))
 
