@@ -1,18 +1,14 @@
 """Categories learnt from the listings that retailers label themselves."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import category_from_name
-from sizerun.models.training import TRAIN, name_words, split_of, tags, with_hashed_terms
+from sizerun.models.training import TRAIN, name_words, split_of, tags
+from sizerun.operators.joins import lookup
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.sources.workspace import materialize
 
-# The model has a weight for each term bucket and each of the commonest categories.
-_TERM_BUCKETS = 2**15
-_MAX_CATEGORIES = 256
 _SMOOTHING = 0.01
 
 
@@ -21,36 +17,54 @@ def predict_categories(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES)
 
     The model sees the name's words and what the keyword rules make of them, so it can both extend
     the rules and overrule them. It trains in one pass, on counts, and is exactly repeatable.
+    The counts are a table, so there may be any number of words and categories.
     """
     words = name_words()
     terms = F.concat(words, tags(rule=category_from_name(rules), last=F.element_at(words, -1)))
     names = materialize(
         _labelled_names(listings).withColumns({
             "split": split_of("known_category", "listing_id", "unlabelled"),
-            "terms": terms,
+            "terms": F.array_distinct(terms),
         })
     )
-    columns = ["listing_id", "split", "known_category"]
-    is_train = F.col("split") == TRAIN
-    counts = names.where(is_train).groupBy("known_category").count()
-    commonest = counts.orderBy(F.desc("count"), "known_category").take(_MAX_CATEGORIES)
-    if not commonest:
-        return names.select(*columns).withColumns({
-            "predicted_category": F.lit(None).cast("string"),
-            "confidence": F.lit(None).cast("double"),
-        })
-
-    categories = F.lit([row.known_category for row in commonest])
-    examples = with_hashed_terms(names, _TERM_BUCKETS)
-    label = F.array_position(categories, F.col("known_category")) - 1
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(
-        examples.where(is_train & (label >= 0)).withColumn("label", label)
+    score = F.col("score")
+    best = (
+        _scores(names, names.where(F.col("split") == TRAIN))
+        .withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy("listing_id"))))
+        .groupBy("listing_id")
+        .agg(
+            F.min_by("label", F.struct(-F.round(score, 9), "label")).alias("predicted_category"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )
-    return model.transform(examples).select(
-        *columns,
-        F.get(categories, F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    return names.select("listing_id", "split", "known_category").join(best, "listing_id", "left")
+
+
+def _scores(names: DataFrame, train: DataFrame) -> DataFrame:
+    """Each name's log-probability under the labels seen with its terms, and under the commonest."""
+    train = train.select(F.col("known_category").alias("label"), "terms")
+    term = F.explode("terms").alias("term")
+    counts = materialize(train.select("label", term).groupBy("label", "term").count())
+    labels = materialize(train.groupBy("label").agg(
+        F.count("*").alias("n_names"), F.sum(F.size("terms")).alias("n_terms")
+    ))
+    vocabulary = counts.select("term").distinct()
+    uses = names.select("listing_id", term)
+    n_known = lookup(uses, vocabulary, ["term"], "left_semi").groupBy("listing_id").count()
+
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("n_names"), "label"))).scalar()
+    gains = (
+        uses.join(counts, "term")
+        .select("listing_id", "label", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+        .union(names.select("listing_id", commonest, F.lit(0.0)))
+        .groupBy("listing_id", "label")
+        .agg(F.sum("gain").alias("gain"))
     )
+    # Every known term is first scored as if the label lacked it; a gain corrects that.
+    if_lacking = F.log(_SMOOTHING / (F.col("n_terms") + _SMOOTHING * vocabulary.count()))
+    score = F.log("n_names") + F.coalesce("count", F.lit(0)) * if_lacking + F.col("gain")
+    scored = gains.join(labels, "label").join(n_known, "listing_id", "left")
+    return scored.select("listing_id", "label", score.alias("score"))
 
 
 def _labelled_names(listings: DataFrame) -> DataFrame:

@@ -1,23 +1,24 @@
 """List prices estimated from brand, retailer and product text."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import with_brand, with_category, with_measures
 from sizerun.catalog.offers import latest
 from sizerun.models.training import TRAIN, name_words, split_of, tags, with_hashed_terms
+from sizerun.operators.joins import lookup
 from sizerun.rules import DEFAULT_RULES, CatalogRules
-from sizerun.sources.workspace import materialize
+from sizerun.sources.workspace import cached, materialize
 
 _TERM_BUCKETS = 2**16
 
 # Each term's effect is shrunk as if this many more offers had shown none.
 _PRIOR_OFFERS = 1.0
 
-# Log prices this many interquartile ranges beyond the quartiles are misreads, such as cents.
-_FENCE = 3.0
-_MIN_SPREAD = 0.5
+# An offer this far from its estimate, in log price, has half the weight of one that agrees with it.
+_HALF_WEIGHT_ERROR = 0.5
+_REWEIGHTINGS = 2
 
 
 def predict_prices(
@@ -27,6 +28,9 @@ def predict_prices(
 
     Brand, retailer, category and each word of the name multiply the price by a factor of their
     own. One that was never seen leaves it unchanged.
+
+    All finite prices are learnt from. Misreads, such as prices in cents, lose weight by their
+    distance from their own brand's median at first, and then from the fit.
     """
     known = F.when(F.col("sales_amount") > 0, F.col("sales_amount"))
     terms = F.concat(name_words(), tags(brand="brand_name", shop="retailer", kind="category"))
@@ -35,7 +39,7 @@ def predict_prices(
         .transform(with_brand, aliases)
         .transform(with_category, rules)
         .transform(with_measures, rules)
-        .select("offer_id", known.alias("known_price"), terms.alias("terms"))
+        .select("offer_id", "brand_name", known.alias("known_price"), terms.alias("terms"))
         .withColumns({
             "split": split_of("known_price", "offer_id", "unpriced"),
             "label": F.log("known_price"),
@@ -43,18 +47,29 @@ def predict_prices(
     )
     columns = ["offer_id", "split", "known_price"]
     is_train = (F.col("split") == TRAIN) & (F.col("label") < float("inf"))
-    # Whole hundredths keep the exact percentile's buffer under 20,000 values.
-    quartiles = offers.where(is_train).agg(F.percentile(F.round("label", 2), [0.25, 0.75]))
-    lower, upper = quartiles.first()[0] or (None, None)
-    if lower is None:
+    lowest, highest = offers.where(is_train).agg(F.min("label"), F.max("label")).first()
+    if lowest is None:
         return offers.select(*columns, F.lit(None).cast("double").alias("predicted_price"))
 
-    margin = _FENCE * max(upper - lower, _MIN_SPREAD)
-    lowest, highest = lower - margin, upper + margin
     examples = with_hashed_terms(offers, _TERM_BUCKETS)
-    train = examples.where(is_train & F.col("label").between(lowest, highest))
-    model = LinearRegression(
-        regParam=_PRIOR_OFFERS / train.count(), standardization=False, maxIter=40, tol=1e-4
-    ).fit(train)
+    # Whole hundredths keep the exact median's buffer under 20,000 values.
+    median = F.median(F.round("label", 2)).alias("prediction")
+    train = examples.where(is_train)
+    estimated = lookup(train, train.groupBy("brand_name").agg(median), ["brand_name"])
+    for _ in range(_REWEIGHTINGS):
+        model = _fit_weighted(estimated)
+        estimated = model.transform(train)
+    # Factors could multiply beyond any price that was ever seen, and beyond what is finite.
     log_price = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(examples).select(*columns, F.exp(log_price).alias("predicted_price"))
+
+
+def _fit_weighted(estimated: DataFrame) -> LinearRegressionModel:
+    error = (F.col("label") - F.col("prediction")) / _HALF_WEIGHT_ERROR
+    weight = (1 / (1 + error * error)).alias("weight")
+    with cached(estimated.select("features", "label", weight)) as train:
+        (total,) = train.agg(F.sum("weight")).first()
+        return LinearRegression(
+            regParam=_PRIOR_OFFERS / total, weightCol="weight", standardization=False, maxIter=40,
+            tol=1e-4,
+        ).fit(train)

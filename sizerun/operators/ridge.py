@@ -1,118 +1,66 @@
 """Ridge regression on two crossed factors: one effect for each level of either factor.
 
 The input has one row per pair of levels: `left`, `right`, its number of observations, `weight`,
-and the sum of their residuals, `total`. The right factor may have any number of levels.
+and the sum of their residuals, `total`. Either factor may have any number of levels.
 """
 
-import json
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.operators.joins import lookup
-from sizerun.sources.tables import literal_table
-from sizerun.sources.workspace import materialize
-
-# Up to this many left levels are solved in one step, as a dense matrix of at most 8 MB.
-MAX_DIRECT_LEVELS = 1_000
+from sizerun.sources.workspace import materialize, release
 
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-8
 _MAX_STEPS = 1_000
 
+_KEY = ["side", "level"]
+
 
-def two_way_effects(
-    cells: DataFrame, penalty: float, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def two_way_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """The effects that minimise the squared errors plus `penalty` times the squared effects.
 
-    `cells` is read repeatedly. Returns `side` ('left' or 'right'), `level` and `effect`.
+    They are found by preconditioned conjugate gradients, with every vector a column of one table.
+    `cells` is read once per step. Returns `side` ('left' or 'right'), `level` and `effect`.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
-    left_levels = _levels(cells, "left", penalty).take(max_direct_levels + 1)
-    if len(left_levels) <= max_direct_levels:
-        return _solve_by_elimination(cells, penalty, sorted(left_levels))
-    return _solve_by_conjugate_gradients(cells, penalty)
-
-
-def _levels(cells: DataFrame, side: str, penalty: float) -> DataFrame:
-    """The `diagonal` and right-hand side, `total`, of each level's normal equation."""
-    return cells.groupBy(F.lit(side).alias("side"), F.col(side).alias("level")).agg(
-        (F.sum("weight") + float(penalty)).alias("diagonal"), F.sum("total").alias("total")
-    )
-
-
-def _solve_by_elimination(cells: DataFrame, penalty: float, left_levels: list) -> DataFrame:
-    """Eliminate the right effects in Spark, solve for the few left ones, and substitute back."""
-    spark, size = cells.sparkSession, len(left_levels)
-    index = literal_table(spark, enumerate(row.level for row in left_levels), "at int, left string")
-    right_levels = materialize(
-        cells.join(index, "left").groupBy("right").agg(
-            F.collect_list(F.struct("at", "weight")).alias("links"),
-            (F.sum("weight") + float(penalty)).alias("diagonal"),
-            F.sum("total").alias("total"),
-        )
-    )
-    # Each right level adds a rank-one update to the system; the last column is its right side.
-    total = F.struct(F.lit(size).alias("at"), F.col("total").alias("weight"))
-    updates = (
-        right_levels.withColumn("row", F.explode("links"))
-        .withColumn("column", F.explode(F.concat("links", F.array(total))))
-        .groupBy("row.at", "column.at")
-        .agg(F.sum(F.col("row.weight") * F.col("column.weight") / F.col("diagonal")))
-    )
-    system = np.zeros((size, size + 1))
-    for at, level in enumerate(left_levels):
-        system[at, at], system[at, size] = level.diagonal, level.total
-    for row, column, amount in updates.collect():
-        system[row, column] -= amount
-    solution = np.linalg.solve(system[:, :size], system[:, size]).tolist()
-
-    left_effect = F.from_json(F.lit(json.dumps(solution)), "array<double>")
-    explained = F.aggregate(
-        "links", F.lit(0.0), lambda so_far, link: so_far + link["weight"] * left_effect[link["at"]]
-    )
-    left = index.select(F.lit("left"), "left", left_effect[F.col("at")])
-    right = right_levels.select(
-        F.lit("right"), "right", (F.col("total") - explained) / F.col("diagonal")
-    )
-    return left.union(right).toDF("side", "level", "effect")
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a column of a distributed table."""
-    key = ["side", "level"]
-    links = cells.select(F.lit("left"), "left", F.lit("right"), "right", "weight").union(
-        cells.select(F.lit("right"), "right", F.lit("left"), "left", "weight")
-    ).toDF(*key, "to_side", "to_level", "weight")
+    links = cells.selectExpr(
+        "stack(2, 'left', left, 'right', right, 'right', right, 'left', left)", "weight", "total"
+    ).toDF(*_KEY, "to_side", "to_level", "weight", "total")
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("diagonal")
-    state = (
-        _levels(cells, "left", penalty)
-        .union(_levels(cells, "right", penalty))
-        .withColumnRenamed("total", "residual")
-        .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    )
-    last_energy = None
+    stored = materialize(links.groupBy(*_KEY).agg(
+        (F.sum("weight") + float(penalty)).alias("diagonal"), F.sum("total").alias("residual")
+    ))
+    state = stored.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     for _ in range(_MAX_STEPS):
-        energy, largest_change = state.agg(
-            F.sum(residual * residual / diagonal), F.max(F.abs(residual) / diagonal)
+        earlier, stored = stored, materialize(_with_image(state, links))
+        release(earlier)
+        largest_change, energy, curvature, overlap, image_energy = stored.agg(
+            F.max(F.abs(residual) / diagonal),
+            F.sum(residual * residual / diagonal),
+            F.sum(direction * image),
+            F.sum(residual * image / diagonal),
+            F.sum(image * image / diagonal),
         ).first()
-        if largest_change < _TOLERANCE:
-            return state.select(*key, "effect")
-        momentum = energy / last_energy if last_energy else 0.0
-        state = state.withColumn("direction", residual / diagonal + momentum * direction)
-        pulls = (
-            lookup(links, state.select(*key, "direction"), key)
-            .groupBy(F.col("to_side").alias("side"), F.col("to_level").alias("level"))
-            .agg(F.sum(F.col("weight") * direction).alias("image"))
-        )
-        pulled = state.join(pulls, key).withColumn("image", image + diagonal * direction)
-        state = materialize(pulled)
-        step = energy / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns(
+        if (largest_change or 0) < _TOLERANCE:
+            return stored.select(*_KEY, "effect")
+        step = energy / curvature
+        # The energy of the next residual follows from these sums, which saves a pass.
+        momentum = max(1 - (2 * overlap - step * image_energy) / curvature, 0.0)
+        state = stored.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).drop("image")
-        last_energy = energy
+        ).withColumn("direction", residual / diagonal + momentum * direction)
     raise RuntimeError(f"The effects did not converge in {_MAX_STEPS} steps")
+
+
+def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Set `image` to the product of the normal equations' matrix and `direction`."""
+    pulls = lookup(links, state.select(*_KEY, "direction"), _KEY).select(
+        F.col("to_side").alias("side"),
+        F.col("to_level").alias("level"),
+        (F.col("weight") * F.col("direction")).alias("image"),
+    )
+    own = state.withColumn("image", F.col("diagonal") * F.col("direction"))
+    sums = (F.sum(name).alias(name) for name in own.drop(*_KEY).columns)
+    return own.unionByName(pulls, allowMissingColumns=True).groupBy(*_KEY).agg(*sums)

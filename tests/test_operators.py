@@ -186,8 +186,7 @@ def test_every_frequent_itemset_is_counted(spark, rng):
     )
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 0])
-def test_both_ridge_solvers_find_the_exact_effects(spark, rng, max_direct_levels):
+def test_the_ridge_solver_finds_the_exact_effects(spark, rng):
     pairs = [(left, right) for left in "abc" for right in "awxy" if rng.random() < 0.7]
     pairs.append(("", "z"))
     cells = [(*pair, weight := rng.randint(1, 5000), rng.uniform(-1, 1) * weight) for pair in pairs]
@@ -200,7 +199,7 @@ def test_both_ridge_solvers_find_the_exact_effects(spark, rng, max_direct_levels
     exact = np.linalg.solve(normal_matrix, design.T @ totals)
 
     table = frame(spark, "left string, right string, weight bigint, total double", cells)
-    assert values(two_way_effects(table, 50, max_direct_levels)) == [
+    assert values(two_way_effects(table, 50)) == [
         (*level, pytest.approx(effect, abs=1e-7))
         for level, effect in zip(levels, exact, strict=True)
     ]
