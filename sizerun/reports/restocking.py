@@ -4,8 +4,9 @@ These reports take the size rows of each offer's newest listing whose stock list
 """
 
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sizerun.catalog.products import PRODUCT_KEY
@@ -17,8 +18,13 @@ from sizerun.reports.inventory import band_cup_rows
 from sizerun.rules import EXTRA_LARGE
 from sizerun.sources.workspace import materialize
 
-# Cups from the smallest to the largest.
-CUP_ORDER = ("AA", "A", "B", "C", "D", "DD", "DDD", "G", "H", "I", "J", "K")
+# Cups from the smallest to the largest, as American, British and continental makers name them.
+CUP_LADDERS = (
+    ("AAA", "AA", "A", "B", "C", "D", "DD", "DDD", "G", "H", "I", "J", "K"),
+    ("DDD", "DDDD", "H"),
+    ("D", "DD", "E", "F", "FF", "G", "GG", "H", "HH", "J", "JJ", "K", "KK"),
+    ("D", "E", "F", "G"),
+)
 
 
 def worst_offers(size_rows: DataFrame, per_retailer: int = 10) -> DataFrame:
@@ -66,20 +72,35 @@ def sister_size_cover(size_rows: DataFrame) -> DataFrame:
 
     A sister size holds the same volume: one band up and one cup down, or the reverse, so that 40DD
     and 44C can stand in for 42D. A size without one is a customer who leaves empty-handed.
+
+    Cups are neighbours if they are so on any of the `CUP_LADDERS`. A cup that is on none has no
+    sister; such sizes count as sold out, and also as `unplaced_sizes`.
     """
-    cup_place = F.array_position(F.lit(list(CUP_ORDER)), F.col("cup"))
-    same_volume = Window.partitionBy("offer_id", F.col("band") + 2 * cup_place).orderBy("band")
+    band, cup = F.col("band"), F.col("cup")
+    steps_up = sorted({" ".join(pair) for ladder in CUP_LADDERS for pair in pairwise(ladder)})
+
+    def is_sister(other: Column) -> Column:
+        is_cup_down = F.concat_ws(" ", other["cup"], cup).isin(steps_up)
+        is_cup_up = F.concat_ws(" ", cup, other["cup"]).isin(steps_up)
+        return (other["band"] == band + 2) & is_cup_down | (other["band"] == band - 2) & is_cup_up
+
+    is_placed = cup.isin(sorted({name for ladder in CUP_LADDERS for name in ladder}))
+    # The window sees the sizes of one listing, and gathers those on the ladders in three bands.
+    nearby = Window.partitionBy("offer_id").orderBy("band").rangeBetween(-2, 2)
+    stocked = F.when((F.col("in_stock") == 1) & is_placed, F.struct("band", "cup"))
     sizes = (
         band_cup_rows(size_rows)
-        .where(cup_place > 0)
         .groupBy("offer_id", "retailer", "size_group", "band", "cup")
         .agg(F.max("is_available").alias("in_stock"))
-        .withColumn("covered", F.max("in_stock").over(same_volume.rangeBetween(-2, 2)))
+        .withColumn("stocked_nearby", F.collect_list(stocked).over(nearby))
+        .where(F.col("in_stock") == 0)
+        .withColumn("covered", F.exists("stocked_nearby", is_sister).cast("int"))
     )
-    return sizes.where(F.col("in_stock") == 0).groupBy("retailer", "size_group").agg(
+    return sizes.groupBy("retailer", "size_group").agg(
         F.count("*").alias("sold_out_sizes"),
         F.sum("covered").alias("covered_sizes"),
         F.avg("covered").alias("cover_rate"),
+        F.count_if(~is_placed).alias("unplaced_sizes"),
     )
 
 

@@ -75,18 +75,29 @@ def restock_curve(spells: DataFrame) -> DataFrame:
     """For each number of whole days, the fraction of stock-outs that last longer.
 
     Averaging only the spells that ended would leave out the longest. This is the Kaplan-Meier
-    estimate, in which a spell that is still open counts for as long as it was watched.
+    estimate, in which a spell that is still open counts for as long as it was watched. One that
+    ends after 36 hours outlasts day 1 and is `restocked` on day 2; one that is open after 36 hours
+    is `still_open` on day 1. Every day up to the longest spell has a row.
     """
-    length = micros_between("started_at", F.coalesce("restocked_at", "last_seen_at"))
-    days = spells.groupBy(F.floor(length / MICROS_PER_DAY).alias("days_out")).agg(
+    watched_until = F.coalesce("restocked_at", "last_seen_at")
+    length = micros_between("started_at", watched_until) / MICROS_PER_DAY
+    last_day = F.when(F.isnull("restocked_at"), F.floor(length)).otherwise(F.ceil(length))
+    counts = spells.groupBy(last_day.alias("last_day")).agg(
         F.count("restocked_at").alias("restocked"),
         F.count_if(F.isnull("restocked_at")).alias("still_open"),
     )
-    longest_first = Window.orderBy(F.desc("days_out"))
+    shortest_first, longest_first = Window.orderBy("last_day"), Window.orderBy(F.desc("last_day"))
     at_risk = F.sum(F.col("restocked") + F.col("still_open")).over(longest_first)
     stays_out = 1 - F.col("restocked") / F.col("at_risk")
-    return days.withColumn("at_risk", at_risk).withColumn(
-        "sold_out_share", F.product(stays_out).over(Window.orderBy("days_out"))
+    before = F.product(stays_out).over(shortest_first.rowsBetween(Window.unboundedPreceding, -1))
+    is_last = (F.col("days_out") == F.col("last_day")).cast("long")
+    return (
+        counts.withColumn("at_risk", at_risk)
+        .withColumns({"before": before, "previous": F.lag("last_day", 1, -1).over(shortest_first)})
+        .withColumn("days_out", F.explode(F.sequence(F.col("previous") + 1, "last_day")))
+        .withColumns({name: F.col(name) * is_last for name in ("restocked", "still_open")})
+        .withColumn("sold_out_share", F.coalesce("before", F.lit(1.0)) * stays_out)
+        .select("days_out", "restocked", "still_open", "at_risk", "sold_out_share")
     )
 
 

@@ -68,7 +68,39 @@ def test_a_retailer_is_not_its_own_alternative(run):
 
 def test_only_a_neighbouring_size_of_the_same_volume_is_a_sister(run):
     offer = {"total_sizes": "40DD, 42D, 42DD, 44C", "available_size": "40DD"}
-    assert run("sister_size_cover", [offer]) == [("Shop A", "Extra Large", 3, 1, 1 / 3)]
+    assert run("sister_size_cover", [offer]) == [("Shop A", "Extra Large", 3, 1, 1 / 3, 0)]
+
+
+def test_every_sold_out_cup_counts(run):
+    offer = {"total_sizes": "42F, 44E, 42HH, 42BC", "available_size": "44E"}
+    assert run("sister_size_cover", [offer]) == [("Shop A", "Extra Large", 3, 1, 1 / 3, 1)]
+
+
+def test_the_restock_curve_counts_the_days_that_a_spell_outlasts(run):
+    # Restocked after 36, 48 and 100 hours, and one spell that is still open after 60.
+    ends = [(36, "42D"), (48, "42D"), (100, "42D"), (60, "34B")]
+    sightings = [
+        {"offer_id": offer, "scraped_at": hours(at), "available_size": stock}
+        for offer, end in enumerate(ends)
+        for at, stock in [(0, "34B"), end]
+    ]
+    assert run("restock_curve", sightings) == [
+        (0, 0, 0, 4, 1.0), (1, 0, 0, 4, 1.0), (2, 2, 1, 4, 0.5), (3, 0, 0, 1, 0.5),
+        (4, 0, 0, 1, 0.5), (5, 1, 0, 1, 0.0),
+    ]
+
+
+def test_any_number_of_categories_is_learnt(run):
+    names = [{"product_name": f"v{n % 3} w{n // 3}", "category": f"C{n // 3}"} for n in range(900)]
+    predictions = run("category_model", names, "known_category", "predicted_category")
+    assert all(known == predicted for known, predicted in predictions)
+
+
+def test_a_dear_brand_keeps_its_price_and_a_misread_does_not(run):
+    offers = [{"mrp": "40"}] * 180 + [{"brand_name": "Luxe", "mrp": "600"}] * 30
+    offers += [{"mrp": "4000"}] * 4
+    for known, predicted in run("list_price_model", offers, "known_price", "predicted_price"):
+        assert predicted == pytest.approx(600 if known == 600 else 40, rel=0.1)
 
 
 def test_names_that_do_not_match_each_other_can_share_a_family(run):
