@@ -6,7 +6,7 @@ folders are never changed, so a reader always sees whole deliveries. A table has
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.operators.joins import lookup
@@ -16,6 +16,9 @@ from sizerun.sources.file_system import complete_folders
 # The column that holds the number of the delivery that brought a row.
 DELIVERY = "delivery"
 
+# The column by which the files of a keyed table are laid out, and the number of its values.
+_BUCKET, _BUCKETS = "bucket", 1_024
+
 
 class DeliveryLog:
     """A table whose rows are those of all its complete deliveries."""
@@ -47,11 +50,11 @@ class DeliveryLog:
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before the delivery with the given number."""
         folders = [self._folder("delivery", n) for n in self._numbers("delivery", before)]
-        return self._reader.parquet(*folders).drop(DELIVERY)
+        return self._reader.parquet(*folders).select(self.columns)
 
     def read_delivery(self, number: int) -> DataFrame:
         """The rows of one complete delivery."""
-        return self._reader.parquet(self._folder("delivery", number)).drop(DELIVERY)
+        return self._reader.parquet(self._folder("delivery", number)).select(self.columns)
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         # Some clusters turn the marker of a finished write off.
@@ -72,6 +75,9 @@ class KeyedLog(DeliveryLog):
 
     A delivery writes only the rows that changed. Every `snapshot_every` deliveries the whole
     table is written once more, so that a read never has to merge more folders than that.
+
+    Rows are gathered into files by a bucket of `locality`, an expression over the keys that by
+    default is all of them. A lookup skips the row groups that hold none of its buckets.
     """
 
     def __init__(
@@ -81,40 +87,68 @@ class KeyedLog(DeliveryLog):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 50,
+        locality: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, f"{schema}, {_BUCKET} int")
+        self.columns = self.columns[:-1]
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        scattered = F.xxhash64(*self.keys) if locality is None else F.xxhash64(locality)
+        self._bucket = F.pmod(scattered, F.lit(_BUCKETS)).cast("int")
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a delivery that has at most one row per key."""
         super().write(rows, number)
         if number - max(self._numbers("snapshot"), default=0) >= self.snapshot_every:
-            self._store(self._newest(self.history(before=number + 1)), "snapshot", number)
+            current = self.read(before=number + 1).withColumn(DELIVERY, F.lit(number).cast("long"))
+            self._store(current, "snapshot", number)
 
     def read(
         self,
         before: int | None = None,
         matching: DataFrame | None = None,
         columns: Sequence[str] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The current row of each key, with all columns or only the keys and `columns`.
 
-        `matching` holds some of the key columns and keeps only the keys found in it. That is
-        decided before the deliveries are merged, so a small batch never shuffles the table.
+        `matching` holds some of the key columns and keeps only the keys found in it. They are
+        looked for in its own buckets, or else in those of the rows in `near`. Without it, only the
+        later deliveries are merged; the first folder, which holds most rows, just loses their keys.
         """
         wanted = self.columns if columns is None else [*self.keys, *columns]
-        rows = self.history(before).select(*wanted, DELIVERY)
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        return self._newest(rows).select(*wanted)
-
-    def history(self, before: int | None = None) -> DataFrame:
-        """The last snapshot and all rows delivered since, replaced ones included."""
+            rows = self.history(before, matching if near is None else near)
+            return self._newest(lookup(rows, matching, matching.columns, "left_semi"), wanted)
+        folders = self._live_folders(before)
+        first, later = self._reader.parquet(*folders[:1]), self._reader.parquet(*folders[1:])
+        if len(folders) < 2:
+            return first.select(wanted)
+        unchanged = lookup(first.select(wanted), later.select(self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(later, wanted))
+
+    def history(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The last snapshot and all rows delivered since, replaced ones included.
+
+        With `near`, only the buckets that its rows fall into are read.
+        """
+        folders = self._live_folders(before)
+        rows = self._reader.parquet(*folders)
+        if folders and near is not None:
+            buckets = [str(bucket) for (bucket,) in near.select(self._bucket).distinct().collect()]
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+        return rows.drop(_BUCKET) if folders else rows.drop(_BUCKET).limit(0)
+
+    def _live_folders(self, before: int | None) -> list[str]:
         snapshot = max(self._numbers("snapshot", before), default=-1)
         folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
         later = (n for n in self._numbers("delivery", before) if n > snapshot)
-        return self._reader.parquet(*folders, *(self._folder("delivery", n) for n in later))
+        return [*folders, *(self._folder("delivery", n) for n in later)]
+
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        gathered = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        super()._store(gathered.sortWithinPartitions(_BUCKET), kind, number)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, -F.col(DELIVERY))
+    def _newest(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        newest = first_per_key(rows.select(*wanted, DELIVERY), self.keys, -F.col(DELIVERY))
+        return newest.select(*wanted)

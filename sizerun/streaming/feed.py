@@ -9,8 +9,10 @@ from sizerun.catalog.size_rows import SIZE_ROW_TYPES, size_rows
 from sizerun.functions.text import text_digest
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS
+from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
 from sizerun.sources.json_feed import parse_records
-from sizerun.streaming.job import StreamJob, drop_repeats
+from sizerun.sources.workspace import cached
+from sizerun.streaming.job import BatchwiseJob, first_seen
 
 _SIZE_COLUMNS = (
     "retailer", "product_name", "brand_name", "sub_brand_name", "category", "subcategory",
@@ -19,7 +21,7 @@ _SIZE_COLUMNS = (
 )
 
 
-class FeedSizeRows(StreamJob):
+class FeedSizeRows(BatchwiseJob):
     """Appends the size rows of each new record to `size_rows`, malformed lines to `quarantine`.
 
     The source is a stream of feed lines. A repeat may come at any time, so the job remembers the
@@ -35,26 +37,29 @@ class FeedSizeRows(StreamJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self.aliases = aliases
+        columns = ", ".join(f"{name} {SIZE_ROW_TYPES[name]}" for name in _SIZE_COLUMNS)
+        self.size_rows = DeliveryLog(spark, f"{folder}/size_rows", f"page_url string, {columns}")
+        self.seen = KeyedLog(spark, f"{folder}/seen", "digest binary", ["digest"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        parsed, is_record = parse_records(source, RECORD_COLUMNS), F.isnull("corrupt_record")
-        records = parsed.where(is_record).withColumn("digest", text_digest(RECORD_COLUMNS))
-        rows = (
-            drop_repeats(records, ["digest"])
-            .transform(attributes.with_brand, self.aliases)
-            .transform(attributes.with_subcategory, self.rules)
-            .transform(attributes.with_color_group, self.rules)
-            .transform(attributes.with_measures, self.rules)
-            .transform(size_rows, self.rules)
-            .select("page_url", *_SIZE_COLUMNS)
-        )
-        malformed = parsed.where(~is_record).select("file_name", "corrupt_record")
-        return {
-            "size_rows": self._append_to(rows, "size_rows"),
-            "quarantine": self._append_to(malformed, "quarantine"),
-        }
+        malformed = parse_records(source, ()).select("file_name", "corrupt_record").dropna()
+        return super().writers(source) | {"quarantine": self._append_to(malformed, "quarantine")}
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        parsed = parse_records(lines, RECORD_COLUMNS).where(F.isnull("corrupt_record"))
+        digest = text_digest(RECORD_COLUMNS).alias("digest")
+        with (
+            cached(parsed.select(*RECORD_COLUMNS, digest)) as records,
+            first_seen(records, self.seen, batch_id) as fresh,
+        ):
+            rows = (
+                attributes.with_brand(fresh, self.aliases)
+                .transform(attributes.with_subcategory, self.rules)
+                .transform(attributes.with_color_group, self.rules)
+                .transform(attributes.with_measures, self.rules)
+                .transform(size_rows, self.rules)
+            )
+            self.size_rows.write(rows, batch_id)
 
     def read(self) -> DataFrame:
-        columns = ", ".join(f"{name} {SIZE_ROW_TYPES[name]}" for name in _SIZE_COLUMNS)
-        reader = self.spark.read.schema(f"page_url string, {columns}")
-        return reader.parquet(f"{self.folder}/size_rows")
+        return self.size_rows.read()

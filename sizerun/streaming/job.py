@@ -1,17 +1,16 @@
 """What all streaming jobs share: a folder, checkpoints, and the ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.session import is_single_machine, temporary_settings
-
-# The copies of one record are first thinned out in up to this many tasks.
-DEDUP_LANES = 64
+from sizerun.sources.delivery_log import KeyedLog
+from sizerun.sources.workspace import materialize, release
 
 # On a cluster, state lives in RocksDB instead of on the heap, unless the session says otherwise.
 LARGE_STATE_SETTINGS = {
@@ -66,18 +65,34 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key.
+class BatchwiseJob(StreamJob):
+    """A streaming job that handles each micro-batch as a DataFrame.
+
+    Batch n reads the job's tables as they were before it and writes their delivery n, so repeating
+    it after a failure changes nothing.
+    """
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch."""
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"batches": source.writeStream.foreachBatch(self.process)}
+
+
+@contextmanager
+def first_seen(records: DataFrame, seen: KeyedLog, batch_id: int) -> Iterator[DataFrame]:
+    """The distinct records whose `digest` no earlier batch had. They are then added to `seen`.
 
-    Streaming deduplication has no map-side step, so a record that floods the feed would all go to
-    one task. It is therefore deduplicated per lane first, and only the survivors meet.
+    Repeats within the batch merge before the shuffle, and each digest is stored once.
     """
-    return (
-        stream.withColumn("_lane", F.spark_partition_id() % DEDUP_LANES)
-        .dropDuplicates([*keys, "_lane"])
-        .drop("_lane")
-        .dropDuplicates(list(keys))
-    )
+    known = seen.history(batch_id, near=records).select("digest")
+    fresh = materialize(records.distinct().join(known, "digest", "left_anti"))
+    try:
+        yield fresh
+        seen.write(fresh, batch_id)
+    finally:
+        release(fresh)
 
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,26 +2,22 @@
 
 Their state is a table keyed by offer rather than a per-key callback. A batch is then ordinary
 joins, aggregates and windows: it stays in the JVM, and an offer that floods the feed is split
-across tasks. Batch n reads the tables as they were before it and writes their delivery n, so
-repeating it after a failure changes nothing.
+across tasks. A batch reads only the buckets of the state that it touches.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sizerun.catalog import offers
 from sizerun.catalog.attributes import with_availability, with_brand, with_measures
-from sizerun.functions.dates import MICROS_PER_HOUR, micros_between
+from sizerun.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from sizerun.operators.joins import not_yet_in
 from sizerun.operators.ordering import Greatest, Nearest, Ordering
 from sizerun.operators.picking import first_per_key
 from sizerun.rules import DEFAULT_RULES, OK, SANCTION, WARNING, CatalogRules
 from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
 from sizerun.sources.workspace import cached
-from sizerun.streaming.job import StreamJob
+from sizerun.streaming.job import BatchwiseJob
 from sizerun.streaming.updates import is_on_time
 
 REMOVED = "Removed"
@@ -32,17 +28,6 @@ RECOVERY_HOURS = 72
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
-class BatchwiseJob(StreamJob):
-    """A streaming job that handles each micro-batch as a DataFrame."""
-
-    @abstractmethod
-    def process(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one batch."""
-
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": source.writeStream.foreachBatch(self.process)}
-
-
 class StatusAlerts(BatchwiseJob):
     """Appends an alert whenever an offer moves between OK, Warning, Sanction and Removed.
 
@@ -193,7 +178,7 @@ class PriceChanges(BatchwiseJob):
             .distinct()
         )
         flagged = (
-            not_yet_in(priced, self.changes.history(batch_id), "update_id")
+            not_yet_in(priced, self.changes.history(batch_id, near=updates), "update_id")
             .join(self.prices.read_delivery(0), "offer_id")
             .where((F.col("scraped_at") > F.col("priced_at")) & (new != old))
             .withColumn("price_ratio", new / old)
@@ -221,6 +206,7 @@ class SanctionRecoveries(BatchwiseJob):
             "offer_id bigint, scraped_at timestamp, sanctioned boolean, stocked boolean, "
             "recovered_at timestamp",
             offers.SIGHTING_KEY,
+            locality=utc_day("scraped_at"),
         )
 
     def process(self, updates: DataFrame, batch_id: int) -> None:
@@ -232,11 +218,13 @@ class SanctionRecoveries(BatchwiseJob):
             (F.col("status") != SANCTION).alias("stocked"),
             F.lit(True).alias("is_new"),
         )
-        earliest = arrived.agg(F.timestamp_micros(F.min(crawled) - horizon)).scalar()
-        known = self.sightings.read(batch_id, matching=arrived.select("offer_id").distinct())
-        rows = arrived.unionByName(
-            known.where(F.col("scraped_at") >= earliest), allowMissingColumns=True
+        # A sighting bears on those up to the horizon before and after it, and so on their days.
+        shifts = F.lit([*range(-horizon, horizon, 24 * MICROS_PER_HOUR), horizon])
+        days = arrived.select("scraped_at", F.explode(shifts).alias("shift")).select(
+            F.timestamp_micros(crawled + F.col("shift")).alias("scraped_at")
         )
+        known = self.sightings.read(batch_id, arrived.select("offer_id").distinct(), near=days)
+        rows = arrived.unionByName(known, allowMissingColumns=True)
         merged = rows.groupBy(*offers.SIGHTING_KEY).agg(
             *(F.bool_or(name).alias(name) for name in ("sanctioned", "stocked", "is_new")),
             F.max("recovered_at").alias("published"),
@@ -247,7 +235,7 @@ class SanctionRecoveries(BatchwiseJob):
             outcomes = (
                 offers.timeline(seen)
                 .look_ahead(seen, restock=restock)
-                .withColumn("recovered_at", F.when(in_time, F.col("restock")))
+                .withColumn("recovered_at", F.least("published", F.when(in_time, F.col("restock"))))
                 .where(F.col("is_new") | ~F.col("recovered_at").eqNullSafe(F.col("published")))
             )
             self.sightings.write(outcomes, batch_id)

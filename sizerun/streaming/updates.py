@@ -1,6 +1,7 @@
-"""Jobs on the update feed whose state is bounded by a watermark.
+"""Jobs that take each record of the update feed once, in whatever order its files arrive.
 
-They expect updates in the order in which they were received.
+They remember the digests of the records by crawl day. Repeats share that day, so a batch reads
+only the digests of its own few days, however long the history is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,8 @@ from sizerun.functions.text import row_digest
 from sizerun.reports.sanctions import sanction_counts
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS, RECORD_SCHEMA
-from sizerun.sources.delivery_log import KeyedLog
-from sizerun.streaming.job import StreamJob, drop_repeats
+from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
+from sizerun.streaming.job import BatchwiseJob, first_seen
 
 # An update is on time if it is received within this many hours of its crawl.
 MAX_DELAY_HOURS = 48
@@ -29,40 +30,36 @@ def is_on_time() -> Column:
     return delay.between(0, MAX_DELAY_HOURS * MICROS_PER_HOUR).eqNullSafe(True)
 
 
-def on_time_records(updates: DataFrame) -> DataFrame:
-    """Each record that came in time, once, under whatever numbers it was sent.
-
-    The watermark on `event_time` trails an hour more than the longest delay, so it never drops
-    such a record.
-    """
-    # A watermark starts in 1970 and would drop anything from a machine whose clock was reset.
-    event_time = F.greatest("scraped_at", F.timestamp_seconds(F.lit(1)))
-    records = (
-        updates.where(is_on_time())
-        .select(*_CONTENT)
-        .withColumns({"digest": row_digest(updates, _CONTENT), "event_time": event_time})
-        .withWatermark("event_time", f"{MAX_DELAY_HOURS + 1} hours")
-    )
-    return drop_repeats(records, ["digest", "event_time"]).drop("digest")
-
-
-class UpdateDedup(StreamJob):
+class UpdateDedup(BatchwiseJob):
     """Appends each on-time record to `records` once, and the late rows to `set_aside`."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: CatalogRules = DEFAULT_RULES
+    ) -> None:
+        super().__init__(spark, folder, rules)
+        self.seen = _seen_records(spark, folder)
+        self.records = DeliveryLog(
+            spark, f"{folder}/records", f"{RECORD_SCHEMA}, is_removed boolean"
+        )
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "records": self._append_to(on_time_records(source).drop("event_time"), "records"),
-            "set_aside": self._append_to(source.where(~is_on_time()), "set_aside"),
-        }
+        late = self._append_to(source.where(~is_on_time()), "set_aside")
+        return super().writers(source) | {"set_aside": late}
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        with first_seen(_on_time_records(updates), self.seen, batch_id) as fresh:
+            self.records.write(fresh, batch_id)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{RECORD_SCHEMA}, is_removed boolean")
-        return reader.parquet(f"{self.folder}/records")
+        return self.records.read()
 
 
-class DailySanctions(StreamJob):
+class DailySanctions(BatchwiseJob):
     """Keeps each retailer's Extra Large bra warnings and sanctions per UTC day, today included."""
 
+    _KEYS = ("crawl_day", "retailer")
+    _COUNTERS = ("xl_rows", "warnings", "sanctions")
+
     def __init__(
         self, spark: SparkSession, folder: str, rules: CatalogRules = DEFAULT_RULES
     ) -> None:
@@ -70,20 +67,32 @@ class DailySanctions(StreamJob):
         schema = (
             "crawl_day date, retailer string, xl_rows bigint, warnings bigint, sanctions bigint"
         )
-        self.counts = KeyedLog(spark, f"{folder}/daily_counts", schema, ["crawl_day", "retailer"])
+        self.seen = _seen_records(spark, folder)
+        self.counts = KeyedLog(
+            spark, f"{folder}/daily_counts", schema, self._KEYS, locality=F.col("crawl_day")
+        )
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = extra_large_bra_rows(on_time_records(source.where(~is_removal())), self.rules)
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        records = _on_time_records(updates.where(~is_removal()))
         day = utc_day("scraped_at").alias("crawl_day")
-        counts = sanction_counts(rows, F.window("event_time", "1 day"), day, "retailer")
-        changed = counts.writeStream.outputMode("update")
-        return {"daily_counts": changed.foreachBatch(self._store)}
+        with first_seen(records, self.seen, batch_id) as fresh:
+            added = sanction_counts(extra_large_bra_rows(fresh, self.rules), day, "retailer")
+            earlier = self.counts.read(batch_id, matching=fresh.select(day, "retailer").distinct())
+            totals = (F.sum(name).alias(name) for name in self._COUNTERS)
+            grown = added.unionByName(earlier).groupBy(*self._KEYS).agg(*totals)
+            self.counts.write(grown, batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id):
-            # A repeated batch must still run, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
-        self.counts.write(changed, batch_id)
+
+def _on_time_records(updates: DataFrame) -> DataFrame:
+    digest = row_digest(updates, _CONTENT).alias("digest")
+    return updates.where(is_on_time()).select(*_CONTENT, digest)
+
+
+def _seen_records(spark: SparkSession, folder: str) -> KeyedLog:
+    return KeyedLog(
+        spark, f"{folder}/seen", "digest binary, scraped_at timestamp", ["digest", "scraped_at"],
+        locality=utc_day("scraped_at"),
+    )

@@ -9,7 +9,6 @@ from sizerun.sources.replay import land_updates
 from sizerun.sources.tables import stream_updates
 from sizerun.streaming import offer_state
 from sizerun.streaming.feed import FeedSizeRows
-from sizerun.streaming.job import LARGE_STATE_SETTINGS
 from sizerun.streaming.updates import DailySanctions, UpdateDedup
 from tests.builders import frame, hours, listing, update, values
 
@@ -71,7 +70,6 @@ def test_updates_pass_once_and_late_ones_are_set_aside(spark, folder):
         update(6, scraped_at=hours(900), received_at=hours(100)),
         update(7, scraped_at=None, received_at=hours(100)),
     ]
-    # The watermark starts to drop rows only in the second batch after the one that moved it.
     passed = deliver(UpdateDedup(spark, folder), first, first[1:], second)
     assert values(passed, "scraped_at", "is_removed") == [
         (hours(52), None), (hours(52), False), (hours(100), None),
@@ -86,9 +84,23 @@ def test_updates_dated_before_1970_pass_too(spark, folder):
     assert values(passed, "scraped_at") == [(crawled,) for crawled in crawls]
 
 
-@pytest.mark.parametrize("state_settings", [{}, LARGE_STATE_SETTINGS], ids=["heap", "rocksdb"])
-def test_daily_counts_grow_with_each_batch(spark, folder, configure, state_settings):
-    configure(state_settings)
+def test_files_in_any_order_lose_nothing(spark, folder):
+    batches = [
+        [update(at, scraped_at=hours(at), **SOLD_OUT) for at in times]
+        for times in ([900, 0], [500], [0, 100], [1, 900], [100, 300])
+    ]
+    crawls = [0, 1, 100, 300, 500, 900]
+    dedup = UpdateDedup(spark, folder)
+    assert values(deliver(dedup, *batches), "scraped_at") == [(hours(at),) for at in crawls]
+    assert dedup.seen.history().count() == len(crawls)
+    daily = DailySanctions(spark, f"{folder}-daily")
+    daily.catch_up(stream_updates(spark, f"{folder}-landing", maxFilesPerTrigger=2))
+    assert values(daily.read(), "crawl_day", "sanctions") == [
+        (hours(at).date(), 2 if at == 1 else 1) for at in crawls[1:]
+    ]
+
+
+def test_daily_counts_grow_with_each_batch(spark, folder):
     first = [update(1, **SOLD_OUT)]
     second = [
         update(2, **SOLD_OUT), update(3, scraped_at=hours(23)), update(4, scraped_at=hours(24)),
