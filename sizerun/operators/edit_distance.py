@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sizerun.operators.joins import lookup
 from sizerun.operators.picking import first_per_key
-from sizerun.sources.workspace import materialize
+from sizerun.sources.workspace import materialize, release
 
 
 def nearest_targets(texts: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
@@ -54,34 +54,34 @@ def shortest_edit_chains(texts: DataFrame, targets: DataFrame) -> DataFrame:
 
     The search spreads outward from the targets, one hop per pass. It goes through the patterns
     that neighbours share, so a large family of near-identical texts never expands to pairs.
+    The patterns are stored once, as digests, and a pass writes only the texts that it reaches.
     """
-    keys = texts.select("text", F.lit(None).cast("string").alias("target")).unionByName(
-        targets.select(F.col("target").alias("text"), "target")
+    key = F.unhex(F.md5("text")).alias("key")
+    origins = targets.select(F.col("target").alias("text"), "target")
+    all_patterns = materialize(
+        _one_edit_patterns(texts.select("text").union(origins.select("text")).select("text", key))
     )
-    patterns = materialize(_one_edit_patterns(keys))
-    shared = patterns.groupBy("pattern").count().where(F.col("count") > 1).select("pattern")
-    open_patterns = materialize(lookup(patterns, shared, ["pattern"], "left_semi"))
-
-    reached = [keys.select("text", F.lit(0).alias("hops"), "target").limit(0)]
-    while True:
-        frontier = open_patterns.where(F.isnotnull("target"))
-        waiting = open_patterns.where(F.isnull("target")).drop("target")
-        offers = frontier.groupBy("pattern").agg(F.min("target").alias("target"))
-        found = lookup(waiting, offers, ["pattern"]).groupBy("text").agg(
-            F.min("target").alias("target")
-        )
-        open_patterns = materialize(waiting.join(found, "text", "left"))
-        newly = open_patterns.where(F.isnotnull("target"))
-        if newly.isEmpty():
-            return reduce(DataFrame.unionByName, reached).distinct()
-        reached.append(newly.select("text", F.lit(len(reached)).alias("hops"), "target"))
+    shared = all_patterns.groupBy("pattern").count().where(F.col("count") > 1).select("pattern")
+    patterns = materialize(lookup(all_patterns, shared, ["pattern"], "left_semi"))
+    release(all_patterns)
+
+    levels = [origins.select(key, "target", F.lit(0).alias("hops"))]
+    nearest = F.min("target").alias("target")
+    while not levels[-1].isEmpty():
+        offers = patterns.join(levels[-1], "key").groupBy("pattern").agg(nearest)
+        found = lookup(patterns, offers, ["pattern"]).groupBy("key").agg(nearest)
+        # A neighbour of the frontier is new, or else in the frontier or the level before it.
+        new = found.join(reduce(DataFrame.union, levels[-2:]), "key", "left_anti")
+        levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
+    release(patterns)
+    reached = texts.select("text", key).join(reduce(DataFrame.union, levels), "key")
+    return reached.select("text", "hops", "target")
 
 
 def _one_edit_patterns(keys: DataFrame) -> DataFrame:
-    """Each text with a wildcard put in place of, or before, each character, or at its end.
+    """Each `key` with its text's digests with a wildcard for, or before, a character or its end.
 
-    Two different texts are one edit apart exactly if they share such a pattern. A pattern is kept
-    as a digest so that a long text doesn't take space quadratic in its length.
+    Two different texts are one edit apart exactly if they share such a `pattern`.
     """
     at = F.col("at")
     before, after = F.left("text", at), F.substr("text", at + F.col("replaced") + 1)
@@ -89,6 +89,5 @@ def _one_edit_patterns(keys: DataFrame) -> DataFrame:
         keys.withColumn("replaced", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .where(at + F.col("replaced") <= F.length("text"))
-        .withColumn("pattern", F.unhex(F.md5(F.concat_ws(":", at, before, after))))
-        .drop("at", "replaced")
+        .select("key", F.unhex(F.md5(F.concat_ws(":", at, before, after))).alias("pattern"))
     )

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sizerun.sources.workspace import materialize
+from sizerun.sources.tables import spread
+from sizerun.sources.workspace import materialize, release
 
 
 def frequent_itemsets(
@@ -39,26 +40,36 @@ def frequent_itemsets(
     members = kinds.withColumn("item", F.explode("items"))
     singles = frequent(members, "item")
     levels = [singles.select(F.array("item").alias("itemset"), "n_baskets")]
-    growing = _extend(
+    growing = materialize(_merged(_extend(
         members.join(singles, "item", "left_semi")
         .groupBy("items", "count")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .withColumn("itemset", F.slice("rest", 1, 0))
-    )
-    for _ in range(1, max_items):
-        growing = materialize(_extend(growing))
-        levels.append(frequent(growing, "itemset"))
-        growing = growing.join(levels[-1], "itemset", "left_semi")
+    )))
+    for size in range(2, max_items + 1):
+        # Extensions are counted as they are made; only frequent ones that can grow are stored.
+        extended = _extend(spread(growing))
+        levels.append(frequent(extended, "itemset"))
+        if size < max_items:
+            stored = materialize(_merged(extended.join(levels[-1], "itemset", "left_semi")))
+            release(growing)
+            growing = stored
+    release(kinds, growing)
     return reduce(DataFrame.unionByName, levels).withColumn(
         "support", F.try_divide("n_baskets", F.lit(total))
     )
 
 
 def _extend(growing: DataFrame) -> DataFrame:
-    """Add each later item of a basket to its `itemset`, merging baskets that end alike."""
-    rest = F.slice("rest", F.col("at") + 2, F.size("rest"))
-    return (
-        growing.select("itemset", "rest", "count", F.posexplode("rest").alias("at", "item"))
-        .groupBy(F.array_append("itemset", F.col("item")).alias("itemset"), rest.alias("rest"))
-        .agg(F.sum("count").alias("count"))
+    """Add each later item of a basket to its `itemset`, with the `rest` that comes after it."""
+    return growing.select("*", F.posexplode("rest").alias("at", "item")).select(
+        F.array_append("itemset", F.col("item")).alias("itemset"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        "count",
     )
+
+
+def _merged(extended: DataFrame) -> DataFrame:
+    """The sets that can still grow, with baskets that end alike as one row."""
+    unfinished = extended.where(F.size("rest") > 0)
+    return unfinished.groupBy("itemset", "rest").agg(F.sum("count").alias("count"))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sizerun.sources.workspace import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach the columns of `table`, which has one row per key. A null key finds a null key.
@@ -18,6 +20,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(attributes, "_key", how).drop("_key")
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 256
+) -> DataFrame:
+    """An inner join in which no task pairs a left row with more than about `block_rows` others.
+
+    Adaptive execution splits a key by the bytes that go in, not by the pairs that come out. Here
+    the right rows of a crowded key are dealt to blocks, and its left rows go to each of them.
+    """
+    n_blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
+    crowded = materialize(right.groupBy(*keys).agg(n_blocks).where("_blocks > 1"))
+    # Size estimates ignore what an explode adds, so a broadcast is ruled out for the pairs.
+    if crowded.isEmpty():
+        return left.hint("merge").join(right, list(keys))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        placed = lookup(rows, crowded, keys, "left").withColumn("_block", block)
+        return placed.drop("_blocks").repartition(tasks, *keys, "_block")
+
+    to_all = dealt(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    to_one = dealt(right, F.pmod(F.xxhash64(*right.columns), blocks))
+    return to_all.hint("merge").join(to_one, [*keys, "_block"]).drop("_block")
+
+
 def broadcast_if_few(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Count a table of narrow rows and mark it for broadcast if it is short. Else it shuffles."""
     return F.broadcast(table) if table.count() <= max_rows else table

@@ -1,8 +1,10 @@
 """Exact Jaccard self-join of word sets, without comparing all pairs of a group.
 
 Small sets are joined on their possible intersections, so that only true matches ever meet, however
-common their words are. Sets with too many such subsets are joined on their rarest words instead
-(prefix filtering, after Xiao et al., "Efficient similarity joins for near duplicate detection").
+common their words are. Sets with too many such subsets are joined on two things that similar sets
+must have in common: one of their rarest words (Xiao et al., "Efficient similarity joins for near
+duplicate detection"), and all their words in one part of the vocabulary (Arasu et al., "Efficient
+exact set-similarity joins"). The first is selective if some words are rare, the second if none are.
 """
 
 import json
@@ -13,12 +15,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sizerun.operators.joins import lookup
+from sizerun.operators.joins import join_in_blocks, lookup
+from sizerun.sources.workspace import materialize
 
 # A set is small if it has at most this many words and this many possible intersections.
 _MAX_SMALL_WORDS = 32
 _MAX_SUBSETS = 128
 
+# Signatures multiply with the parts, so sets that would need more than this go without.
+_MAX_PARTS = 12
+
 _BUCKET = ["group", "shared", "count"]
 
 
@@ -34,9 +40,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members, own_count = _intersection_buckets(sets, threshold), F.size("own")
     hubs = members.where(_is_hub()).withColumnsRenamed({"id": "other_id", "own": "other_own"})
-    # Size estimates ignore what an explode adds, so a broadcast is ruled out here.
-    met = members.hint("merge").join(hubs, _BUCKET)
-    once_each = met.where(
+    once_each = join_in_blocks(members, hubs, _BUCKET).where(
         ((own_count > F.col("count")) | (F.col("id") < F.col("other_id")))
         & ~F.arrays_overlap("own", "other_own")
     )
@@ -102,35 +106,16 @@ def _with_pairs_of_large_sets(found: DataFrame, sets: DataFrame, threshold: Frac
     sets = sets.select("id", "group", "words", F.size("words").alias("size"))
     if sets.where(F.col("size") >= smallest_large).isEmpty():
         return found
-    return found.union(_pairs_by_prefix(sets, smallest_large, threshold).select(found.columns))
+    return found.union(_pairs_by_signature(sets, smallest_large, threshold).select(found.columns))
 
 
-def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction) -> DataFrame:
+def _pairs_by_signature(sets: DataFrame, min_larger_size: int, threshold: Fraction) -> DataFrame:
     """The pairs whose larger set has at least `min_larger_size` words."""
     size, other_size = F.col("size"), F.col("other_size")
-    sets = sets.where(size >= math.ceil(threshold * min_larger_size))
-    words = sets.select("id", "group", "size", F.explode("words").alias("word"))
-    rarest_first = (
-        lookup(words, words.groupBy("group", "word").count(), ["group", "word"])
-        .groupBy("id", "group", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
-    )
-
-    def prefixes(least_overlap: Fraction) -> DataFrame:
-        length = size - F.ceil(size * least_overlap.numerator / least_overlap.denominator) + 1
-        prefix = F.slice("words", 1, length.cast("int"))
-        word = F.posexplode(prefix).alias("at", "word")
-        return rarest_first.select("id", "group", "size", word)
-
-    larger = prefixes(threshold).where(size >= min_larger_size)
-    smaller = prefixes(2 * threshold / (1 + threshold)).withColumnsRenamed(
-        {"id": "other_id", "size": "other_size", "at": "other_at"}
-    )
     # Two sets can share at most the words from their first common one onward.
     most_shared = F.least(size - F.col("at"), other_size - F.col("other_at"))
     candidates = (
-        larger.hint("merge")
-        .join(smaller, ["group", "word"])
+        signature_matches(sets, min_larger_size, threshold)
         .where((other_size < size) | ((other_size == size) & (F.col("id") < F.col("other_id"))))
         .where(_reaches(threshold, most_shared, size + other_size - most_shared))
         .select("id", "other_id")
@@ -145,6 +130,47 @@ def _pairs_by_prefix(sets: DataFrame, min_larger_size: int, threshold: Fraction)
     return pairs.where(_reaches(threshold, F.col("shared_words"), F.col("all_words")))
 
 
+def signature_matches(sets: DataFrame, min_larger_size: int, threshold: Fraction) -> DataFrame:
+    """One row per signature that a large set shares with any other set."""
+    size = F.col("size")
+    sets = sets.where(size >= math.ceil(threshold * min_larger_size))
+    words = sets.select("id", "group", "size", F.explode("words").alias("word"))
+    rarest_first = materialize(
+        lookup(words, words.groupBy("group", "word").count(), ["group", "word"])
+        .groupBy("id", "group", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
+    )
+
+    def signatures(least_overlap: Fraction, largest_partner: Column) -> DataFrame:
+        length = size - F.ceil(size * least_overlap.numerator / least_overlap.denominator) + 1
+        n_parts, part = F.col("n_parts"), F.col("part")
+        choices = F.transform(F.sequence(size, largest_partner), lambda n: _n_parts(n, threshold))
+        in_part = F.filter("words", lambda word: F.pmod(F.hash(word), n_parts) == part)
+        return (
+            rarest_first.withColumn("n_parts", F.explode(F.array_distinct(choices)))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(n_parts - 1, F.lit(0)))))
+            .withColumn("part", F.xxhash64(n_parts, part, F.when(n_parts > 0, in_part)))
+            .select(
+                "id", "group", "size", "part",
+                F.posexplode(F.slice("words", 1, length.cast("int"))).alias("at", "word"),
+            )
+        )
+
+    larger = signatures(threshold, size).where(size >= min_larger_size)
+    largest = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
+    smaller = signatures(2 * threshold / (1 + threshold), largest).withColumnsRenamed(
+        {"id": "other_id", "size": "other_size", "at": "other_at"}
+    )
+    return join_in_blocks(larger, smaller, ["group", "part", "word"])
+
+
+def _n_parts(larger_size: Column, threshold: Fraction) -> Column:
+    """One more than the words in which similar sets can differ, so one part has none of them."""
+    differing = 2 * (1 - threshold) / (1 + threshold)
+    needed = F.floor(larger_size * differing.numerator / differing.denominator).cast("int") + 1
+    return F.when(needed <= _MAX_PARTS, needed).otherwise(0)
+
+
 def _reaches(threshold: Fraction, shared_words: Column, all_words: Column) -> Column:
     return shared_words * threshold.denominator >= all_words * threshold.numerator
 

@@ -154,9 +154,12 @@ def draft_rule_matches(
     lengths = range(1, _SHADE_ANCHOR_LENGTH + 1)
     fragments = F.concat(*(find_all(text, f"(?s)(?=(.{{{length}}})).", 1) for length in lengths))
     words_and_marks = find_all(text, f"(?s){WORD_CHARACTER}+|.")
-    anchors = F.array_distinct(F.when(is_color, fragments).otherwise(words_and_marks))
+    # A text is copied for each of its anchors, so only those of the hand-written rules are kept.
+    in_use = drafts.agg(F.collect_set("anchor")).scalar()
+    anchors = F.array_intersect(F.when(is_color, fragments).otherwise(words_and_marks), "in_use")
     return (
         _unclassified_texts(listings, RULE_SETS, rules)
+        .withColumn("in_use", in_use)
         .select("listing_id", "rule_set", "texts", F.explode(anchors).alias("anchor"))
         .join(drafts, ["rule_set", "anchor"])
         .where(F.exists("texts", lambda own: F.regexp_like(own, "pattern")))
