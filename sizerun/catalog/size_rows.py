@@ -12,6 +12,7 @@ from sizerun.operators.arrays import explode_column
 from sizerun.operators.ordering import Ordering, Total
 from sizerun.operators.profiling import collapse_repeats
 from sizerun.rules import BRAS, DEFAULT_RULES, EXTRA_LARGE, OK, SIZE_GROUPS, CatalogRules
+from sizerun.sources.workspace import materialize
 
 # The raw columns that decide which size rows a listing has.
 SIZE_ROW_INPUTS = ("product_name", "category", "total_sizes", "available_size")
@@ -124,25 +125,56 @@ def is_extra_large_bra() -> Column:
     return (F.col("category") == BRAS) & (F.col("size_group") == EXTRA_LARGE)
 
 
+def size_group_counts(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """Count each listing's size rows without making them.
+
+    Adds the category, the availability and `group_counts`, an array that has the `size_group`,
+    `n_rows` and `available_rows` of every group.
+    """
+
+    def counts(own: Column, group: Column) -> Column:
+        available = F.filter(own, lambda size: F.array_contains("_stock", size))
+        return F.struct(
+            group.alias("size_group"),
+            F.size(own).alias("n_rows"),
+            F.size(available).alias("available_rows"),
+        )
+
+    eligible = F.col("eligible_list")
+    by_group = F.array(*(sizes.sizes_in_groups(eligible, [group], rules) for group in SIZE_GROUPS))
+    return (
+        with_eligible_sizes(listings.where(F.isnotnull("total_sizes")), rules)
+        .transform(attributes.with_availability, rules)
+        # As a generated column, the stock list is split once and not again for every size.
+        .withColumn("_stock", F.explode(F.array(stocked_sizes(rules))))
+        .withColumn("group_counts", F.zip_with(by_group, F.lit(list(SIZE_GROUPS)), counts))
+        .drop("offered_list", "eligible_list", "_stock")
+    )
+
+
+def with_kept_sizes(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """Classify distinct listings, add `kept_list` and `n_kept`, and drop their long texts."""
+    return (
+        with_eligible_sizes(listings.where(F.isnotnull("total_sizes")), rules)
+        .withColumn("kept_list", sizes.only_groups(F.col("eligible_list"), SIZE_GROUPS, rules))
+        .withColumn("n_kept", F.size(F.array_remove(F.split("kept_list", ","), "")))
+        .transform(attributes.with_subcategory, rules)
+        .drop("offered_list", "eligible_list", "description", "page_url", "copies")
+    )
+
+
 def number_listings(
-    listings: DataFrame,
+    cleaned: DataFrame,
     ordering: Ordering,
     aliases: DataFrame | None = None,
     rules: CatalogRules = DEFAULT_RULES,
     first_id: int = 1,
 ) -> DataFrame:
-    """Clean distinct listings and reserve a range of `sales_id` values for each one's sizes.
+    """Reserve a range of `sales_id` values for each listing in a stored `with_kept_sizes`.
 
     Numbering listings rather than size rows shuffles about a tenth as many rows. The result has
-    `kept_list`, `n_kept` and `first_sales_id`; `expand_numbered` turns it into size rows.
+    `first_sales_id` and the remaining attributes; `expand_numbered` turns it into size rows.
     """
-    cleaned = (
-        with_eligible_sizes(listings.where(F.isnotnull("total_sizes")), rules)
-        .withColumn("kept_list", sizes.only_groups(F.col("eligible_list"), SIZE_GROUPS, rules))
-        .withColumn("n_kept", F.size(F.array_remove(F.split("kept_list", ","), "")))
-        .transform(attributes.with_subcategory, rules)
-        .drop("offered_list", "eligible_list", "description", "page_url", "copies")
-    )
     return (
         ordering.look_back(cleaned, first_sales_id=Total(F.col("n_kept")))
         .withColumn("first_sales_id", F.col("first_sales_id") + first_id)
@@ -180,8 +212,8 @@ def number_in_load_order(
     listings: DataFrame, aliases: DataFrame | None = None, rules: CatalogRules = DEFAULT_RULES
 ) -> DataFrame:
     """Remove repeats from raw listings and apply `number_listings` in `listing_id` order."""
-    ordering = Ordering.fit(listings, (), F.col("listing_id"))
-    return number_listings(distinct_listings(listings), ordering, aliases, rules)
+    cleaned = materialize(with_kept_sizes(distinct_listings(listings), rules))
+    return number_listings(cleaned, Ordering.fit(cleaned, (), F.col("listing_id")), aliases, rules)
 
 
 def with_size_parts(rows: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:

@@ -42,7 +42,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw JSON listings into a star schema of four CSV folders."""
     aliases = _aliases(spark, args)
     report = export_catalog(
-        spark, args.input, args.output, aliases, args.rules, args.entity_keys, args.compression
+        spark, args.input, args.output, aliases, args.rules, args.entity_keys, args.compression,
+        **dict(args.csv_option),
     )
     report.show()
 
@@ -163,6 +164,13 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--entity-keys": {"action": "store_true", "help": "one dimension row per entity"},
         "--compression": {"default": "none", "help": "codec of the CSV files, such as gzip"},
+        "--csv-option": {
+            "action": "append",
+            "nargs": 2,
+            "default": [],
+            "metavar": ("NAME", "VALUE"),
+            "help": "an option of Spark's CSV writer; may be repeated",
+        },
         "--listings": {"help": "Parquet table of listings to start from"},
         "--updates": {"help": "Parquet delivery of updates"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -177,7 +185,10 @@ def _parser() -> argparse.ArgumentParser:
         for name in names:
             command.add_argument(name, **arguments[name])
 
-    add(export, "input", "output", "--aliases", "--rules", "--entity-keys", "--compression")
+    add(
+        export, "input", "output", "--aliases", "--rules", "--entity-keys", "--compression",
+        "--csv-option",
+    )
     add(findings, "star", "--entity-keys", "--rows")
     add(audit, "star", "--entity-keys")
     add(ingest, "input", "output")

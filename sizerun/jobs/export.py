@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog import star
-from sizerun.catalog.size_rows import expand_numbered, number_listings
+from sizerun.catalog.size_rows import expand_numbered, number_listings, with_kept_sizes
 from sizerun.functions.text import text_digest
 from sizerun.operators.ordering import Ordering
-from sizerun.operators.profiling import collapse_repeats, repeat_audit
+from sizerun.operators.profiling import repeat_audit
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.sources import json_feed
 from sizerun.sources.csv_folders import read_csv, write_csv
 from sizerun.sources.tables import spread
-from sizerun.sources.workspace import materialize
+from sizerun.sources.workspace import materialize, release
 
-# The console report lists this many raw columns; `ExportReport.raw_columns` has them all.
-_SHOWN_RAW_COLUMNS = 500
+# The folder beside the four tables that holds the type and null count of every raw column.
+RAW_COLUMNS = "raw_columns"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class ExportReport:
     def show(self) -> None:
         """Print the profile of the input, and the schema and first rows of each table."""
         print("Raw columns")
-        self.raw_columns.orderBy("field_name").show(_SHOWN_RAW_COLUMNS, truncate=False)
+        self.raw_columns.orderBy("field_name").show(self.raw_columns.count(), truncate=False)
         print("Rows before and after removing repeats")
         self.row_counts.show()
         for table, rows in self.previews.items():
@@ -60,6 +60,7 @@ def export_catalog(
     rules: CatalogRules = DEFAULT_RULES,
     entity_keys: bool = False,
     compression: str = "none",
+    **csv_options: str | bool,
 ) -> ExportReport:
     """Clean the JSON listings at `input_path` and replace the four CSV folders under `output`.
 
@@ -69,30 +70,33 @@ def export_catalog(
     Args:
         spark: The session.
         input_path: A file, folder or glob of line-delimited JSON.
-        output: The folder that receives one folder per table.
+        output: The folder that receives one folder per table, and the profile in `raw_columns`.
         aliases: The brand dictionary; by default the built-in one.
         rules: How to classify and score listings.
         entity_keys: Give the dimensions one row per entity instead of one per size row.
         compression: The codec of the CSV files, such as "gzip".
+        csv_options: Options of Spark's CSV writer, such as `csv_folders.TRIMMED_DIALECT`.
     """
     lines = spread(json_feed.read_lines(spark.read, input_path))
-    parsed = json_feed.parse_open_records(lines)
-    digest = text_digest(parsed.columns)
-    records = materialize(collapse_repeats(parsed).withColumn("digest", digest))
-
-    ordering = Ordering.fit(records, (), F.xxhash64("digest"), ties=["digest"])
-    numbered = materialize(
-        number_listings(records.drop("other_fields", "corrupt_record"), ordering, aliases, rules)
-    )
+    records = json_feed.distinct_records(lines)
+    digested = records.withColumn("digest", text_digest(records.drop("copies").columns))
+    cleaned = materialize(with_kept_sizes(digested.drop("other_fields", "corrupt_record"), rules))
+    ordering = Ordering.fit(cleaned, (), F.xxhash64("digest"), ties=["digest"])
+    numbered = materialize(number_listings(cleaned, ordering, aliases, rules))
+    release(cleaned)
     size_rows = expand_numbered(numbered, rules)
     if entity_keys:
         tables = heads = star.entity_star(numbered, rules)
     else:
         tables = star.row_star(size_rows)
         heads = star.row_star(star.first_size_rows(numbered, rules))
-    write_star(tables, output, compression)
+    with ThreadPoolExecutor(1) as pool:
+        profiling = pool.submit(inheritable_thread_target(spark)(json_feed.null_counts), lines)
+        write_star(tables, output, compression, **csv_options)
+    raw_columns = profiling.result()
+    write_csv(raw_columns, f"{output}/{RAW_COLUMNS}", compression, **csv_options)
     return ExportReport(
-        raw_columns=json_feed.null_counts(lines),
+        raw_columns=raw_columns,
         row_counts=repeat_audit(records),
         size_rows=size_rows,
         tables=tables,
@@ -100,12 +104,14 @@ def export_catalog(
     )
 
 
-def write_star(tables: star.Star, output: str, compression: str = "none") -> None:
+def write_star(
+    tables: star.Star, output: str, compression: str = "none", **csv_options: str | bool
+) -> None:
     """Replace one CSV folder per table under `output`. The writes share the cluster."""
     spark = tables[star.FACT].sparkSession
 
     def write(table: str) -> None:
-        write_csv(tables[table], f"{output}/{table}", compression)
+        write_csv(tables[table], f"{output}/{table}", compression, **csv_options)
 
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), table) for table in tables]

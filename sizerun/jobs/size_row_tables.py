@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog.offers import FROM_LISTINGS, FROM_UPDATES, is_removal
-from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, number_listings
+from sizerun.catalog.size_rows import (
+    SIZE_ROW_TYPES,
+    expand_numbered,
+    number_listings,
+    with_kept_sizes,
+)
 from sizerun.functions.dates import utc_day
 from sizerun.functions.text import row_digest
 from sizerun.operators.joins import not_yet_in
@@ -18,6 +23,7 @@ from sizerun.operators.profiling import collapse_repeats
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import RECORD_COLUMNS
 from sizerun.sources.delivery_log import DeliveryLog
+from sizerun.sources.file_system import exists, write_new_file
 from sizerun.sources.workspace import materialize
 
 _LINEAGE_TYPES = {
@@ -49,8 +55,9 @@ def _new_listings(
     if stored is not None:
         records = not_yet_in(materialize(records), stored, "digest")
         last_id = stored.agg(F.max("sales_id")).first()[0] or 0
-    ordering = Ordering.fit(delivered, (), F.col("source_id"))
-    return number_listings(records, ordering, aliases, rules, first_id=last_id + 1)
+    cleaned = materialize(with_kept_sizes(records, rules))
+    ordering = Ordering.fit(cleaned, (), F.col("source_id"))
+    return number_listings(cleaned, ordering, aliases, rules, first_id=last_id + 1)
 
 
 class AppendOnlySizeRows:
@@ -86,7 +93,12 @@ class AppendOnlySizeRows:
 
 
 class DailySizeRows:
-    """Size rows in one folder per `crawl_day`, the UTC day on which their listing was read."""
+    """Size rows in one folder per `crawl_day`, the UTC day on which their listing was read.
+
+    A backfill first stores its days in full under `_backfills`, and replaces the folders from that
+    copy. If it is stopped midway, the next one finishes it. Finished copies can be expired, except
+    for the last.
+    """
 
     def __init__(
         self,
@@ -97,6 +109,7 @@ class DailySizeRows:
     ) -> None:
         self.spark = spark
         self.path = path
+        self.backfills = DeliveryLog(spark, f"{path}/_backfills", STORED_SCHEMA)
         self.aliases = aliases
         self.rules = rules
 
@@ -107,15 +120,25 @@ class DailySizeRows:
 
     def apply(self, updates: DataFrame) -> list[str | None]:
         """Add late updates to their days, rewrite those folders only, and return the days."""
+        self.finish_backfill()
         stored, delivery = self.read(), updates.where(~is_removal())
         added = materialize(_new_listings(delivery, FROM_UPDATES, stored, self.aliases, self.rules))
         day = F.col("crawl_day").cast("string")
         days = [text for (text,) in added.where("n_kept > 0").select(day).distinct().collect()]
         if days:
             touched = stored.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
-            self._write(touched.unionByName(self._rows_by_day(added)), "dynamic")
+            self.backfills.append(touched.unionByName(self._rows_by_day(added)))
+            self.finish_backfill()
         return days
 
+    def finish_backfill(self) -> None:
+        """Publish the days of the last backfill, unless that is known to have succeeded."""
+        last = self.backfills.next_number() - 1
+        receipt = f"{self.backfills.path}/published-{last}"
+        if last >= 0 and not exists(self.spark, receipt):
+            self._write(self.backfills.read_delivery(last), "dynamic")
+            write_new_file(self.spark, receipt, b"")
+
     def read(self) -> DataFrame:
         """All stored size rows. A filter on `crawl_day` reads only its folders."""
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)

@@ -38,7 +38,7 @@ def retailer_size_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability by retailer, category and size group, with all subtotals."""
-    return inventory.availability_cube(size_rows(inputs.distinct(spark, data_dir)))
+    return inventory.availability_cube(inputs.distinct(spark, data_dir))
 
 
 def band_cup_grid(spark: SparkSession, data_dir: str) -> DataFrame:

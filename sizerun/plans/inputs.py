@@ -9,7 +9,9 @@ from sizerun.catalog import products
 from sizerun.catalog.attributes import with_brand
 from sizerun.catalog.offers import latest
 from sizerun.catalog.size_rows import SIZE_ROW_INPUTS, distinct_listings, number_in_load_order
+from sizerun.sources.replay import land_feed_lines
 from sizerun.sources.tables import read_table, spread
+from sizerun.sources.workspace import new_folder
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,13 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_lines"))
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the archive of the raw JSON feed restored as files."""
+    folder = new_folder(spark, "feed-files")
+    land_feed_lines(feed_lines(spark, data_dir), folder)
+    return folder
+
+
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand dictionary."""
     return read_table(spark, data_dir, "brand_aliases")

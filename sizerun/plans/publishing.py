@@ -10,7 +10,6 @@ from sizerun.catalog.size_rows import expand_numbered
 from sizerun.jobs.export import export_catalog, read_star, write_star
 from sizerun.plans import inputs
 from sizerun.sources import json_feed
-from sizerun.sources.replay import land_feed_lines
 from sizerun.sources.workspace import materialize, new_folder
 
 
@@ -19,7 +18,7 @@ def catalog_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job's report goes to standard error.
     """
-    feed, aliases = _restored_feed(spark, data_dir), inputs.aliases(spark, data_dir)
+    feed, aliases = inputs.feed_files(spark, data_dir), inputs.aliases(spark, data_dir)
     report = export_catalog(spark, feed, new_folder(spark, "star"), aliases)
     with redirect_stdout(sys.stderr):
         report.show()
@@ -28,7 +27,7 @@ def catalog_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived feed read from JSON files, with a typed column for every key that it has."""
-    return json_feed.read_feed(spark, _restored_feed(spark, data_dir))
+    return json_feed.read_feed(spark, inputs.feed_files(spark, data_dir))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +83,6 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.join_star(star.entity_star(materialize(inputs.numbered(spark, data_dir))))
 
 
-def _restored_feed(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "feed-files")
-    land_feed_lines(inputs.feed_lines(spark, data_dir), folder)
-    return folder
-
-
 def _row_star(spark: SparkSession, data_dir: str) -> star.Star:
     return star.row_star(expand_numbered(inputs.numbered(spark, data_dir)))
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sizerun.catalog import attributes, star
 from sizerun.catalog.size_rows import expand_numbered, size_rows, size_tokens
 from sizerun.functions import sizes, text
-from sizerun.operators.profiling import collapse_repeats
 from sizerun.plans import inputs
 from sizerun.rules import NOT_BRA, SIZE_GROUPS
 from sizerun.sources import json_feed
@@ -21,7 +21,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the JSON feed once, however it was spelled, with its number of copies."""
-    return collapse_repeats(json_feed.parse_open_records(inputs.feed_lines(spark, data_dir)))
+    return json_feed.distinct_records(inputs.feed_lines(spark, data_dir))
 
 
 def split_size_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +134,12 @@ def flatten_brand_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category and subcategory that each listing brings, before any rule fills them."""
-    listings = attributes.with_optional_columns(inputs.listings(spark, data_dir))
-    return listings.select("listing_id", "category", "subcategory")
+    """The category and subcategory of each record of the JSON feed; null if it has no such key."""
+    shown = ("page_url", "product_name", "category", "subcategory")
+    found = json_feed.inferred_struct(inputs.feed_lines(spark, data_dir))
+    schema = StructType([found[name] for name in shown if name in found.names])
+    feed = json_feed.read_feed(spark, inputs.feed_files(spark, data_dir), schema)
+    return attributes.with_optional_columns(feed)
 
 
 def join_size_lists(spark: SparkSession, data_dir: str) -> DataFrame:

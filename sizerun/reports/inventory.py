@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import in_category, with_color_group, with_styles
+from sizerun.catalog.size_rows import size_group_counts
 from sizerun.functions.numbers import hundredths, share_of
 from sizerun.operators.arrays import explode_column
-from sizerun.rules import (
-    BRAS,
-    DEFAULT_RULES,
-    SANCTION,
-    SIZE_GROUP_PREFIXES,
-    SIZE_GROUPS,
-    CatalogRules,
-)
+from sizerun.rules import BRAS, DEFAULT_RULES, SANCTION, SIZE_GROUP_PREFIXES, CatalogRules
 from sizerun.sources.workspace import materialize
 
 
@@ -47,7 +41,7 @@ def retailer_size_matrix(size_rows: DataFrame) -> DataFrame:
     return cells.groupBy("retailer").agg(*counts, *rates)
 
 
-def availability_cube(size_rows: DataFrame) -> DataFrame:
+def availability_cube(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Availability by retailer, category and size group, with every subtotal.
 
     `grouping_level` adds 4, 2 and 1 for each of these that is totalled over. A listing has one
@@ -56,19 +50,16 @@ def availability_cube(size_rows: DataFrame) -> DataFrame:
     """
     measures = ("n_rows", "available_rows", "sanction_rows")
 
-    def listing_counts(group: str | None) -> Column:
-        is_own = F.col("size_group") == group if group else F.lit(True)
-        return F.struct(
-            F.lit(group).cast("string").alias("size_group"),
-            F.count_if(is_own).alias("n_rows"),
-            F.count_if(is_own & (F.col("is_available") == 1)).alias("available_rows"),
-            F.count_if(is_own & (F.col("status") == SANCTION)).alias("sanction_rows"),
-        )
+    def over_all_groups(name: str) -> Column:
+        return F.aggregate(f"group_counts.{name}", F.lit(0), lambda a, b: a + b).alias(name)
 
+    no_group = F.lit(None).cast("string").alias("size_group")
+    overall = F.struct(no_group, over_all_groups("n_rows"), over_all_groups("available_rows"))
+    sanctioned = F.when(F.col("status") == SANCTION, F.col("n_rows")).otherwise(0)
     cells = (
-        size_rows.groupBy("listing_id", "retailer", "category")
-        .agg(F.array(*map(listing_counts, (*SIZE_GROUPS, None))).alias("counts"))
-        .select("retailer", "category", F.inline("counts"))
+        size_group_counts(listings, rules)
+        .select("retailer", "category", "status", F.inline(F.array_append("group_counts", overall)))
+        .withColumn("sanction_rows", sanctioned)
         .where(F.col("n_rows") > 0)
         .groupBy("retailer", "category", "size_group")
         .agg(*(F.sum(name).alias(name) for name in measures), F.count("*").alias("n_listings"))

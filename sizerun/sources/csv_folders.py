@@ -13,16 +13,18 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # Values may hold line breaks, so a reader can't split a file. This keeps its tasks small.
 MAX_ROWS_PER_FILE = 2_000_000
 
+_LOSSLESS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
-    """Replace the CSV folder at `path`. Every file starts with a header."""
-    rows.write.mode("overwrite").options(
-        **_DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=MAX_ROWS_PER_FILE,
-        compression=compression,
-    ).csv(path)
+# What Spark writes unless told otherwise: text is trimmed, and quotes are escaped by a backslash.
+TRIMMED_DIALECT = {
+    "escape": "\\", "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True,
+}
+
+
+def write_csv(rows: DataFrame, path: str, compression: str = "none", **options: str | bool) -> None:
+    """Replace the CSV folder at `path`. `options` of Spark's CSV writer override the dialect."""
+    writer = rows.write.mode("overwrite").options(**_LOSSLESS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.option("compression", compression).options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

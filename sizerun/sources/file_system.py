@@ -14,6 +14,12 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     file_system, target = _locate(spark, path)

@@ -1,43 +1,41 @@
 """The crawler's feed: line-delimited JSON, one record or one array of records per line.
 
 Values are kept as the text that was written, so that a price of 39.50 equals "39.50" and differs
-from 39.5. Spark's parser would reformat numbers, so they are put in quotes first, behind a mark
-that tells them from real strings.
+from 39.5. Spark's parser would reformat numbers, so they are put in quotes first, behind a mark.
+Strings that could be taken for anything else get another mark. One parse then gives both the text
+and the JSON kind of every value, and every reader here starts from that parse.
 """
 
 import json
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from sizerun.operators.profiling import collapse_repeats
 from sizerun.schemas import LISTING_FIELDS
+from sizerun.sources.workspace import materialize
 
 # The field under which malformed lines appear in an inferred schema.
 CORRUPT_FIELD = "_corrupt_record"
 
-# A feed with more keys than this can't be read as one column per key.
-MAX_INFERRED_COLUMNS = 2_000
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Two of the code points that Unicode sets aside for a program's own use.
-_NUMBER_MARK = chr(0xFDD0) + chr(0xFDD1)
-_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_NUMBER_MARK, _STRING_MARK = chr(0xFDD0), chr(0xFDD1)
+
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING = f'"{_REST_OF_STRING}'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)({_NUMBER})(?!\s*:)'
-_WITH_NUMBER_QUOTED = "$1" + json.dumps(f"{_NUMBER_MARK}$2").replace("\\", "\\\\")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# The type of a JSON value, by the first letters of its variant schema. JSON null has none.
-_VALUE_TYPES = {
-    "BIG": "long",
-    "DEC": "double",
-    "DOU": "double",
-    "BOO": "boolean",
-    "STR": "string",
-    "ARR": "array",
-    "OBJ": "struct",
-}
+_MISLEADING_START = rf'(?:[{{\[{_NUMBER_MARK}{_STRING_MARK}]|[a-z]{{0,4}}+\\u|true"|false")'
+_NULL_MEMBERS = rf"(?:{_STRING}:null,?)++"
+_UP_TO_NEXT_NULL_MEMBERS = (
+    rf'\G((?:[^",]++|{_STRING}(?!:null)|,(?!{_NULL_MEMBERS}\}}))*+),?{_NULL_MEMBERS}'
+)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -47,24 +45,46 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed under its inferred schema: one column per key, in alphabetical order.
+def read_feed(
+    spark: SparkSession, path: str, schema: str | T.StructType | None = None
+) -> DataFrame:
+    """The feed with a typed column per key, under a declared schema or the inferred one.
 
-    Arrays and objects stay JSON text. Malformed lines, if any, are in `_corrupt_record`.
+    Inferred columns come in alphabetical order, with arrays and objects as arrays and structs.
+    Malformed lines are in `_corrupt_record`. A value that doesn't fit a declared type is null.
     """
     lines = read_lines(spark.read, path)
-    schema = infer_schema(lines).select("field_name", "inferred_type")
-    fields = schema.take(MAX_INFERRED_COLUMNS + 1)
-    if len(fields) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The feed at {path} has too many keys; use parse_open_records instead")
+    if schema is None:
+        schema = inferred_struct(lines)
+
+    def column(field: T.StructField) -> Column:
+        text = F.col("texts")[field.name]
+        if field.name == CORRUPT_FIELD:
+            text = F.coalesce("corrupt_record", text)
+        if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            return F.from_json(text, field.dataType).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
+
+    texts = F.transform_values("record", lambda _, text: _as_written(text))
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _text_records(lines).withColumn("texts", texts).select(*map(column, fields))
+
+
+def inferred_struct(lines: DataFrame) -> T.StructType:
+    """The schema that all records fit. Where values differ in kind, their text is kept."""
+    text, kind = F.col("text"), F.col("kind")
+    stand_ins = F.create_map(*map(F.lit, ("long", "0", "double", "0e0", "boolean", "true")))
+    sample = F.when(_is_nested(text), _as_written(text)).otherwise(stand_ins[kind])
+    any_string = F.lit("").cast("variant")
+    value = F.when(kind.isNotNull(), F.coalesce(F.try_parse_json(sample), any_string))
+    shapes = _entries(lines).groupBy("field_name").agg(F.schema_of_variant_agg(value).alias("type"))
 
-    def column(name: str, kind: str) -> Column:
-        if name == CORRUPT_FIELD:
-            return F.col("corrupt_record").alias(name)
-        text = _as_written(F.col("record")[name])
-        return text.cast("string" if kind in ("array", "struct") else kind).alias(name)
+    def parsed(shape: str) -> T.DataType:
+        return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda m: m[1] or "STRUCT<", shape))
 
-    return _text_records(lines).select(*(column(*field) for field in sorted(fields)))
+    found = sorted(shapes.dropna().collect())
+    types = {shape: _storable(parsed(shape)) for shape in {shape for _, shape in found}}
+    return T.StructType([T.StructField(name, types[shape]) for name, shape in found])
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
@@ -81,20 +101,29 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> D
     )
 
 
-def parse_open_records(lines: DataFrame) -> DataFrame:
-    """Like `parse_records`, but no key is lost, however many the feed has.
+def distinct_records(lines: DataFrame) -> DataFrame:
+    """Each record once, with its `copies`. Like `parse_records`, but no key is lost.
 
-    Keys beyond the listing fields go to `other_fields`, sorted and without those that are null,
-    so that two records with the same content give equal rows.
+    Keys beyond the listing fields go to `other_fields`. Records are the same if they differ only
+    in the order of keys, in keys that are null, or in quotes around numbers, at any depth.
     """
     others = F.map_filter("record", lambda key, text: text.isNotNull() & ~key.isin(*LISTING_FIELDS))
-    others = F.transform_values(others, lambda _, text: _with_keys_sorted(text))
-    in_order = F.map_from_entries(F.sort_array(F.map_entries(others)))
-    return (
-        _text_records(lines)
-        .withColumn("other_fields", F.replace(F.to_json(in_order), F.lit(_NUMBER_MARK)))
-        .select(*map(_field, LISTING_FIELDS), "other_fields", "corrupt_record")
+    others = F.transform_values(others, lambda _, text: _canonical(text))
+    listed = F.array(*(F.col("record")[name] for name in LISTING_FIELDS))
+    spellings = materialize(collapse_repeats(_text_records(lines).select(
+        *map(_field, LISTING_FIELDS),
+        F.to_json(F.map_from_entries(F.sort_array(F.map_entries(others)))).alias("other_fields"),
+        "corrupt_record",
+        F.when(F.exists(listed, _is_nested), F.transform(listed, _canonical)).alias("canonical"),
+    )))
+    # Listing fields stay as written, so the few records with a nested one are merged separately.
+    merged = (
+        spellings.where(F.isnotnull("canonical"))
+        .groupBy("canonical", "other_fields", "corrupt_record")
+        .agg(F.min(F.struct(*LISTING_FIELDS)).alias("listed"), F.sum("copies").alias("copies"))
+        .select("listed.*", "other_fields", "corrupt_record", "copies")
     )
+    return spellings.where(F.isnull("canonical")).drop("canonical").unionByName(merged)
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
@@ -107,23 +136,26 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 def null_counts(lines: DataFrame) -> DataFrame:
     """One row per key, with its type and the number of records in which it is null or absent."""
-    absent = F.max("n_present").over(Window.partitionBy()) - F.col("n_present")
-    counts = _key_counts(lines).withColumn("nulls", absent + F.col("n_null"))
-    return counts.where(F.isnotnull("field_name")).select("field_name", "inferred_type", "nulls")
+    counts = materialize(_key_counts(lines))
+    n_records = counts.agg(F.max("n_present")).scalar()
+    nulls = (n_records - F.col("n_present") + F.col("n_null")).alias("nulls")
+    return counts.where(F.isnotnull("field_name")).select("field_name", "inferred_type", nulls)
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """Each record's keys with the `text` and `kind` of their values, and one row with none."""
+    record = F.coalesce("record", F.create_map(F.lit(CORRUPT_FIELD), F.lit("")))
+    no_entry = F.lit(None).cast("struct<key string, value string>")
+    entry = F.inline(F.array_append(F.map_entries(record), no_entry)).alias("field_name", "text")
+    return _text_records(lines).select("file_name", entry).withColumn("kind", _kind(F.col("text")))
 
 
 def _key_counts(lines: DataFrame) -> DataFrame:
     """The inferred schema, and one more row with a null `field_name` that counts all records."""
-    record = F.coalesce("record", F.create_map(F.lit(CORRUPT_FIELD), F.lit("").cast("variant")))
-    no_entry = F.lit(None).cast("struct<key string, value variant>")
-    entry = F.explode(F.array_append(F.map_entries(record), no_entry)).alias("entry")
-    type_names = F.create_map(*(F.lit(text) for pair in _VALUE_TYPES.items() for text in pair))
-    own_type = type_names[F.left(F.schema_of_variant("entry.value"), F.lit(3))]
-    types = F.sort_array(F.collect_set("type"))
+    types = F.sort_array(F.collect_set("kind"))
     return (
-        _records(lines, F.col("raw_line"), "variant")
-        .select("file_name", entry)
-        .groupBy(F.col("entry.key").alias("field_name"), "file_name", own_type.alias("type"))
+        _entries(lines)
+        .groupBy("field_name", "file_name", "kind")
         .count()
         .groupBy("field_name")
         .agg(
@@ -132,27 +164,22 @@ def _key_counts(lines: DataFrame) -> DataFrame:
             .otherwise("string")
             .alias("inferred_type"),
             F.sum("count").alias("n_present"),
-            F.sum(F.when(F.isnull("type"), F.col("count")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(F.isnull("kind"), F.col("count")).otherwise(0)).alias("n_null"),
             F.count_distinct("file_name").alias("n_files"),
         )
     )
 
 
 def _text_records(lines: DataFrame) -> DataFrame:
-    quoted = F.regexp_replace("raw_line", _UP_TO_NEXT_NUMBER, _WITH_NUMBER_QUOTED)
-    return _records(lines, quoted, "string")
-
-
-def _records(lines: DataFrame, json_text: Column, value_type: str) -> DataFrame:
-    """Replace `raw_line` by `item_pos`, `record` (a map) and `corrupt_record`."""
+    """Replace `raw_line` by `item_pos`, `record` (a map of marked texts) and `corrupt_record`."""
     # Parsing into a struct would pass over a damaged value and call the rest a record.
-    record_type = f"map<string, {value_type}>"
+    record_type = "map<string, string>"
     line = F.col("raw_line")
     is_array = line.rlike(r"\A\s*\[")
     # The parser ignores whatever follows the first value. Making the line the first of two
     # array elements forces it to read to the end.
     opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, "").otherwise("]")
-    enclosed = F.concat(opening, json_text, closing, F.lit(",[]]"))
+    enclosed = F.concat(opening, _marked(line), closing, F.lit(",[]]"))
     records = F.get("parsed", 0)
     is_well_formed = (
         (F.array_size("parsed") == 2)
@@ -181,19 +208,78 @@ def _last_of_each_key(record: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
+def _up_to_next_value(start: str) -> str:
+    """Pattern whose first group runs up to the quote of the next string value with this start."""
+    return rf'\G((?:[^"]++|"(?!{start}){_REST_OF_STRING}|{_STRING}(?=\s*:))*+)"'
+
+
+def _marked(line: Column) -> Column:
+    def opening(mark: str) -> str:
+        return json.dumps(mark)[:-1].replace("\\", "\\\\")
+
+    misleading = f"{_up_to_next_value(_MISLEADING_START)}({_REST_OF_STRING})"
+    with_strings = F.when(
+        line.rlike(f'"{_MISLEADING_START}'),
+        F.regexp_replace(line, misleading, f"$1{opening(_STRING_MARK)}$2"),
+    ).otherwise(line)
+    return F.regexp_replace(with_strings, _UP_TO_NEXT_NUMBER, f'$1{opening(_NUMBER_MARK)}$2"')
+
+
+def _is_nested(text: Column) -> Column:
+    return text.startswith("{") | text.startswith("[")
+
+
+def _kind(text: Column) -> Column:
+    """The type of a marked value; null for JSON null."""
+    is_long = ~text.rlike("[.eE]") & F.substr(text, F.lit(2)).try_cast("long").isNotNull()
+    return (
+        F.when(text.startswith(_NUMBER_MARK), F.when(is_long, "long").otherwise("double"))
+        .when(text.startswith("{"), "struct")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.isNotNull(), "string")
+    )
+
+
+def _unmarked(text: Column, if_nested: Column) -> Column:
+    is_marked = text.startswith(_NUMBER_MARK) | text.startswith(_STRING_MARK)
+    content = F.substr(text, F.lit(2))
+    return F.when(is_marked, content).when(_is_nested(text), if_nested).otherwise(text)
+
+
+def _without_inner_marks(nested: Column) -> Column:
+    either = f"[{_NUMBER_MARK}{_STRING_MARK}]"
+    marked = f"{_up_to_next_value(either)}{either}({_REST_OF_STRING})"
+    return F.regexp_replace(nested, marked, '$1"$2')
+
+
 def _as_written(text: Column) -> Column:
-    """Undo the quoting of numbers, also of those inside a nested value."""
-    unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
-    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+    """A marked value as the feed has it: a string's content, or compact JSON."""
+    numbers = f'{_up_to_next_value(_NUMBER_MARK)}{_NUMBER_MARK}([^"]*)"'
+    return _unmarked(text, _without_inner_marks(F.regexp_replace(text, numbers, "$1$2")))
+
+
+def _canonical(text: Column) -> Column:
+    """Like `_as_written`, but nested values have sorted keys, none null, and quoted numbers."""
+    quoted = _without_inner_marks(text)
+    in_order = F.coalesce(F.to_json(F.try_parse_json(quoted)), quoted)
+    return _unmarked(text, F.regexp_replace(in_order, _UP_TO_NEXT_NULL_MEMBERS, "$1"))
 
 
 def _field(name: str) -> Column:
     return _as_written(F.col("record")[name]).alias(name)
 
 
-def _with_keys_sorted(text: Column) -> Column:
-    """The text of a nested value with its keys in order; any other text as it is."""
-    rewritten = F.to_json(F.try_parse_json(text))
-    # Reordering keeps the length, which sets it apart from tidying a string that looks like JSON.
-    is_nested = text.contains('":') & (F.length(rewritten) == F.length(text))
-    return F.when(is_nested, rewritten).otherwise(text)
+def _storable(inferred: T.DataType) -> T.DataType:
+    """A variant's schema in the types of a JSON reader, with text for mixed or unknown values."""
+    match inferred:
+        case T.ArrayType():
+            return T.ArrayType(_storable(inferred.elementType))
+        case T.StructType() if inferred.fields:
+            fields = [T.StructField(own.name, _storable(own.dataType)) for own in inferred]
+            return T.StructType(fields)
+        case T.DecimalType() | T.DoubleType():
+            return T.DoubleType()
+        case T.LongType() | T.BooleanType():
+            return inferred
+    return T.StringType()

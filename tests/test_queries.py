@@ -1,4 +1,4 @@
-"""Every named query against its SQL or a brute-force version, on three very different inputs."""
+"""Every named query against its SQL or a brute-force version, on four very different inputs."""
 
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -27,10 +27,14 @@ class Outcome(NamedTuple):
     plan: str
 
 
-@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["supplied", "odd", "awkward", "empty"])
 def data_dir(request, data_root, tmp_path_factory):
     if request.param == "supplied":
         return str(data_root / "sf0.001")
+    if request.param == "odd":
+        if not (data_root / "odd").is_dir():
+            pytest.skip("There is no folder of tables with nulls and repeats beside the others")
+        return str(data_root / "odd")
     write = write_awkward_tables if request.param == "awkward" else write_tables
     return write(tmp_path_factory.mktemp(request.param))
 
@@ -79,6 +83,11 @@ def test_feed_readers_agree_on_the_number_of_records(outcome, data_dir):
     assert sum(outcome("dedup_rows").rows["copies"].to_pylist()) == expected
 
 
+def test_a_feed_without_subcategories_gains_the_column(outcome, data_dir):
+    rows, ingested = outcome("optional_columns").rows, outcome("feed_ingest").rows
+    assert_same_table(*(table.select(["category", "subcategory"]) for table in (rows, ingested)))
+
+
 def test_exported_feed_equals_the_size_rows_of_its_distinct_records(outcome, data_dir, tmp_path):
     exported = outcome("catalog_star_export").rows.sort_by("sales_id")
     expected = run_sql(sql_for("star_csv_join"), feed_as_listings(data_dir, tmp_path))

@@ -1,15 +1,21 @@
 """Properties of the plans that only matter on large or skewed input."""
 
+import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from sizerun.operators.joins import lookup
+from sizerun.operators import edit_distance, itemsets
+from sizerun.operators.joins import join_in_blocks, lookup
 from sizerun.operators.ordering import Ordering
+from sizerun.operators.set_similarity import signature_matches
 from sizerun.plans import QUERIES
+from sizerun.sources.delivery_log import KeyedLog
 from sizerun.sources.replay import land_updates
 from sizerun.sources.tables import spread, stream_updates
+from sizerun.sources.workspace import materialize
 from sizerun.streaming.offer_state import StatusAlerts
 from tests.builders import frame, update
 
@@ -84,3 +90,63 @@ def test_only_an_input_with_few_splits_is_spread(spark, tmp_path):
     spark.range(0, 1000, numPartitions=cores).write.parquet(f"{tmp_path}/many")
     many = spark.read.parquet(f"{tmp_path}/many")
     assert spread(many) is many
+
+
+@pytest.mark.parametrize("name", ["availability_cube", "catalog_size_rows"])
+def test_listings_are_neither_regrouped_nor_deduplicated_twice(plan, name):
+    text = plan(name)
+    assert "hashpartitioning(listing_id" not in text
+    assert len(re.findall(r"Exchange hashpartitioning\(product_name", text)) <= 1
+
+
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    state = KeyedLog(spark, str(tmp_path), "id bigint", ["id"])
+    state.append(spark.range(200_000))
+    near = state.history(near=spark.range(2))
+    assert {0, 1} <= {row.id for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000
+
+
+def test_long_names_over_few_words_rarely_meet(spark):
+    chance, words = random.Random(0), [f"word{at}" for at in range(60)]
+    rows = [(at, "brand", chance.sample(words, 16), 16) for at in range(8_000)]
+    sets = frame(spark, "id bigint, group string, words array<string>, size int", rows)
+    assert signature_matches(sets, 15, Fraction(4, 5)).count() < 50 * len(rows)
+
+
+def test_the_pairs_of_a_crowded_key_are_made_in_several_tasks(spark):
+    left = spark.range(2_000).withColumn("key", F.expr("id DIV 2000"))
+    pairs = join_in_blocks(left, left.toDF("other", "key"), ["key"], block_rows=100)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000**2 > 2 * max(per_task)
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The columns and the number of rows of each stage that the searches store."""
+    stages = []
+
+    def record(rows):
+        table = materialize(rows)
+        stages.append((table.columns, table.count()))
+        return table
+
+    for module in (edit_distance, itemsets):
+        monkeypatch.setattr(module, "materialize", record)
+    return stages
+
+
+def test_the_largest_itemsets_are_counted_without_being_stored(spark, staged):
+    chance = random.Random(0)
+    baskets = [(chance.sample("abcdefghijklmnopqrst", 12),) for _ in range(100)]
+    itemsets.frequent_itemsets(frame(spark, "items array<string>", baskets), 3, Fraction(1, 10))
+    assert max(count for _, count in staged) < 100 * 12 * 11 / 2
+
+
+def test_a_chain_search_stores_no_texts_and_only_its_frontier(spark, staged):
+    texts = frame(spark, "text string", [("x" * 200 + "y" * hops,) for hops in range(1, 5)])
+    edit_distance.shortest_edit_chains(texts, frame(spark, "target string", [("x" * 200,)]))
+    assert all("text" not in columns for columns, _ in staged)
+    assert [count for _, count in staged[2:]] == [1, 1, 1, 1, 0]

@@ -1,5 +1,6 @@
 """The JSON feed, CSV folders, delivery logs and the shared folder."""
 
+import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sizerun.jobs.export import export_catalog
 from sizerun.sources import json_feed, workspace
-from sizerun.sources.csv_folders import read_csv, write_csv
+from sizerun.sources.csv_folders import TRIMMED_DIALECT, read_csv, write_csv
 from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
 from sizerun.sources.replay import deliveries
 from tests.builders import feed_lines, frame, in_order, values
@@ -62,15 +64,69 @@ def test_a_very_long_line_is_read_whole(spark):
     assert values(parsed.select(F.length("description"), "mrp")) == [(400_000, "1.10")]
 
 
-def test_spellings_of_one_record_give_equal_open_rows(spark):
+def test_spellings_of_one_record_count_once(spark):
     same = [
         '{"mrp":1.50,"box":{"a":1,"b":2},"id":7}',
         '[{"id":"7", "gone":null, "box":{"b":2, "a":1}, "mrp":"1.50"}]',
         '{"id":8,"mrp":1.50,"box":{"a":1,"b":2},"id":7}',
     ]
-    different = [same[0].replace("1.50", "1.5"), same[0].replace("id", "ID")]
-    assert json_feed.parse_open_records(lines(spark, *same)).distinct().count() == 1
-    assert json_feed.parse_open_records(lines(spark, *same, *different)).distinct().count() == 3
+    same.append('{"mrp":1.50,"box":{"_":null,"a":"1","b":2,"c":null,"d":null},"id":7}')
+    nested_field = ['{"color":{"b":1,"a":2}}', '{"color":{"a":2,"b":1}}']
+    different = [
+        same[0].replace("1.50", "1.5"),
+        same[0].replace("id", "ID"),
+        r'{"x":"{\"a\":1,\"b\":2}"}',
+        r'{"x":"{\"b\":2,\"a\":1}"}',
+    ]
+    found = json_feed.distinct_records(lines(spark, *same, *nested_field, *different))
+    assert values(found, "copies") == [(1,), (1,), (1,), (1,), (2,), (4,)]
+
+
+def test_strings_are_never_taken_for_other_values(spark):
+    texts = ["true", "[1]", "{}", "12", "\ufdd0", "\ufdd1x", 'a\ufdd0\ufdd1b"c', "\ufdd05", "\\u"]
+    written = [
+        json.dumps({"color": text, "mrp": {text: [text, 1.5]}}, ensure_ascii=escaped)
+        for text in texts
+        for escaped in (True, False)
+    ]
+    written += ['{"color":"tru\\u0065","mrp":{"a":1,"b":2}}', '{"n":' + "1" * 1_200 + "}"]
+    feed = lines(spark, *written, '{"x":{"a":1,"a":2}}')
+    parsed = values(json_feed.parse_records(feed), "line_id", "color", "mrp")
+    assert [row[1:] for row in parsed[:-1]] == [
+        (item.get("color"), item.get("mrp")) for line in written for item in parse_line(line)
+    ]
+    assert values(json_feed.infer_schema(feed), "field_name", "inferred_type") == [
+        ("color", "string"), ("mrp", "struct"), ("n", "double"), ("x", "struct"),
+    ]
+
+
+def test_nested_values_become_structs_and_a_schema_may_be_declared(spark, tmp_path):
+    text = '{"ship":{"days":2,"a b":1}}\n{"ship":{"days":2.5,"a b":"x","free":true},"n":"?"}'
+    (tmp_path / "feed.json").write_text(text)
+    assert values(json_feed.read_feed(spark, str(tmp_path)).select("ship.*")) == [
+        ("1", 2.0, None), ("x", 2.5, True),
+    ]
+    declared = json_feed.read_feed(spark, str(tmp_path), "n int, ship struct<free boolean>")
+    assert values(declared.select("n", "ship.free")) == [(None, None), (None, True)]
+
+
+def test_a_feed_with_thousands_of_keys_is_scanned_and_profiled(spark, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    wide = {f"key{at:04d}": at for at in range(2_100)}
+    (tmp_path / "feed" / "a.json").write_text(json.dumps(wide) + '\n{"total_sizes":"42D"}')
+    feed = json_feed.read_feed(spark, f"{tmp_path}/feed")
+    assert feed.columns == [*wide, "total_sizes"]
+    assert values(feed, "key2099", "total_sizes") == [(None, "42D"), (2099, None)]
+    export_catalog(spark, f"{tmp_path}/feed", f"{tmp_path}/star").show()
+    assert "key2099" in capsys.readouterr().out
+    assert spark.read.csv(f"{tmp_path}/star/raw_columns", header=True).count() == 2_101
+
+
+def test_csv_options_choose_another_dialect(spark, tmp_path):
+    rows = frame(spark, "a string, b string, c string, d string", [(' 5" ', " ", None, "a\\b")])
+    write_csv(rows.coalesce(1), str(tmp_path / "out"), **TRIMMED_DIALECT)
+    (written,) = (tmp_path / "out").glob("*.csv")
+    assert written.read_text() == 'a,b,c,d\n"5\\"","",,a\\b\n'
 
 
 def test_feed_files_are_read_under_their_inferred_schema(spark, tmp_path):
@@ -79,12 +135,12 @@ def test_feed_files_are_read_under_their_inferred_schema(spark, tmp_path):
     (tmp_path / "feed.json").write_bytes(text.encode())
     feed = json_feed.read_feed(spark, str(tmp_path))
     assert feed.dtypes == [
-        ("_corrupt_record", "string"), ("n", "bigint"), ("ok", "boolean"), ("tags", "string"),
-        ("x", "double"),
+        ("_corrupt_record", "string"), ("n", "bigint"), ("ok", "boolean"),
+        ("tags", "array<bigint>"), ("x", "double"),
     ]
     assert values(feed) == [
         (None, None, None, None, None),
-        (None, 1, None, "[1]", 1.0),
+        (None, 1, None, [1], 1.0),
         (None, 2, True, None, 2.5),
         ('{"n":', None, None, None, None),
     ]
@@ -143,3 +199,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_stages_are_released(spark, tmp_path):
+    stage = workspace.materialize(spark.range(3))
+    given = workspace.write_table(spark.range(3), str(tmp_path / "given"))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (stage, given)]
+    workspace.release(stage, given)
+    assert [file.exists() for file in files] == [False, True]

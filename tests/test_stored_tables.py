@@ -100,3 +100,22 @@ def test_the_current_catalog_does_not_depend_on_the_order_of_deliveries(spark, t
         (1, "listings", 1, "40"), (3, "updates", 14, None), (4, "updates", 15, "40"),
     ]
     assert values(catalog.rejected.read(), "update_id") == [(16,), (17,)]
+
+
+def test_a_backfill_that_stops_after_emptying_a_day_is_finished_by_the_next(
+    spark, tmp_path, monkeypatch
+):
+    table = DailySizeRows(spark, str(tmp_path / "rows"))
+    table.load(frame(spark, "listings", [listing(1), listing(2, scraped_at=hours(30))]))
+    late = frame(spark, "listing_updates", [update(1, scraped_at=hours(2))])
+
+    def stop_midway(rows, overwrite_mode):
+        for file in (tmp_path / "rows" / f"crawl_day={hours(0).date()}").iterdir():
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_write", stop_midway)
+        table.apply(late)
+    table.apply(late)
+    assert values(table.read(), "sales_id") == [(number,) for number in range(1, 13)]
