@@ -8,7 +8,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _stage_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +50,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder inside the shared folder that lasts until Spark exits."""
-    return TemporaryFolder(spark, shared_folder(spark))
+    """A new folder inside the shared folder that lasts until Spark exits, at the longest."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the stages and temporary folders that this thread makes in a block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:

@@ -207,3 +207,12 @@ def test_only_stages_are_released(spark, tmp_path):
     files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (stage, given)]
     workspace.release(stage, given)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_scope_removes_only_the_stages_made_inside_it(spark):
+    tables = [workspace.materialize(spark.range(1))]
+    with workspace.scratch_scope():
+        tables.append(workspace.materialize(spark.range(1)))
+    tables.append(workspace.materialize(spark.range(1)))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    assert [file.exists() for file in files] == [True, False, True]
