@@ -14,7 +14,7 @@ from sizerun.llm.host_quality import keep_good_documents
 from sizerun.llm.mixing import mix_documents
 from sizerun.llm.near_dedup import drop_near_duplicates
 from sizerun.llm.queries import byte_tokens
-from sizerun.sources.workspace import materialize, release
+from sizerun.sources.workspace import scratch_scope, temporary_folder, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -54,10 +54,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each written as Parquet and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply the stages to the folder's `documents`, each written as Parquet and read again.
+
+    A stage's working tables, and the output of the one before, are freed as soon as it is done.
+    """
+    docs, previous = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
-        release(docs)
-        docs = result
+        output = temporary_folder(spark)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), output.path)
+        if previous:
+            previous.remove()
+        previous = output
     return docs
