@@ -28,6 +28,8 @@ from sizerun.streaming.job import LARGE_STATE_SETTINGS, stream_settings
 
 _DISK_BACKED_STATE = LARGE_STATE_SETTINGS | {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise each partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _LOCATOR_TYPE = "struct<file: string, row: long>"
