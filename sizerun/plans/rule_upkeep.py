@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sizerun.catalog import brands
 from sizerun.plans import inputs
-from sizerun.reports import rule_quality
+from sizerun.reports import blind_spots, rule_quality
 from sizerun.sources.tables import read_table
 
 
@@ -48,3 +48,19 @@ def brand_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmapped spellings that chains of one-letter misspellings link to an alias."""
     return brands.alias_chains(inputs.listings(spark, data_dir), inputs.aliases(spark, data_dir))
+
+
+def retailer_sizing_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retailer's sizing system, and the Extra Large sizes that centimetre bands hide."""
+    return blind_spots.sizing_systems(inputs.distinct(spark, data_dir))
+
+
+def fibre_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category is made of, by the percentages that descriptions state."""
+    return blind_spots.fibre_composition(inputs.listings(spark, data_dir))
+
+
+def sanction_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the other crawl confirms or disputes each sanctioned Extra Large bra listing."""
+    feed_lines = inputs.feed_lines(spark, data_dir)
+    return blind_spots.cross_check_sanctions(inputs.distinct(spark, data_dir), feed_lines)

@@ -1,9 +1,11 @@
 """Hand-worked cases for the reports, in case a query and its SQL share a misreading."""
 
+import json
+
 import pytest
 
 from sizerun.plans import QUERIES
-from tests.builders import hours, listing, values, write_tables
+from tests.builders import feed_lines, hours, listing, values, write_tables
 
 
 @pytest.fixture
@@ -130,3 +132,35 @@ def test_one_sanction_ranks_below_a_high_rate_on_many_listings(run):
     assert run("sanction_rate_ranking", offers, "rate_rank", "retailer", "rate_floor") == [
         (1, "Shop A", pytest.approx(0.490, abs=1e-3)), (2, "Tiny", pytest.approx(0.207, abs=1e-3)),
     ]
+
+
+def test_centimetre_bands_hide_extra_large_sizes(run):
+    offer = {"total_sizes": "75B, 95d, 110H, 110G, 34B, 77C, XL", "available_size": "75B"}
+    assert run("retailer_sizing_systems", [offer]) == [("Shop A", "metric", 1, 4, 1, 2, 0, 2)]
+
+
+def test_only_complete_statements_of_fibres_count(run):
+    texts = ["Shell 80% Nylon, 20%  silk; lining 100%silk, 0% wool", "12.5% silk 87.5% nylon"]
+    offers = [{"description": text} for text in (*texts, "60% wool", "1100% wool", None)]
+    assert run("fibre_composition", offers) == [
+        ("Bras", "nylon", 2, 1, 1.0, pytest.approx(0.6375)),
+        ("Bras", "silk", 2, 1, 1.0, pytest.approx(0.3625)),
+    ]
+
+
+def test_a_sanction_is_checked_against_the_nearest_reading(run):
+    # Two equally near, one on the bound, one beyond it, and one at the very same time.
+    readings = [(1, 5, "a"), (1, -5, "a,b,c"), (2, -72, "a,b,c"), (3, 73, "a"), (4, 1, "a,b,c")]
+    lines = feed_lines(
+        json.dumps({
+            "offer_id": offer, "scraped_at": f"{hours(at):%Y-%m-%dT%H:%M:%SZ}",
+            "total_sizes": "a,b,c,d", "available_size": stock,
+        })
+        for offer, at, stock in [*readings, (4, 0, "a"), ("03", 0, "a")]
+    )
+    offers = [{"available_size": "34B"}] * 4 + [{"available_size": "34B", "offer_id": None}, {}]
+    columns = ("listing_id", "witness_line_id", "verdict")
+    assert run("sanction_cross_check", offers, *columns, feed_lines=lines) == [
+        (1, 0, "confirmed"), (2, 2, "disputed"), (3, None, "unseen"), (4, 5, "confirmed"),
+        (5, None, "unseen"),
+    ]
