@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sizerun.operators.joins import lookup
 from sizerun.sources.workspace import materialize, release
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-10
 _MAX_STEPS = 1_000
 
 _KEY = ["side", "level"]
