@@ -120,6 +120,26 @@ def extra_large_bra_rows(listings: DataFrame, rules: CatalogRules = DEFAULT_RULE
     return size_rows(attributes.in_category(listings, BRAS, rules), rules, [EXTRA_LARGE])
 
 
+def extra_large_bras(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+    """The listings that have `extra_large_bra_rows`, for reports that count each listing once.
+
+    Adds the availability and two arrays of distinct sizes: `xl_offered` and `xl_missing`, those of
+    them that aren't in stock. The sizes never become rows, so nothing has to be regrouped.
+    """
+    has_any = sizes.has_size_in(offered_list(rules), [EXTRA_LARGE], rules)
+    offered = F.array_distinct(sizes.sizes_in_groups(F.col("eligible_list"), [EXTRA_LARGE], rules))
+    stocked = F.coalesce(stocked_sizes(rules), F.array())
+    return (
+        with_eligible_sizes(attributes.in_category(listings, BRAS, rules).where(has_any), rules)
+        .transform(attributes.with_availability, rules)
+        # As a generated column, the list is worked out once and not again for the filter.
+        .withColumn("xl_offered", F.explode(F.array(offered)))
+        .where(F.size("xl_offered") > 0)
+        .withColumn("xl_missing", F.array_except("xl_offered", stocked))
+        .drop("offered_list", "eligible_list")
+    )
+
+
 def is_extra_large_bra() -> Column:
     """Whether a size row is one of `extra_large_bra_rows`."""
     return (F.col("category") == BRAS) & (F.col("size_group") == EXTRA_LARGE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog.attributes import in_category, with_measures, with_subcategory
-from sizerun.catalog.size_rows import extra_large_bra_rows, size_rows
+from sizerun.catalog.size_rows import extra_large_bra_rows, extra_large_bras, size_rows
 from sizerun.plans import inputs
 from sizerun.reports import inventory, restocking, sanctions, stock_history
 from sizerun.rules import BRAS, EXTRA_LARGE
@@ -53,24 +53,24 @@ def color_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_sanction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra Large bra warnings and sanctions by sub-brand, brand and overall."""
-    return sanctions.brand_rollup(extra_large_bra_rows(inputs.branded(spark, data_dir)))
+    return sanctions.brand_rollup(extra_large_bras(inputs.branded(spark, data_dir)))
 
 
 def extra_large_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a bra's overall status is too harsh or too mild for its Extra Large sizes."""
-    return sanctions.extra_large_rescore(extra_large_bra_rows(inputs.distinct(spark, data_dir)))
+    return sanctions.extra_large_rescore(extra_large_bras(inputs.distinct(spark, data_dir)))
 
 
 def extra_large_stock_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each retailer stocks Extra Large worse than the other sizes of the same bras."""
     read = inputs.distinct(spark, data_dir).where(F.isnotnull("available_size"))
-    return sanctions.extra_large_stock_gap(size_rows(in_category(read, BRAS)))
+    return sanctions.extra_large_stock_gap(read)
 
 
 def sanction_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailers ranked by the rate of sanctions on their current offers, whatever their size."""
     offers = inputs.current_stock(spark, data_dir, ["retailer"])
-    return sanctions.sanction_rate_ranking(extra_large_bra_rows(offers))
+    return sanctions.sanction_rate_ranking(extra_large_bras(offers))
 
 
 def sanction_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def sanction_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_offers_per_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's ten most urgent bras to restock in Extra Large."""
     offers = inputs.current_stock(spark, data_dir, ["retailer", "review_count"])
-    return restocking.worst_offers(extra_large_bra_rows(with_measures(offers)))
+    return restocking.worst_offers(extra_large_bras(with_measures(offers)))
 
 
 def sold_out_band_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def sister_size_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def sold_out_size_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of Extra Large bra sizes that tend to be sold out together."""
     offers = inputs.current_stock(spark, data_dir)
-    return restocking.sold_out_size_sets(extra_large_bra_rows(offers))
+    return restocking.sold_out_size_sets(extra_large_bras(offers))
 
 
 def extra_large_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:

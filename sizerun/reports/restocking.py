@@ -1,6 +1,7 @@
 """What is sold out right now, and where else it can be had.
 
-These reports take the size rows of each offer's newest listing whose stock list could be read.
+These reports take each offer's newest listing whose stock list could be read, either as size rows
+or as `extra_large_bras`.
 """
 
 from fractions import Fraction
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sizerun.catalog.products import PRODUCT_KEY
-from sizerun.catalog.size_rows import is_extra_large_bra
 from sizerun.operators.itemsets import frequent_itemsets
 from sizerun.operators.joins import lookup
 from sizerun.operators.picking import top_per_key
@@ -27,13 +27,9 @@ CUP_LADDERS = (
 )
 
 
-def worst_offers(size_rows: DataFrame, per_retailer: int = 10) -> DataFrame:
+def worst_offers(bras: DataFrame, per_retailer: int = 10) -> DataFrame:
     """Each retailer's bras with the most Extra Large sizes sold out; the most reviewed first."""
-    offers = (
-        size_rows.where(is_extra_large_bra() & (F.col("is_available") == 0))
-        .groupBy("offer_id", "retailer", "product_name", "review_count", "status")
-        .agg(F.count_distinct("size").cast("int").alias("xl_sold_out"))
-    )
+    offers = bras.withColumn("xl_sold_out", F.size("xl_missing")).where(F.col("xl_sold_out") > 0)
     urgency = [F.desc("xl_sold_out"), F.desc_nulls_last("review_count"), "offer_id"]
     return top_per_key(offers, ["retailer"], urgency, per_retailer, "urgency_rank").select(
         "retailer", "urgency_rank", "offer_id", "product_name", "xl_sold_out", "review_count",
@@ -105,14 +101,14 @@ def sister_size_cover(size_rows: DataFrame) -> DataFrame:
 
 
 def sold_out_size_sets(
-    size_rows: DataFrame,
+    bras: DataFrame,
     max_sizes: int = 4,
     min_support: Fraction = Fraction(5, 100),
     min_baskets: int = 3,
 ) -> DataFrame:
     """The sets of Extra Large sizes that many bras have sold out at the same time."""
-    sold_out = F.collect_set(F.when(F.col("is_available") == 0, F.upper("size")))
-    baskets = size_rows.where(is_extra_large_bra()).groupBy("offer_id").agg(sold_out.alias("items"))
+    sold_out = F.array_distinct(F.transform("xl_missing", lambda size: F.upper(size)))
+    baskets = bras.select(sold_out.alias("items"))
     return frequent_itemsets(baskets, max_sizes, min_support, min_baskets).select(
         F.array_join("itemset", ",").alias("sizes"),
         F.size("itemset").alias("n_sizes"),

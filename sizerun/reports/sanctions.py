@@ -1,12 +1,15 @@
-"""Who fails to keep Extra Large bras in stock, and how far that verdict can be trusted."""
+"""Who fails to keep Extra Large bras in stock, and how far that verdict can be trusted.
+
+Reports that count sizes take size rows. Those that count listings take `extra_large_bras`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sizerun.catalog.attributes import with_availability, with_corrected_availability
-from sizerun.catalog.size_rows import is_extra_large_bra, with_eligible_sizes
+from sizerun.catalog.attributes import in_category, with_availability, with_corrected_availability
+from sizerun.catalog.size_rows import is_extra_large_bra, size_group_counts, with_eligible_sizes
 from sizerun.functions.availability import count_status, status_level, status_of
 from sizerun.functions.dates import utc_day
 from sizerun.functions.numbers import hundredths, share_of
@@ -30,14 +33,13 @@ def retailer_sanctions(size_rows: DataFrame) -> DataFrame:
     return sanction_counts(size_rows, "retailer").withColumn("sanction_rank", _sanction_rank())
 
 
-def sanction_rate_ranking(size_rows: DataFrame, z_score: float = 1.96) -> DataFrame:
+def sanction_rate_ranking(bras: DataFrame, z_score: float = 1.96) -> DataFrame:
     """Retailers ranked by the part of their Extra Large bra listings that is under sanction.
 
     A ranking by counts puts the largest retailer first, and one by plain rates the smallest. This
     one uses `rate_floor`, the lower end of the rate's Wilson interval, which rewards neither.
     """
-    listings = size_rows.where(is_extra_large_bra()).select("listing_id", "retailer", "status")
-    counts = listings.distinct().groupBy("retailer").agg(
+    counts = bras.groupBy("retailer").agg(
         F.count("*").alias("n_listings"), count_status(SANCTION).alias("sanctioned")
     )
     total, hits, z_squared = F.col("n_listings"), F.col("sanctioned"), z_score**2
@@ -80,14 +82,10 @@ def trend(size_rows: DataFrame) -> DataFrame:
     )
 
 
-def brand_rollup(size_rows: DataFrame) -> DataFrame:
+def brand_rollup(bras: DataFrame) -> DataFrame:
     """Warned and sanctioned Extra Large bra listings per sub-brand, per brand and overall."""
     status, count = F.col("status"), F.col("count")
-    by_retailer = (
-        size_rows.where(is_extra_large_bra())
-        .groupBy("brand_name", "sub_brand_name", "retailer", "status")
-        .agg(F.count_distinct("listing_id").alias("count"))
-    )
+    by_retailer = bras.groupBy("brand_name", "sub_brand_name", "retailer", "status").count()
     level = F.get(F.lit(["sub_brand", "brand", None, "total"]), F.grouping_id().cast("int"))
     sanctioned = F.sum(F.when(status == SANCTION, count).otherwise(0))
     sanctioned_retailer = F.when(status == SANCTION, F.col("retailer"))
@@ -102,21 +100,15 @@ def brand_rollup(size_rows: DataFrame) -> DataFrame:
     return totals.select("rollup_level", *totals.drop("rollup_level").columns)
 
 
-def extra_large_rescore(size_rows: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+def extra_large_rescore(bras: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Each bra listing judged on its Extra Large sizes alone, set against its overall status."""
     percent = hundredths(F.col("xl_in_stock"), F.col("xl_sizes"))
     overall, own = status_level(F.col("status")), status_level(status_of(percent, rules))
     verdict = F.when(overall < own, "too_harsh").when(overall > own, "too_mild").otherwise("same")
-    listings = (
-        size_rows.where(is_extra_large_bra())
-        .select("listing_id", "retailer", "status", "size", "is_available")
-        .distinct()
-        .groupBy("listing_id", "retailer", "status")
-        .agg(
-            F.count("*").cast("int").alias("xl_sizes"),
-            F.sum("is_available").cast("int").alias("xl_in_stock"),
-        )
-    )
+    listings = bras.withColumns({
+        "xl_sizes": F.size("xl_offered"),
+        "xl_in_stock": F.size("xl_offered") - F.size("xl_missing"),
+    })
     return listings.select(
         "listing_id",
         "retailer",
@@ -129,20 +121,25 @@ def extra_large_rescore(size_rows: DataFrame, rules: CatalogRules = DEFAULT_RULE
     )
 
 
-def extra_large_stock_gap(size_rows: DataFrame) -> DataFrame:
+def extra_large_stock_gap(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Per retailer, how much worse Extra Large sizes are stocked than the rest of the same bra."""
-    is_extra_large, in_stock = F.col("size_group") == EXTRA_LARGE, F.col("is_available")
-    listings = (
-        size_rows.where(F.col("category") == BRAS)
-        .groupBy("listing_id", "retailer")
-        .agg(
-            F.avg(F.when(is_extra_large, in_stock)).alias("xl_rate"),
-            F.avg(F.when(~is_extra_large, in_stock)).alias("other_rate"),
+
+    def rate(of_extra_large: bool) -> Column:
+        own = F.filter("group_counts", lambda n: (n["size_group"] == EXTRA_LARGE) == of_extra_large)
+        in_stock, offered = (
+            F.aggregate(own[name], F.lit(0), lambda total, n: total + n)
+            for name in ("available_rows", "n_rows")
         )
+        return F.try_divide(in_stock, offered)
+
+    rates = F.struct(rate(True).alias("xl_rate"), rate(False).alias("other_rate"))
+    bras = (
+        size_group_counts(in_category(listings, BRAS, rules), rules)
+        .select("retailer", F.inline_outer(F.array(rates)))
         .withColumn("gap", F.col("xl_rate") - F.col("other_rate"))
         .where(F.isnotnull("gap"))
     )
-    return listings.groupBy("retailer").agg(
+    return bras.groupBy("retailer").agg(
         F.count("*").alias("n_listings"),
         F.count_if(F.col("gap") < 0).alias("worse_listings"),
         F.avg("xl_rate").alias("xl_rate"),

@@ -99,6 +99,14 @@ def test_listings_are_neither_regrouped_nor_deduplicated_twice(plan, name):
     assert len(re.findall(r"Exchange hashpartitioning\(product_name", text)) <= 1
 
 
+@pytest.mark.parametrize("name", [
+    "brand_sanction_rollup", "extra_large_rescore", "extra_large_stock_gap",
+    "sanction_rate_ranking", "worst_offers_per_retailer",
+])
+def test_reports_on_listings_make_no_size_rows(plan, name):
+    assert not re.search(r"hashpartitioning\([^)]*listing_id|Generate .*\[size#", plan(name))
+
+
 def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     state = KeyedLog(spark, str(tmp_path), "id bigint", ["id"])
