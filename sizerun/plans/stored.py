@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog import offers
+from sizerun.catalog.brands import alias_chains
 from sizerun.functions.availability import count_status
 from sizerun.jobs.current_catalog import CurrentCatalog
+from sizerun.jobs.feed_archive import FeedArchive
+from sizerun.jobs.reclassify import LABELS, ReclassifiedSizeRows
 from sizerun.jobs.size_row_tables import AppendOnlySizeRows, DailySizeRows
 from sizerun.plans import inputs
 from sizerun.rules import SANCTION
-from sizerun.sources.replay import update_deliveries
+from sizerun.sources.replay import deliveries, update_deliveries
+from sizerun.sources.tables import read_table, spread
 from sizerun.sources.workspace import new_folder, write_table
 
 
@@ -48,6 +52,42 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+def catalog_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the size rows, apply alias chains and draft rules, and report each row's outcome."""
+    listings, aliases = inputs.listings(spark, data_dir), inputs.aliases(spark, data_dir)
+    drafts = read_table(spark, data_dir, "draft_rules")
+    table = ReclassifiedSizeRows(spark, new_folder(spark, "reclassified-rows"))
+    table.load(listings, aliases)
+    table.apply(spread(listings), alias_chains(listings, aliases), drafts)
+    return table.revisions().select(
+        "sales_id", "listing_id", "size", *LABELS, "changed_columns", "outcome"
+    )
+
+
+def feed_typed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the JSON feed as a typed table, and read each record's offer, badges and shipping.
+
+    A value that is absent or of another kind, such as a number in quotes, is null.
+    """
+    archive = FeedArchive(spark, new_folder(spark, "feed-archive"))
+    for delivery in deliveries(read_table(spark, data_dir, "feed_lines"), F.col("line_id"), 2):
+        archive.load(spread(delivery))
+    badges = archive.value("badges").map_elements(lambda badge: badge.of_kind("string"))
+    shipping = archive.value("shipping")
+    return archive.read().select(
+        "line_id",
+        "item_pos",
+        "file_name",
+        archive.value("offer_id").of_kind("long").alias("offer_id"),
+        archive.value("weight_g").number().alias("weight_g"),
+        archive.value("on_promo").of_kind("boolean").alias("on_promo"),
+        F.array_size(badges).alias("n_badges"),
+        F.array_join(badges, ",").alias("badge_list"),
+        shipping.member("days").of_kind("long").alias("shipping_days"),
+        shipping.member("free").of_kind("boolean").alias("shipping_free"),
+    )
+
+
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that the updates add, remove or change."""
     before = offers.listed_versions(inputs.listings(spark, data_dir), offers.REPORTED_COLUMNS)

@@ -8,9 +8,10 @@ and the JSON kind of every value, and every reader here starts from that parse.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -38,6 +39,48 @@ _UP_TO_NEXT_NULL_MEMBERS = (
 )
 
 
+@dataclass(frozen=True)
+class ParsedValue:
+    """A value of a `record` of `text_records`, or one nested in it, that can be read by kind."""
+
+    text: Column
+
+    def kind(self) -> Column:
+        """One of long, double, boolean, string, array and struct; null for JSON null."""
+        return _kind(self.text)
+
+    def of_kind(self, kind: str) -> Column:
+        """The long, double, boolean or string; null where the value is of another kind."""
+        return F.when(self.kind() == kind, _unmarked(self.text, self.text).try_cast(kind))
+
+    def number(self) -> Column:
+        """The value as a double where it is a number, whole or not."""
+        digits = F.substr(self.text, F.lit(2))
+        return F.when(self.text.startswith(_NUMBER_MARK), digits.try_cast("double"))
+
+    def map_members(self, function: Callable[[Callable], Column]) -> Column:
+        """What `function` makes of an object, given a lookup by key; null for any other value."""
+        made = self._with_members(lambda found: function(lambda key: ParsedValue(found[key])))
+        return F.when(self.text.startswith("{"), made)
+
+    def map_elements(self, function: Callable[["ParsedValue"], Column]) -> Column:
+        """An array with `function` applied to each element; null for any other value."""
+        elements = F.when(self.text.startswith("["), F.from_json(self.text, "array<string>"))
+        return F.transform(elements, lambda text: function(ParsedValue(text)))
+
+    def contents(self) -> Column:
+        """The `key` and `value` of each member of an object, or each element with a null key."""
+        no_key = F.lit(None).cast("string").alias("key")
+        elements = self.map_elements(lambda element: F.struct(no_key, element.text.alias("value")))
+        members = self._with_members(F.map_entries)
+        return F.when(self.text.startswith("{"), members).otherwise(elements)
+
+    def _with_members(self, function: Callable[[Column], Column]) -> Column:
+        # As the only element of an array, the object is parsed once however often it is read.
+        parsed = F.array(F.from_json(self.text, "map<string, string>"))
+        return F.get(F.transform(F.transform(parsed, _last_of_each_key), function), 0)
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The `file_name` and `raw_line` of every line, from `spark.read` or `spark.readStream`."""
     return reader.text(path, lineSep="\n").select(
@@ -45,6 +88,29 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, with each line's number in its file, from 1, as `line_id`.
+
+    Large files are still read in parallel: only one count per split is put in order.
+    """
+    lines = materialize(spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("raw_line"),
+    ))
+    split = ["file_path", "file_block_start"]
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy(split[0]).orderBy(split[1]))
+    shifts = materialize(
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    line_id = (F.col("serial") + F.col("shift")).alias("line_id")
+    return lines.join(shifts, split).select(line_id, "file_name", "raw_line")
+
+
 def read_feed(
     spark: SparkSession, path: str, schema: str | T.StructType | None = None
 ) -> DataFrame:
@@ -67,7 +133,7 @@ def read_feed(
 
     texts = F.transform_values("record", lambda _, text: _as_written(text))
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return _text_records(lines).withColumn("texts", texts).select(*map(column, fields))
+    return text_records(lines).withColumn("texts", texts).select(*map(column, fields))
 
 
 def inferred_struct(lines: DataFrame) -> T.StructType:
@@ -93,7 +159,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> D
     A malformed line gives one row that has the line in `corrupt_record` and no fields. Blank
     lines and empty arrays give nothing. Columns other than `raw_line` are carried along.
     """
-    return _text_records(lines).select(
+    return text_records(lines).select(
         *lines.drop("raw_line").columns,
         "item_pos",
         *map(_field, fields),
@@ -110,7 +176,7 @@ def distinct_records(lines: DataFrame) -> DataFrame:
     others = F.map_filter("record", lambda key, text: text.isNotNull() & ~key.isin(*LISTING_FIELDS))
     others = F.transform_values(others, lambda _, text: _canonical(text))
     listed = F.array(*(F.col("record")[name] for name in LISTING_FIELDS))
-    spellings = materialize(collapse_repeats(_text_records(lines).select(
+    spellings = materialize(collapse_repeats(text_records(lines).select(
         *map(_field, LISTING_FIELDS),
         F.to_json(F.map_from_entries(F.sort_array(F.map_entries(others)))).alias("other_fields"),
         "corrupt_record",
@@ -147,7 +213,7 @@ def _entries(lines: DataFrame) -> DataFrame:
     record = F.coalesce("record", F.create_map(F.lit(CORRUPT_FIELD), F.lit("")))
     no_entry = F.lit(None).cast("struct<key string, value string>")
     entry = F.inline(F.array_append(F.map_entries(record), no_entry)).alias("field_name", "text")
-    return _text_records(lines).select("file_name", entry).withColumn("kind", _kind(F.col("text")))
+    return text_records(lines).select("file_name", entry).withColumn("kind", _kind(F.col("text")))
 
 
 def _key_counts(lines: DataFrame) -> DataFrame:
@@ -170,7 +236,7 @@ def _key_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _text_records(lines: DataFrame) -> DataFrame:
+def text_records(lines: DataFrame) -> DataFrame:
     """Replace `raw_line` by `item_pos`, `record` (a map of marked texts) and `corrupt_record`."""
     # Parsing into a struct would pass over a damaged value and call the rest a record.
     record_type = "map<string, string>"

@@ -41,6 +41,29 @@ def ingested_rows(data_dir: str) -> Iterator[tuple]:
             yield line["line_id"], at, line["file_name"], *map(item.get, LISTING_FIELDS), corrupt
 
 
+def archived_rows(data_dir: str) -> Iterator[tuple]:
+    """What the typed archive of a data folder's feed must give."""
+
+    def only(value: object, *kinds: type) -> object:
+        return value if type(value) in kinds else None
+
+    def whole(value: object) -> int | None:
+        return value if type(value) is int and -(2**63) <= value < 2**63 else None
+
+    for line in pq.read_table(f"{data_dir}/feed_lines.parquet").to_pylist():
+        value = json.loads(line["raw_line"]) if parse_line(line["raw_line"]) else []
+        for at, item in enumerate(value if isinstance(value, list) else [value]):
+            weight, badges = only(item.get("weight_g"), int, float), only(item.get("badges"), list)
+            shipping = only(item.get("shipping"), dict) or {}
+            yield (
+                line["line_id"], at, line["file_name"], whole(item.get("offer_id")),
+                None if weight is None else float(weight), only(item.get("on_promo"), bool),
+                None if badges is None else len(badges),
+                None if badges is None else ",".join(own for own in badges if type(own) is str),
+                whole(shipping.get("days")), only(shipping.get("free"), bool),
+            )
+
+
 def feed_as_listings(data_dir: str, folder: Path, keys: Sequence[str] | None = None) -> str:
     """Write a data folder whose listings are the feed's records that differ in any of `keys`."""
     distinct = {

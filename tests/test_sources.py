@@ -216,3 +216,11 @@ def test_a_scope_removes_only_the_stages_made_inside_it(spark):
     tables.append(workspace.materialize(spark.range(1)))
     files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
     assert [file.exists() for file in files] == [True, False, True]
+
+
+def test_lines_are_numbered_within_their_file_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    expected = [(at, name, f"line {at}") for at in range(1, 200) for name in ("a.json", "b.json")]
+    for name in ("a.json", "b.json"):
+        (tmp_path / name).write_text("".join(f"line {at}\n" for at in range(1, 200)))
+    assert values(json_feed.read_numbered_lines(spark, str(tmp_path))) == expected
