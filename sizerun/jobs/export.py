@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,20 @@ from sizerun.operators.ordering import Ordering
 from sizerun.operators.profiling import repeat_audit
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.sources import json_feed
-from sizerun.sources.csv_folders import read_csv, write_csv
+from sizerun.sources.csv_folders import read_csv, read_trimmed_records, write_csv
 from sizerun.sources.tables import spread
 from sizerun.sources.workspace import materialize, release
 
 # The folder beside the four tables that holds the type and null count of every raw column.
 RAW_COLUMNS = "raw_columns"
 
+_RECORD_COLUMNS = {
+    "dim_product": "product_record",
+    "dim_retailer": "retailer_record",
+    "dim_size": "size_record",
+    star.FACT: "fact_record",
+}
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -125,3 +133,15 @@ def read_star(spark: SparkSession, folder: str, entity_keys: bool = False) -> st
         table: read_csv(spark, f"{folder}/{table}", star.table_schema(table, entity_keys))
         for table in star.STAR_COLUMNS
     }
+
+
+def read_star_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per `sales_id`, its four records as written by a row-keyed export in the trimmed dialect."""
+
+    def records(table: str) -> DataFrame:
+        position = star.STAR_COLUMNS[table].index(star.TABLE_KEYS[table])
+        written = read_trimmed_records(spark, f"{folder}/{table}", position)
+        # Size estimates take a whole file for one row, so a broadcast is ruled out.
+        return written.toDF("sales_id", _RECORD_COLUMNS[table]).hint("merge")
+
+    return reduce(lambda left, right: left.join(right, "sales_id"), map(records, _RECORD_COLUMNS))

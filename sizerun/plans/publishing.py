@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered
-from sizerun.jobs.export import export_catalog, read_star, write_star
+from sizerun.jobs.export import export_catalog, read_star, read_star_records, write_star
 from sizerun.plans import inputs
 from sizerun.sources import json_feed
+from sizerun.sources.csv_folders import TRIMMED_DIALECT
 from sizerun.sources.workspace import materialize, new_folder
 
+# For files that are read back whole: some tens of megabytes each.
+_RECORDS_PER_SMALL_FILE = "200000"
+
 
 def catalog_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole catalog job on the archived JSON feed, and return the rows that it exported.
@@ -40,6 +44,18 @@ def star_csv_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.join_star(_exported(spark, data_dir))
 
 
+def star_legacy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star in the trimmed CSV dialect of older consumers, and return the files' records.
+
+    Text loses its outer white space, and quotes are escaped by a backslash. Null is an empty field
+    and empty text is `""`.
+    """
+    folder = new_folder(spark, "trimmed-star")
+    tables = star.row_star(expand_numbered(materialize(inputs.numbered(spark, data_dir))))
+    write_star(tables, folder, maxRecordsPerFile=_RECORDS_PER_SMALL_FILE, **TRIMMED_DIALECT)
+    return read_star_records(spark, folder)
+
+
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star of the listings as CSV, and check that the keys in its files agree."""
     return star.audit_star(_exported(spark, data_dir))

@@ -7,6 +7,7 @@ marker text is needed that a real value could collide with.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -20,6 +21,11 @@ TRIMMED_DIALECT = {
     "escape": "\\", "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True,
 }
 
+# The writer's options for each dialect, by name.
+DIALECTS = {"lossless": {}, "trimmed": TRIMMED_DIALECT}
+
+_TRIMMED_FIELD = r'(?>"(?:[^"\\]++|\\.)*+"|[^,\n]*+)'
+
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none", **options: str | bool) -> None:
     """Replace the CSV folder at `path`. `options` of Spark's CSV writer override the dialect."""
@@ -38,3 +44,19 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     ).csv(path)
+
+
+def read_trimmed_records(spark: SparkSession, path: str, key_position: int) -> DataFrame:
+    """Each `record` of a folder in `TRIMMED_DIALECT` as written, without headers and line ends.
+
+    `key` is the whole number in the field at `key_position`, from 0. A record may span lines, so a
+    task holds one whole file at a time: write the folder with a modest `maxRecordsPerFile`.
+    """
+    record = rf"(?s)\G({_TRIMMED_FIELD}(?:,{_TRIMMED_FIELD})*+)\n"
+    key = rf"(?s)\A(?:{_TRIMMED_FIELD},){{{key_position}}}(-?[0-9]+)"
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.posexplode(F.regexp_extract_all("value", F.lit(record))).alias("at", "record"))
+        .where(F.col("at") > 0)
+        .select(F.regexp_extract("record", key, 1).cast("bigint").alias("key"), "record")
+    )

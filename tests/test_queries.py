@@ -12,7 +12,8 @@ from sizerun.schemas import RECORD_COLUMNS
 from tests.awkward_data import write_awkward_tables
 from tests.builders import in_order, write_tables
 from tests.comparison import assert_same_table, run_sql
-from tests.feed_model import feed_as_listings, ingested_rows
+from tests.feed_model import archived_rows, feed_as_listings, ingested_rows
+from tests.trimmed_csv_model import assert_records_spell
 
 # No result may depend on the time zone, and cutting even small groups must change nothing.
 HOSTILE_SETTINGS = {
@@ -77,6 +78,16 @@ def test_feed_ingest_equals_pythons_parser(outcome, data_dir):
     assert in_order(tuple(row.values()) for row in rows) == in_order(ingested_rows(data_dir))
 
 
+def test_feed_typed_archive_equals_pythons_parser(outcome, data_dir):
+    rows = outcome("feed_typed_archive").rows.to_pylist()
+    assert in_order(tuple(row.values()) for row in rows) == in_order(archived_rows(data_dir))
+
+
+def test_star_legacy_csv_export_spells_every_size_row(outcome, data_dir):
+    size_rows = run_sql(sql_for("star_csv_join"), data_dir)
+    assert_records_spell(outcome("star_legacy_csv_export").rows, size_rows)
+
+
 def test_feed_readers_agree_on_the_number_of_records(outcome, data_dir):
     expected = len(list(ingested_rows(data_dir)))
     assert outcome("json_scan").rows.num_rows == expected
