@@ -5,18 +5,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sizerun.catalog.brands import alias_chains
 from sizerun.catalog.star import audit_star, join_star
 from sizerun.jobs.current_catalog import CurrentCatalog
 from sizerun.jobs.export import export_catalog, read_star
+from sizerun.jobs.feed_archive import FeedArchive
 from sizerun.jobs.ingest import Sorted, ingest_feed, validate_listings
+from sizerun.jobs.reclassify import ReclassifiedSizeRows
 from sizerun.jobs.size_row_tables import AppendOnlySizeRows, DailySizeRows
 from sizerun.plans import QUERIES
 from sizerun.reports.inventory import bra_subcategory_share, size_group_share
 from sizerun.reports.sanctions import retailer_sanctions
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.session import build_session
-from sizerun.sources.json_feed import read_lines
-from sizerun.sources.tables import read_parquet, stream_updates
+from sizerun.sources.csv_folders import DIALECTS
+from sizerun.sources.json_feed import read_lines, read_numbered_lines
+from sizerun.sources.tables import built_in_aliases, read_parquet, stream_updates
 from sizerun.sources.workspace import materialize, write_table
 from sizerun.streaming import offer_state
 from sizerun.streaming.feed import FeedSizeRows
@@ -43,7 +47,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     aliases = _aliases(spark, args)
     report = export_catalog(
         spark, args.input, args.output, aliases, args.rules, args.entity_keys, args.compression,
-        **dict(args.csv_option),
+        **(DIALECTS[args.csv_dialect] | dict(args.csv_option)),
     )
     report.show()
 
@@ -72,7 +76,25 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store raw JSON listings as a Parquet table, and quarantine malformed lines."""
-    _print_counts(ingest_feed(read_lines(spark.read, args.input), args.output))
+    _print_counts(ingest_feed(read_numbered_lines(spark, args.input), args.output))
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add raw JSON files to a typed table that has a column for every key."""
+    table = FeedArchive(spark, args.table, args.schema)
+    table.load(read_numbered_lines(spark, args.input))
+    _print_counts(Sorted(table.read(), table.quarantine.read()))
+
+
+def reclassify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply aliases, their misspellings and draft rules to the stored size rows of listings."""
+    listings = read_parquet(spark, args.listings, "listings")
+    aliases = _aliases(spark, args) or built_in_aliases(spark)
+    grown = aliases.unionByName(alias_chains(listings, aliases).select(aliases.columns))
+    table = ReclassifiedSizeRows(spark, args.table, args.rules)
+    table.load(listings, aliases)
+    table.apply(listings, grown, read_parquet(spark, args.draft_rules, "draft_rules"))
+    table.revisions().groupBy("outcome").count().orderBy("outcome").show()
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "folder for the results, which replace earlier ones"},
         "star": {"help": "folder that `export` wrote"},
         "listings": {"help": "Parquet table of listings"},
+        "draft_rules": {"help": "Parquet table of draft keyword rules"},
         "kind": {"choices": _STORES},
         "table": {"help": "folder of the stored table"},
         "job": {"choices": _STREAMS},
@@ -164,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--entity-keys": {"action": "store_true", "help": "one dimension row per entity"},
         "--compression": {"default": "none", "help": "codec of the CSV files, such as gzip"},
+        "--schema": {"help": "keys and types to store, as DDL; by default all, inferred"},
+        "--csv-dialect": {
+            "choices": DIALECTS,
+            "default": "lossless",
+            "help": "'trimmed' trims text and escapes quotes by a backslash, for older consumers",
+        },
         "--csv-option": {
             "action": "append",
             "nargs": 2,
@@ -187,11 +216,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(
         export, "input", "output", "--aliases", "--rules", "--entity-keys", "--compression",
-        "--csv-option",
+        "--csv-dialect", "--csv-option",
     )
     add(findings, "star", "--entity-keys", "--rows")
     add(audit, "star", "--entity-keys")
     add(ingest, "input", "output")
+    add(archive, "input", "table", "--schema")
+    add(reclassify, "listings", "draft_rules", "table", "--aliases", "--rules")
     add(validate, "listings", "output", "--rules")
     add(store, "kind", "table", "--listings", "--updates", "--aliases", "--rules")
     add(stream, "job", "landing", "folder", "--listings", "--aliases", "--rules", "--every",

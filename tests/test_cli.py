@@ -72,3 +72,22 @@ def test_stream_catches_up_with_a_landing_folder(run, spark, tmp_path, data_dir)
 def test_query_writes_its_whole_result(run, spark, tmp_path, data_dir):
     assert "Shop A" in run("query", "retailer_sanctions", data_dir, "--output", tmp_path / "out")
     assert values(spark.read.parquet(f"{tmp_path}/out")) == [("Shop A", 2, 0, 0, 1)]
+
+
+def test_ingest_quarantines_a_line_with_its_number(run, spark, tmp_path):
+    # The third line is cut off on purpose.
+    (tmp_path / "feed.json").write_text('{"mrp":1}\n\n{"mrp":\n')
+    run("ingest", tmp_path / "feed.json", tmp_path / "out")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert values(quarantine, "file_name", "line_id") == [("feed.json", 3)]
+
+
+def test_archive_takes_the_same_files_once(run, tmp_path):
+    feed = write_feed(tmp_path)
+    for _ in range(2):
+        assert run("archive", feed, tmp_path / "table") == "5 accepted, 1 quarantined\n"
+
+
+def test_reclassify_counts_the_outcomes(run, tmp_path, data_dir):
+    tables = (f"{data_dir}/{name}.parquet" for name in ("listings", "draft_rules"))
+    assert "|unchanged|8|" in run("reclassify", *tables, tmp_path / "table").replace(" ", "")
