@@ -37,6 +37,10 @@ _MAX_MISS_PROBABILITY = 0.01
 # What a document weighs in a block besides its shingles; it bounds the documents per block.
 _DOCUMENT_WEIGHT = 256
 
+# A family that would fit one block is cut all the same, because its comparisons grow with the
+# square of its size. Each further block costs a copy of the family, so only this many are made.
+_SPREAD_BLOCKS, _SPREAD_BLOCK_DOCUMENTS = 8, 64
+
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
@@ -99,6 +103,32 @@ def drop_near_duplicates(
     return numbered.join(broadcast_if_few(dropped), "node", "left_anti").select("row.*")
 
 
+def deal_to_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add a `block`, and the blocks that it `meets`, to each `node` of a `home`.
+
+    An outsider, whose `component` isn't the home itself, meets every member. The blocks of the
+    home's own component are numbered last, and needn't meet each other. Blocks are sized by
+    `n_shingles`.
+    """
+    is_outsider = F.col("component") != F.col("home")
+
+    def blocks_for(belongs: Column) -> Column:
+        count = F.count_if(belongs)
+        weight = F.sum(F.when(belongs, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0))
+        to_fit = F.least(F.ceil(weight / block_shingles), count)
+        to_spread = F.least(F.ceil(count / _SPREAD_BLOCK_DOCUMENTS), F.lit(_SPREAD_BLOCKS))
+        return F.greatest(to_fit, to_spread)
+
+    layouts = members.groupBy("home").agg(
+        blocks_for(is_outsider).alias("outer"), blocks_for(~is_outsider).alias("inner")
+    )
+    outer, inner, scatter = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    block = F.when(is_outsider, F.pmod(scatter, outer)).otherwise(outer + F.pmod(scatter, inner))
+    meets = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    dealt = lookup(members, layouts.where(outer > 0), ["home"])
+    return dealt.select(*members.columns, block.alias("block"), meets.alias("meets"))
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Each `row` with a unique `node`. The table is stored, so a retry cannot renumber it."""
     node = F.monotonically_increasing_id().alias("node")
@@ -228,37 +258,23 @@ def _unsettled(
 
 
 def _block_links(unsettled: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Links between components, from each block of a home's outsiders against each other block.
-
-    The blocks of the home's own component are numbered last, and needn't meet each other.
-    """
-    is_outsider = F.col("component") != F.col("home")
-
-    def blocks_for(belongs: Column) -> Column:
-        weight = F.sum(F.when(belongs, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0))
-        return F.least(F.ceil(weight / rule.block_shingles), F.count_if(belongs))
-
-    layouts = unsettled.groupBy("home").agg(
-        blocks_for(is_outsider).alias("outer"), blocks_for(~is_outsider).alias("inner")
-    )
-    outer, inner, scatter = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    block = F.when(is_outsider, F.pmod(scatter, outer)).otherwise(outer + F.pmod(scatter, inner))
-    met = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    """Links between components, from one *tile* for each two blocks that meet."""
+    tile = ["home", "low", "high"]
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        lookup(unsettled.drop("n_shingles"), layouts.where(outer > 0), ["home"])
-        .join(sets, "node")
-        .withColumns({"block": block, "other": F.explode(met)})
+        deal_to_blocks(unsettled, rule.block_shingles)
+        .join(sets.drop("n_shingles"), "node")
+        .withColumn("other", F.explode("meets"))
         .select(
             "home",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             "block", "component", "bands", "sketch", "shingles",
         )
+        # Adaptive execution goes by bytes, and would put small but slow tiles into one task.
+        .repartition(tasks, *tile)
     )
-    return map_groups(
-        tiles, ["home", "low", "high"], partial(_join_components, rule),
-        "left_id long, right_id long",
-    )
+    return map_groups(tiles, tile, partial(_join_components, rule), "left_id long, right_id long")
 
 
 def _join_components(rule: NearDuplicateRule, tile: pa.Table) -> Columns:

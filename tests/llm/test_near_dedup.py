@@ -1,12 +1,13 @@
 """Near-duplicate groups against brute force, and the precision of odd sketches."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from sizerun.llm.near_dedup import NearDuplicateRule, near_duplicate_groups
+from sizerun.llm.near_dedup import NearDuplicateRule, deal_to_blocks, near_duplicate_groups
 from sizerun.llm.odd_sketch import Sketcher, distances
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -55,6 +56,20 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert by_id(groups) == brute_force(texts)
 
 
+def test_a_family_of_short_texts_is_spread_and_each_outsider_meets_every_member(spark):
+    family = spark.range(1_200).selectExpr(
+        "0L AS home", "id AS node", "IF(id < 400, 0, id) AS component", "60L AS n_shingles"
+    )
+    dealt = deal_to_blocks(family, NearDuplicateRule().block_shingles).collect()
+    assert sorted(row.node for row in dealt) == list(range(1_200))
+    places = {(row.block, tuple(row.meets), row.component != row.home) for row in dealt}
+    for block, meets, is_outsider in places:
+        if is_outsider:
+            assert all(other in meets and block in theirs for other, theirs, _ in places)
+    tiles = Counter(frozenset((row.block, other)) for row in dealt for other in row.meets)
+    assert max(tiles.values()) < len(dealt) / 4
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.75, 0.95])
 def test_sketches_estimate_similarity_and_lose_no_link(similarity):
     sketcher, chance = Sketcher(), np.random.PCG64(7)
