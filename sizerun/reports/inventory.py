@@ -143,5 +143,6 @@ def bra_style_pairs(listings: DataFrame, rules: CatalogRules = DEFAULT_RULES) ->
 
 def _percent_shares(size_rows: DataFrame, key: str) -> DataFrame:
     counts = size_rows.groupBy(key).agg(F.count("*").alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
+    # Supplied labels are free text, so a window over all of them could outgrow its one task.
+    total = counts.agg(F.sum("n_rows")).scalar()
     return counts.withColumn("share_pct", hundredths(100 * F.col("n_rows"), total) / 100)

@@ -3,27 +3,46 @@
 import random
 import re
 from fractions import Fraction
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
 
-from sizerun.operators import edit_distance, itemsets
+from sizerun.operators import edit_distance, itemsets, quantiles
 from sizerun.operators.joins import join_in_blocks, lookup
 from sizerun.operators.ordering import Ordering
 from sizerun.operators.set_similarity import signature_matches
 from sizerun.plans import QUERIES
+from sizerun.reports.rule_quality import draft_rule_matches
 from sizerun.sources.delivery_log import KeyedLog
 from sizerun.sources.replay import land_updates
 from sizerun.sources.tables import spread, stream_updates
 from sizerun.sources.workspace import materialize
 from sizerun.streaming.offer_state import StatusAlerts
-from tests.builders import frame, update
+from tests.builders import frame, listing, update
 
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(result):
+    """Run a query and list the steps that did work, those of its subqueries included."""
+
+    def below(step):
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        lists = (step.children(), step.subqueries())
+        inputs = (own.apply(at) for own in lists for at in range(own.size()))
+        return [] if name.startswith("Reused") else [step, *chain(*map(below, inputs))]
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def plan(spark, data_root):
     return lambda name: plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
@@ -80,11 +99,29 @@ def test_the_ranking_scans_once_and_keeps_only_bras_before_it_shuffles(plan):
     assert "= Bras" in text.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("name", ["bra_style_pairs", "bra_subcategory_share", "draft_rule_matches"])
+@pytest.mark.parametrize("name", ["bra_style_pairs", "draft_rule_matches"])
 def test_style_rules_are_evaluated_once(plan, name):
     assert plan(name).count("(?:polyamide") == 1
 
 
+def test_style_shares_evaluate_the_rules_once_and_need_no_window(spark, data_root):
+    steps = executed_steps(QUERIES["bra_subcategory_share"](spark, str(data_root / "sf0.001")))
+    text = "\n".join(step.simpleString(1_000) for step in steps)
+    assert text.count("(?:polyamide") == text.count("FileScan") == 1
+    assert "Window" not in text
+
+
+def test_a_long_description_is_copied_only_for_the_anchors_of_draft_rules(spark):
+    description = " ".join(f"word{at}" for at in range(5_000))
+    unstyled = [listing(at, product_name="Bra", description=description) for at in range(20)]
+    drafts = frame(spark, "draft_rules", [(1, "subcategory", "word7 word8", "Ribbed")])
+    matches = draft_rule_matches(frame(spark, "listings", unstyled), drafts)
+    generators = [step for step in executed_steps(matches) if step.nodeName() == "Generate"]
+    assert matches.count() == 20
+    # Each listing has a row per rule set.
+    assert max(step.metrics().apply("numOutputRows").value() for step in generators) <= 3 * 20
+
+
 def test_only_an_input_with_few_splits_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 1000, numPartitions=cores).write.parquet(f"{tmp_path}/many")
@@ -107,6 +144,19 @@ def test_reports_on_listings_make_no_size_rows(plan, name):
     assert not re.search(r"hashpartitioning\([^)]*listing_id|Generate .*\[size#", plan(name))
 
 
+def test_price_quartiles_regroup_no_listings(spark, data_root, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(quantiles, "materialize", record)
+    plans.append(plan_of(QUERIES["list_price_quantiles"](spark, str(data_root / "sf0.001"))))
+    assert "total_sizes" in plans[0]
+    assert not re.search(r"hashpartitioning\([^)]*listing_id|Generate .*\[size#", "\n".join(plans))
+
+
 def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     state = KeyedLog(spark, str(tmp_path), "id bigint", ["id"])
