@@ -258,9 +258,14 @@ def _unsettled(
 
 
 def _block_links(unsettled: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Links between components, from one *tile* for each two blocks that meet."""
-    tile = ["home", "low", "high"]
+    """Links between components, from one *tile* for each two blocks that meet.
+
+    A home's tiles go to the tasks in turn. Hashing would stack some of them, and adaptive
+    execution, which goes by bytes, would put many small but slow ones into one task.
+    """
+    tile = ["task", "home", "low", "high"]
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.hash("home") + F.expr("high * (high + 1) DIV 2 + low")
     tiles = (
         deal_to_blocks(unsettled, rule.block_shingles)
         .join(sets.drop("n_shingles"), "node")
@@ -271,8 +276,8 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, rule: NearDuplicateRule)
             F.greatest("block", "other").alias("high"),
             "block", "component", "bands", "sketch", "shingles",
         )
-        # Adaptive execution goes by bytes, and would put small but slow tiles into one task.
-        .repartition(tasks, *tile)
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
     return map_groups(tiles, tile, partial(_join_components, rule), "left_id long, right_id long")
 
