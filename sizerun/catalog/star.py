@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, with_size_parts
-from sizerun.operators.joins import lookup
+from sizerun.operators.joins import deal_in_runs, join_runs, lookup
 from sizerun.operators.ordering import number_rows
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.sources.workspace import materialize
@@ -80,9 +80,19 @@ def entity_star(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Sta
     return star
 
 
-def join_star(star: Star) -> DataFrame:
-    """Each fact row with the attributes of its three dimensions."""
+def join_star(star: Star, row_keys: bool = False) -> DataFrame:
+    """Each fact row with the attributes of its three dimensions.
+
+    Set `row_keys` for the tables of `row_star`. If each fact's three keys prove to be equal, every
+    table is then shuffled only once. The rows are the same either way.
+    """
     joined = star[FACT]
+    if row_keys:
+        keys = DIMENSION_KEYS.values()
+        unequal = F.count_if(F.least(*keys) != F.greatest(*keys))
+        n_facts, n_unequal = joined.agg(F.count("*"), unequal).first()
+        if not n_unequal:
+            return wide_table(_join_equal_keys(star, n_facts))
     # The widest dimension comes last, so that its text is shuffled only once.
     for table, key in reversed(DIMENSION_KEYS.items()):
         joined = joined.join(star[table].select(key, *DIMENSION_ATTRIBUTES[table]), key)
@@ -127,6 +137,20 @@ def preview(table: DataFrame, key: str) -> DataFrame:
     return table.orderBy(key).limit(PREVIEW_ROWS)
 
 
+def _join_equal_keys(star: Star, n_facts: int) -> DataFrame:
+    # The other keys travel as their difference in bits, which compresses away. This undoes itself.
+    flipped = {
+        key: F.col(key).bitwiseXOR(F.col("product_id"))
+        for key in TABLE_KEYS.values() if key != "product_id"
+    }
+    facts = deal_in_runs(star[FACT].withColumns(flipped), "product_id", n_facts)
+    joined = facts.withColumns(flipped)
+    for table, key in reversed(DIMENSION_KEYS.items()):
+        dimension = star[table].select(key, *DIMENSION_ATTRIBUTES[table])
+        joined = join_runs(joined, deal_in_runs(dimension, key, n_facts), key, "product_id")
+    return joined
+
+
 def _published(keyed_rows: DataFrame, table: str) -> DataFrame:
     names = STAR_COLUMNS[table]
     return keyed_rows.select(*(name.lower() for name in names)).toDF(*names)

@@ -54,7 +54,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def findings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the size mix, the retailer ranking and the bra styles of an exported star."""
-    joined = join_star(read_star(spark, args.star, args.entity_keys))
+    joined = join_star(read_star(spark, args.star, args.entity_keys), row_keys=not args.entity_keys)
     rows = materialize(
         joined.select("retailer", "category", "subcategory", "size_group", "warning_sanction")
     )

@@ -11,11 +11,14 @@ from sizerun.jobs.export import export_catalog, read_star, read_star_records, wr
 from sizerun.plans import inputs
 from sizerun.sources import json_feed
 from sizerun.sources.csv_folders import TRIMMED_DIALECT
-from sizerun.sources.workspace import materialize, new_folder
+from sizerun.sources.workspace import materialize, new_folder, release
 
 # For files that are read back whole: some tens of megabytes each.
 _RECORDS_PER_SMALL_FILE = "200000"
 
+# A listing's values repeat on each of its size rows, so plain files are many times as large.
+_COMPRESSION = "gzip"
+
 
 def catalog_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole catalog job on the archived JSON feed, and return the rows that it exported.
@@ -41,7 +44,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_csv_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star of the listings as CSV, read the four folders back and rejoin them."""
-    return star.join_star(_exported(spark, data_dir))
+    return star.join_star(_exported(spark, data_dir), row_keys=True)
 
 
 def star_legacy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +109,6 @@ def _row_star(spark: SparkSession, data_dir: str) -> star.Star:
 def _exported(spark: SparkSession, data_dir: str) -> star.Star:
     folder = new_folder(spark, "star")
     numbered = materialize(inputs.numbered(spark, data_dir))
-    write_star(star.row_star(expand_numbered(numbered)), folder)
+    write_star(star.row_star(expand_numbered(numbered)), folder, _COMPRESSION)
+    release(numbered)
     return read_star(spark, folder)
