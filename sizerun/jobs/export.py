@@ -2,15 +2,16 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_listings, with_kept_sizes
 from sizerun.functions.text import text_digest
+from sizerun.operators.joins import deal_in_runs, join_runs
 from sizerun.operators.ordering import Ordering
 from sizerun.operators.profiling import repeat_audit
 from sizerun.rules import DEFAULT_RULES, CatalogRules
@@ -29,6 +30,9 @@ _RECORD_COLUMNS = {
     star.FACT: "fact_record",
 }
 
+# Stands for the digits of a record's key while the record is shuffled.
+_KEY_MARK = "\x01"
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -137,11 +141,22 @@ def read_star(spark: SparkSession, folder: str, entity_keys: bool = False) -> st
 
 def read_star_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per `sales_id`, its four records as written by a row-keyed export in the trimmed dialect."""
+    n_lines = spark.read.text(f"{folder}/dim_retailer").count()
+    record, digits, mark = F.col("record"), F.col("key").cast("string"), F.lit(_KEY_MARK)
+
+    def swapped(old: Column, new: Column) -> Column:
+        return F.when(F.col("has_mark"), record).otherwise(F.replace(record, old, new))
 
     def records(table: str) -> DataFrame:
         position = star.STAR_COLUMNS[table].index(star.TABLE_KEYS[table])
-        written = read_trimmed_records(spark, f"{folder}/{table}", position)
-        # Size estimates take a whole file for one row, so a broadcast is ruled out.
-        return written.toDF("sales_id", _RECORD_COLUMNS[table]).hint("merge")
-
-    return reduce(lambda left, right: left.join(right, "sales_id"), map(records, _RECORD_COLUMNS))
+        return (
+            read_trimmed_records(spark, f"{folder}/{table}", position)
+            # Without their keys, the records of a listing are nearly equal and compress well.
+            .withColumn("has_mark", record.contains(mark))
+            .withColumn("record", swapped(digits, mark))
+            .transform(deal_in_runs, "key", n_lines)
+            .select("key", swapped(mark, digits).alias(_RECORD_COLUMNS[table]))
+        )
+
+    joined = reduce(partial(join_runs, key="key", dealt_by="key"), map(records, _RECORD_COLUMNS))
+    return joined.withColumnRenamed("key", "sales_id")

@@ -51,11 +51,13 @@ def star_legacy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star in the trimmed CSV dialect of older consumers, and return the files' records.
 
     Text loses its outer white space, and quotes are escaped by a backslash. Null is an empty field
-    and empty text is `""`.
+    and empty text is `""`. The files stay uncompressed, as those consumers expect.
     """
     folder = new_folder(spark, "trimmed-star")
-    tables = star.row_star(expand_numbered(materialize(inputs.numbered(spark, data_dir))))
+    numbered = materialize(inputs.numbered(spark, data_dir))
+    tables = star.row_star(expand_numbered(numbered))
     write_star(tables, folder, maxRecordsPerFile=_RECORDS_PER_SMALL_FILE, **TRIMMED_DIALECT)
+    release(numbered)
     return read_star_records(spark, folder)
 
 

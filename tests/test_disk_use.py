@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_in_load_order
+from sizerun.jobs.export import read_star_records, write_star
 from sizerun.plans import inputs, publishing
+from sizerun.sources.csv_folders import TRIMMED_DIALECT
 from sizerun.sources.workspace import materialize
-from tests.builders import listing, values, write_tables
+from tests.builders import frame, listing, values, write_tables
 from tests.traffic import traffic
 
 SIZES = [f"{band}{cup}" for band in (34, 36, 38, 42) for cup in ("B", "C", "D", "DD")]
@@ -62,3 +64,19 @@ def test_rejoining_follows_repeated_missing_and_unequal_keys(tables, size_id):
         "size_id": F.expr(size_id), "sales_id": F.expr("nullif(-sales_id, -3)"),
     })
     assert values(star.join_star(faulty, row_keys=True)) == values(star.join_star(faulty))
+
+
+def test_written_records_are_shuffled_in_a_fraction_of_their_size(spark, tables, n_rows, tmp_path):
+    in_order = {name: rows.coalesce(1).sort(star.TABLE_KEYS[name]) for name, rows in tables.items()}
+    write_star(in_order, str(tmp_path), **TRIMMED_DIALECT)
+    with traffic(spark) as moved:
+        assert len(values(read_star_records(spark, str(tmp_path)))) == n_rows
+    written = sum(path.stat().st_size for path in tmp_path.glob("*/*.csv"))
+    assert moved["shuffled_bytes"] < written / 3
+
+
+def test_records_keep_control_characters_and_the_digits_of_their_key(spark, tables, tmp_path):
+    retailers = frame(spark, "retailer string, retailer_id bigint", [("1\x011", 1), ("22 2", 2)])
+    write_star({**tables, "dim_retailer": retailers}, str(tmp_path), **TRIMMED_DIALECT)
+    records = read_star_records(spark, str(tmp_path))
+    assert values(records, "sales_id", "retailer_record") == [(1, "1\x011,1"), (2, "22 2,2")]
