@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, number_in_load_order
 from sizerun.functions.text import brand_key, names_of_true
+from sizerun.operators.joins import screen
 from sizerun.reports.rule_quality import draft_rule_matches
 from sizerun.rules import DEFAULT_RULES, CatalogRules
 from sizerun.schemas import TABLE_SCHEMAS
-from sizerun.sources.delivery_log import DeliveryLog, KeyedLog
+from sizerun.sources.delivery_log import DeliveryLog, GroupedLog, KeyedLog
 from sizerun.sources.workspace import materialize, scratch_scope
 
 # The column that each set of keyword rules decides, and all columns that new rules can change.
@@ -39,10 +40,9 @@ class ReclassifiedSizeRows:
             spark, f"{path}/aliases", TABLE_SCHEMAS["brand_aliases"], ["brand_key"]
         )
         self.changes = DeliveryLog(spark, f"{path}/changes", _schema(_CHANGE_TYPES))
-        # Neighbouring rows repeat most of their listing's values, and compress well together.
-        self._rows = KeyedLog(
-            spark, f"{path}/rows", _schema(_REVISION_TYPES), ["sales_id"],
-            locality=F.expr("sales_id DIV 4096"),
+        self._rows = GroupedLog(
+            spark, f"{path}/rows", _schema(_REVISION_TYPES), "sales_id", "listing_id",
+            compression="zstd",
         )
 
     def load(self, listings: DataFrame, aliases: DataFrame) -> None:
@@ -105,7 +105,9 @@ class ReclassifiedSizeRows:
         is_removed = is_banded & F.col("size").isin(*self.rules.dress_sizes)
         outcome = F.when(is_removed, REMOVED).when(F.col("changed_columns") != "", UPDATED)
         return (
-            self.read().join(labels, "listing_id")
+            screen(self.read(), labels, "listing_id", "may_change")
+            .where("may_change")
+            .join(labels, "listing_id")
             .withColumns({f"old_{name}": F.col(name) for name in LABELS})
             .withColumns({name: F.coalesce(f"new_{name}", name) for name in LABELS})
             .withColumn("changed_columns", names_of_true(differs))

@@ -6,10 +6,10 @@ folders are never changed, so a reader always sees whole deliveries. A table has
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sizerun.operators.joins import lookup
+from sizerun.operators.joins import lookup, screen
 from sizerun.operators.picking import first_per_key
 from sizerun.sources.file_system import complete_folders
 
@@ -21,11 +21,12 @@ _BUCKET, _BUCKETS = "bucket", 1_024
 
 
 class DeliveryLog:
-    """A table whose rows are those of all its complete deliveries."""
+    """A table whose rows are those of all its complete deliveries. `options` go to its writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, **options: str) -> None:
         self.spark = spark
         self.path = path
+        self._options = options
         self._reader = spark.read.schema(f"{schema}, {DELIVERY} bigint")
         self.columns = self._reader.parquet().drop(DELIVERY).columns
 
@@ -59,7 +60,7 @@ class DeliveryLog:
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         # Some clusters turn the marker of a finished write off.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, number))
+        writer.options(**self._options).mode("overwrite").parquet(self._folder(kind, number))
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:010d}"
@@ -88,8 +89,9 @@ class KeyedLog(DeliveryLog):
         keys: Sequence[str],
         snapshot_every: int = 50,
         locality: Column | None = None,
+        **options: str,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, {_BUCKET} int")
+        super().__init__(spark, path, f"{schema}, {_BUCKET} int", **options)
         self.columns = self.columns[:-1]
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
@@ -124,8 +126,7 @@ class KeyedLog(DeliveryLog):
         first, later = self._reader.parquet(*folders[:1]), self._reader.parquet(*folders[1:])
         if len(folders) < 2:
             return first.select(wanted)
-        unchanged = lookup(first.select(wanted), later.select(self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(later, wanted))
+        return self._merge(first, later, wanted)
 
     def history(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The last snapshot and all rows delivered since, replaced ones included.
@@ -146,9 +147,47 @@ class KeyedLog(DeliveryLog):
         return [*folders, *(self._folder("delivery", n) for n in later)]
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
-        gathered = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
-        super()._store(gathered.sortWithinPartitions(_BUCKET), kind, number)
+        super()._store(self._laid_out(rows.withColumn(_BUCKET, self._bucket)), kind, number)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
+    def _merge(self, first: DataFrame, later: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        unchanged = lookup(first.select(wanted), later.select(self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(later, wanted))
 
     def _newest(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
         newest = first_per_key(rows.select(*wanted, DELIVERY), self.keys, -F.col(DELIVERY))
         return newest.select(*wanted)
+
+
+class GroupedLog(KeyedLog):
+    """A keyed table that is read whole, and whose rows are replaced in small groups.
+
+    `group` names a whole-number column that never changes for a `key`. Rows are stored as they
+    come, without a shuffle, and a read shuffles little more than the groups with replacements.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, group: str, **options: str
+    ) -> None:
+        super().__init__(spark, path, schema, [key], locality=F.lit(0), **options)
+        self.group = group
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge(self, first: DataFrame, later: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        key, is_touched = F.col(self.keys[0]), F.col("_is_touched")
+        screened = screen(first, later, self.group, "_is_touched")
+        newest_first = Window.partitionBy(self.group).orderBy(key, F.desc(DELIVERY))
+        last_replaced = F.max(F.when(F.col("_is_later"), key)).over(
+            newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        )
+        merged = (
+            screened.where(is_touched)
+            .unionByName(later.withColumn("_is_later", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_is_replaced", key.eqNullSafe(last_replaced))
+            .where(~F.col("_is_replaced"))
+        )
+        return screened.where(~is_touched).select(wanted).unionByName(merged.select(wanted))

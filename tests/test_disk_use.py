@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_in_load_order
 from sizerun.jobs.export import read_star_records, write_star
+from sizerun.jobs.reclassify import ReclassifiedSizeRows
 from sizerun.plans import inputs, publishing
 from sizerun.sources.csv_folders import TRIMMED_DIALECT
+from sizerun.sources.delivery_log import GroupedLog
 from sizerun.sources.workspace import materialize
 from tests.builders import frame, listing, values, write_tables
 from tests.traffic import traffic
@@ -80,3 +82,26 @@ def test_records_keep_control_characters_and_the_digits_of_their_key(spark, tabl
     write_star({**tables, "dim_retailer": retailers}, str(tmp_path), **TRIMMED_DIALECT)
     records = read_star_records(spark, str(tmp_path))
     assert values(records, "sales_id", "retailer_record") == [(1, "1\x011,1"), (2, "22 2,2")]
+
+
+def test_reclassifying_leaves_unaffected_rows_unshuffled(spark, n_rows, tmp_path, no_broadcasts):
+    listings = frame(spark, "listings", [*LISTINGS, listing(100, brand_name="Acmee")])
+    aliases = frame(spark, "brand_aliases", [("acmee", "Acme", "")])
+    table = ReclassifiedSizeRows(spark, str(tmp_path))
+    with traffic(spark) as moved:
+        table.load(listings, aliases.limit(0))
+        table.apply(listings, aliases, frame(spark, "draft_rules", []))
+        outcomes = values(table.revisions(), "outcome")
+    assert outcomes == [("unchanged",)] * n_rows + [("updated",)] * 4
+    assert moved["shuffled_rows"] < n_rows
+
+
+def test_groups_that_share_a_bit_keep_their_own_newest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sizerun.operators.joins._SCREEN_BITS", 3)
+    schema = "id bigint, owner bigint, value string"
+    log = GroupedLog(spark, str(tmp_path), schema, "id", "owner")
+    owners = [1, 1, 4, -2, None, 2]
+    log.append(frame(spark, schema, [(at, owner, "a") for at, owner in enumerate(owners)]))
+    log.append(frame(spark, schema, [(0, 1, "b"), (3, -2, "b"), (4, None, "b")]))
+    log.append(frame(spark, schema, [(0, 1, "c")]))
+    assert values(log.read(), "id", "value") == list(enumerate("caabba"))
