@@ -7,11 +7,12 @@ from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_in_load_order
 from sizerun.jobs.export import read_star_records, write_star
 from sizerun.jobs.reclassify import ReclassifiedSizeRows
+from sizerun.jobs.size_row_tables import DailySizeRows
 from sizerun.plans import inputs, publishing
 from sizerun.sources.csv_folders import TRIMMED_DIALECT
 from sizerun.sources.delivery_log import GroupedLog
 from sizerun.sources.workspace import materialize
-from tests.builders import frame, listing, values, write_tables
+from tests.builders import frame, hours, listing, values, write_tables
 from tests.traffic import traffic
 
 SIZES = [f"{band}{cup}" for band in (34, 36, 38, 42) for cup in ("B", "C", "D", "DD")]
@@ -105,3 +106,14 @@ def test_groups_that_share_a_bit_keep_their_own_newest_rows(spark, tmp_path, mon
     log.append(frame(spark, schema, [(0, 1, "b"), (3, -2, "b"), (4, None, "b")]))
     log.append(frame(spark, schema, [(0, 1, "c")]))
     assert values(log.read(), "id", "value") == list(enumerate("caabba"))
+
+
+def test_days_are_published_without_sorting_their_rows(spark, tmp_path):
+    table = DailySizeRows(spark, str(tmp_path))
+    table.load(frame(spark, "listings", [listing(at, scraped_at=hours(at)) for at in range(72)]))
+    loaded = values(table.read())
+    table.backfills.append(table.read().coalesce(1))
+    with traffic(spark) as moved:
+        table.finish_backfill()
+    assert moved["written_bytes"] > 0 == moved["buffered_by_writers"]
+    assert values(table.read()) == loaded

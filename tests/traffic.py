@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: its `shuffled_rows`, `shuffled_bytes` and `written_bytes`."""
+    """The totals over the block's stages, filled in once it has ended."""
     context, group, totals = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -27,4 +27,5 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
                 shuffled_rows=stage.shuffleWriteRecords(),
                 shuffled_bytes=stage.shuffleWriteBytes(),
                 written_bytes=stage.outputBytes(),
+                buffered_by_writers=stage.peakExecutionMemory() if stage.outputBytes() else 0,
             )
