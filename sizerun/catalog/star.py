@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sizerun.catalog.size_rows import SIZE_ROW_TYPES, expand_numbered, with_size_parts
+from sizerun.functions.numbers import word_and_bit
 from sizerun.operators.joins import deal_in_runs, join_runs, lookup
 from sizerun.operators.ordering import number_rows
 from sizerun.rules import DEFAULT_RULES, CatalogRules
@@ -108,23 +109,37 @@ def wide_table(keyed_rows: DataFrame) -> DataFrame:
 
 
 def audit_star(star: Star) -> DataFrame:
-    """One row per dimension with the key faults that would make a join lose or multiply facts."""
+    """One row per dimension with the key faults that would make a join lose or multiply facts.
+
+    Keys are compared as bitmaps, 64 to a word. Only the words with a repeated, missing or null key
+    are then counted key by key.
+    """
     keys = star[FACT].select(*(F.col(key).alias(table) for table, key in DIMENSION_KEYS.items()))
     uses = keys.unpivot([], list(DIMENSION_KEYS), "table_name", "key")
     uses = uses.withColumn("is_fact", F.lit(True))
     for table, key in DIMENSION_KEYS.items():
         uses = uses.union(star[table].select(F.lit(table), key, F.lit(False)))
-    rows, facts = F.col("rows"), F.col("facts")
-    per_key = uses.groupBy("table_name", "key").agg(
-        F.count_if(~F.col("is_fact")).alias("rows"), F.count_if("is_fact").alias("facts")
-    )
-    return per_key.groupBy("table_name").agg(
-        F.sum(rows).alias("n_rows"),
-        F.sum(facts).alias("n_facts"),
-        F.count_if(rows > 1).alias("repeated_keys"),
-        F.count_if(facts == 0).alias("unused_keys"),
-        F.sum(F.when((rows == 0) | F.isnull("key"), facts).otherwise(0)).alias("orphan_facts"),
-    )
+    word, bit = word_and_bit(F.col("key"))
+    uses = uses.withColumn("word", word)
+    is_fact, rows, facts, held, used = map(F.col, ("is_fact", "n_rows", "n_facts", "held", "used"))
+    counts = (F.count_if(~is_fact).alias("n_rows"), F.count_if(is_fact).alias("n_facts"))
+    words = materialize(uses.groupBy("table_name", "word").agg(
+        *counts,
+        F.bit_or(F.when(~is_fact, bit).otherwise(0)).alias("held"),
+        F.bit_or(F.when(is_fact, bit).otherwise(0)).alias("used"),
+    ))
+    is_sound = F.isnotnull("word") & (rows == F.bit_count(held)) & (held.bitwiseOR(used) == held)
+    found = words.where(is_sound).select("table_name", rows, facts, *_key_faults(
+        F.lit(0), F.bit_count(held) - F.bit_count(used), F.lit(0)
+    ))
+    faulty = words.where(~is_sound).select("table_name", "word")
+    if not faulty.isEmpty():
+        suspects = lookup(uses, materialize(faulty), faulty.columns, "left_semi")
+        per_key = suspects.groupBy("table_name", "key").agg(*counts)
+        found = found.union(per_key.select("table_name", rows, facts, *_key_faults(
+            rows > 1, facts == 0, F.when((rows == 0) | F.isnull("key"), facts).otherwise(0)
+        )))
+    return found.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
 
 
 def first_size_rows(numbered: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
@@ -151,6 +166,11 @@ def _join_equal_keys(star: Star, n_facts: int) -> DataFrame:
     return joined
 
 
+def _key_faults(repeated: Column, unused: Column, orphans: Column) -> list[Column]:
+    named = {"repeated_keys": repeated, "unused_keys": unused, "orphan_facts": orphans}
+    return [count.cast("bigint").alias(name) for name, count in named.items()]
+
+
 def _published(keyed_rows: DataFrame, table: str) -> DataFrame:
     names = STAR_COLUMNS[table]
     return keyed_rows.select(*(name.lower() for name in names)).toDF(*names)

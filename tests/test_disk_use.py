@@ -117,3 +117,20 @@ def test_days_are_published_without_sorting_their_rows(spark, tmp_path):
         table.finish_backfill()
     assert moved["written_bytes"] > 0 == moved["buffered_by_writers"]
     assert values(table.read()) == loaded
+
+
+def test_the_audit_of_a_sound_star_shuffles_no_single_keys(spark):
+    keys = star.with_row_keys(spark.range(50_000).toDF("sales_id"))
+    with traffic(spark) as moved:
+        audit = values(star.audit_star(dict.fromkeys(star.STAR_COLUMNS, keys)))
+    assert audit == [(table, 50_000, 50_000, 0, 0, 0) for table in star.DIMENSION_KEYS]
+    assert moved["shuffled_rows"] < 10_000
+
+
+def test_the_audit_counts_faults_beside_sound_keys_exactly(spark):
+    def keyed(*keys):
+        return star.with_row_keys(frame(spark, "sales_id bigint", [(key,) for key in keys]))
+
+    tables = dict.fromkeys(star.DIMENSION_KEYS, keyed(-1, -2, 0, 63, 64, 64, 65, 200, None, None))
+    tables[star.FACT] = keyed(-1, 63, 63, 64, 200, 201, 201, 2**63 - 1, None)
+    assert values(star.audit_star(tables)) == [(at, 10, 9, 2, 3, 4) for at in star.DIMENSION_KEYS]
