@@ -54,7 +54,7 @@ def star_legacy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     and empty text is `""`. The files stay uncompressed, as those consumers expect.
     """
     folder = new_folder(spark, "trimmed-star")
-    numbered = materialize(inputs.numbered(spark, data_dir))
+    numbered = _stored_numbered(spark, data_dir)
     tables = star.row_star(expand_numbered(numbered))
     write_star(tables, folder, maxRecordsPerFile=_RECORDS_PER_SMALL_FILE, **TRIMMED_DIALECT)
     release(numbered)
@@ -68,7 +68,7 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a star with one dimension row per product, retailer and size; return its facts."""
-    tables = star.entity_star(materialize(inputs.numbered(spark, data_dir)))
+    tables = star.entity_star(_stored_numbered(spark, data_dir))
     write_star(tables, new_folder(spark, "entity-star"))
     return tables[star.FACT].withColumnRenamed("Warning_Sanction", "warning_sanction")
 
@@ -101,16 +101,21 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star of entities rejoined: each fact with its product, retailer and size."""
-    return star.join_star(star.entity_star(materialize(inputs.numbered(spark, data_dir))))
+    return star.join_star(star.entity_star(_stored_numbered(spark, data_dir)))
 
 
 def _row_star(spark: SparkSession, data_dir: str) -> star.Star:
     return star.row_star(expand_numbered(inputs.numbered(spark, data_dir)))
 
 
+def _stored_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    unpublished = ("listing_id", "offer_id", "scraped_at")
+    return materialize(inputs.numbered(spark, data_dir).drop(*unpublished), compression="zstd")
+
+
 def _exported(spark: SparkSession, data_dir: str) -> star.Star:
     folder = new_folder(spark, "star")
-    numbered = materialize(inputs.numbered(spark, data_dir))
+    numbered = _stored_numbered(spark, data_dir)
     write_star(star.row_star(expand_numbered(numbered)), folder, _COMPRESSION)
     release(numbered)
     return read_star(spark, folder)

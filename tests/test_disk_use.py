@@ -1,5 +1,7 @@
 """Exports and stored tables move little data. All listings and texts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +136,33 @@ def test_the_audit_counts_faults_beside_sound_keys_exactly(spark):
     tables = dict.fromkeys(star.DIMENSION_KEYS, keyed(-1, -2, 0, 63, 64, 64, 65, 200, None, None))
     tables[star.FACT] = keyed(-1, 63, 63, 64, 200, 201, 201, 2**63 - 1, None)
     assert values(star.audit_star(tables)) == [(at, 10, 9, 2, 3, 4) for at in star.DIMENSION_KEYS]
+
+
+def wordy_listings():
+    """A hundred listings whose descriptions, a megabyte in all, don't compress."""
+    chance = random.Random(0)
+    return [{**row, "description": chance.randbytes(5_000).hex()} for row in LISTINGS]
+
+
+def test_an_export_shuffles_no_descriptions(spark, n_rows, tmp_path):
+    data_dir = write_tables(tmp_path)
+    (tmp_path / "listings.parquet").unlink()
+    files = spark.sparkContext.defaultParallelism
+    listings = frame(spark, "listings", wordy_listings())
+    listings.repartition(files).write.parquet(f"{data_dir}/listings.parquet")
+    with traffic(spark) as moved:
+        assert publishing.csv_export(spark, data_dir).count() == n_rows
+    assert moved["shuffled_bytes"] < 200_000
+
+
+def test_numbering_tells_copies_from_listings_that_share_an_id(spark):
+    listings = frame(spark, "listings", [
+        listing(at, total_sizes="34B", description=text, page_url=url)
+        for at, text, url in [
+            (5_000, "a", None), (7, "a", None), (7, "a", None), (7, None, "a"),
+            (5_000, "a", ""), (None, "b", None), (-3, "c", None), (None, "c", None),
+        ]
+    ])
+    assert values(number_in_load_order(listings), "first_sales_id", "listing_id") == [
+        (1, None), (2, -3), (3, 7), (4, 7), (5, 5_000),
+    ]
