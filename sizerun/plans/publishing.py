@@ -68,9 +68,12 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a star with one dimension row per product, retailer and size; return its facts."""
-    tables = star.entity_star(_stored_numbered(spark, data_dir))
-    write_star(tables, new_folder(spark, "entity-star"))
-    return tables[star.FACT].withColumnRenamed("Warning_Sanction", "warning_sanction")
+    folder = new_folder(spark, "entity-star")
+    numbered = _stored_numbered(spark, data_dir)
+    write_star(star.entity_star(numbered), folder, _COMPRESSION)
+    release(numbered)
+    facts = read_star(spark, folder, entity_keys=True)[star.FACT]
+    return facts.withColumnRenamed("Warning_Sanction", "warning_sanction")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,3 +166,13 @@ def test_numbering_tells_copies_from_listings_that_share_an_id(spark):
     assert values(number_in_load_order(listings), "first_sales_id", "listing_id") == [
         (1, None), (2, -3), (3, 7), (4, 7), (5, 5_000),
     ]
+
+
+def test_exported_entity_facts_are_compressed_and_not_worked_out_twice(
+    spark, data_dir, n_rows, exports, no_broadcasts
+):
+    facts = publishing.entity_star_export(spark, data_dir)
+    with traffic(spark) as moved:
+        assert [row[0] for row in values(facts)] == list(range(1, n_rows + 1))
+    assert moved["shuffled_rows"] == 0
+    assert {path.parent.name for path in exports.glob("*/*.csv.gz")} == set(star.STAR_COLUMNS)
