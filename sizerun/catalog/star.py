@@ -94,8 +94,9 @@ def join_star(star: Star, row_keys: bool = False) -> DataFrame:
         n_facts, n_unequal = joined.agg(F.count("*"), unequal).first()
         if not n_unequal:
             return wide_table(_join_equal_keys(star, n_facts))
-    # The widest dimension comes last, so that its text is shuffled only once.
-    for table, key in reversed(DIMENSION_KEYS.items()):
+    # Among entities only the products are many, so the facts meet them first, while still narrow.
+    # With row keys every join shuffles, and the widest dimension comes last.
+    for table, key in reversed(DIMENSION_KEYS.items()) if row_keys else DIMENSION_KEYS.items():
         joined = joined.join(star[table].select(key, *DIMENSION_ATTRIBUTES[table]), key)
     return wide_table(joined)
 

@@ -176,3 +176,14 @@ def test_exported_entity_facts_are_compressed_and_not_worked_out_twice(
         assert [row[0] for row in values(facts)] == list(range(1, n_rows + 1))
     assert moved["shuffled_rows"] == 0
     assert {path.parent.name for path in exports.glob("*/*.csv.gz")} == set(star.STAR_COLUMNS)
+
+
+def test_facts_are_not_shuffled_with_the_text_of_small_dimensions(spark, tables, no_broadcasts):
+    def shuffled_bytes(retailer):
+        retailers = tables["dim_retailer"].withColumn("retailer", F.expr(retailer))
+        small = {"dim_retailer": retailers, "dim_size": tables["dim_size"]}
+        with traffic(spark) as moved:
+            values(star.join_star(tables | {at: F.broadcast(rows) for at, rows in small.items()}))
+        return moved["shuffled_bytes"]
+
+    assert shuffled_bytes("sha2(string(retailer_id), 512)") == shuffled_bytes("retailer")
