@@ -9,12 +9,12 @@ from sizerun.catalog import star
 from sizerun.catalog.size_rows import expand_numbered, number_in_load_order
 from sizerun.jobs.export import read_star_records, write_star
 from sizerun.jobs.reclassify import ReclassifiedSizeRows
-from sizerun.jobs.size_row_tables import DailySizeRows
+from sizerun.jobs.size_row_tables import AppendOnlySizeRows, DailySizeRows
 from sizerun.plans import inputs, publishing
 from sizerun.sources.csv_folders import TRIMMED_DIALECT
 from sizerun.sources.delivery_log import GroupedLog
 from sizerun.sources.workspace import materialize
-from tests.builders import frame, hours, listing, values, write_tables
+from tests.builders import frame, hours, listing, update, values, write_tables
 from tests.traffic import traffic
 
 SIZES = [f"{band}{cup}" for band in (34, 36, 38, 42) for cup in ("B", "C", "D", "DD")]
@@ -187,3 +187,16 @@ def test_facts_are_not_shuffled_with_the_text_of_small_dimensions(spark, tables,
         return moved["shuffled_bytes"]
 
     assert shuffled_bytes("sha2(string(retailer_id), 512)") == shuffled_bytes("retailer")
+
+
+def test_appending_shuffles_neither_descriptions_nor_stored_rows(
+    spark, n_rows, tmp_path, no_broadcasts
+):
+    table = AppendOnlySizeRows(spark, str(tmp_path))
+    with traffic(spark) as loading:
+        table.load(frame(spark, "listings", wordy_listings()))
+    with traffic(spark) as appending:
+        table.apply(frame(spark, "listing_updates", [update(1)]))
+    assert values(table.read(), "sales_id") == [(key,) for key in range(1, n_rows + 5)]
+    assert loading["shuffled_bytes"] < 200_000
+    assert appending["shuffled_rows"] < n_rows / 2
